@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, text
 from leadlens.sources.schemas import VIDEO_ARRAYS
-from leadlens.sources.tables import broadcast_if_small
+from leadlens.sources.tables import small_side
 
 MESSAGE_TYPES = ("messaging_first_reply", "onsite_conversion.messaging_first_reply")
 COMMENT_TYPES = ("comment",)
@@ -87,7 +87,7 @@ def select_run_scope(insights: DataFrame, accounts: DataFrame, as_of, start=None
     lo = F.lit(str(start)).cast("date") if start is not None else F.date_sub(as_of_d, 7)
     hi = F.lit(str(end)).cast("date") if end is not None else as_of_d
     d = dates.iso_date("date_start")
-    known = broadcast_if_small(accounts.select("account_id").distinct())
+    known = small_side(accounts.select("account_id").distinct())
     return (
         insights.join(known, "account_id", "left_semi")
         .select("account_id", "fetched_at", "ad_id", d.alias("date_start"), "spend")
@@ -165,10 +165,10 @@ def campaign_dimensions(insights: DataFrame) -> DataFrame:
 
 def with_segment(df: DataFrame, accounts: DataFrame, segments: DataFrame) -> DataFrame:
     """Adds segment_code, segment_name and owner from campaign_name and the account."""
-    acct = broadcast_if_small(
+    acct = small_side(
         accounts.select("account_id", F.col("segment_code").alias("_acct_code")).dropDuplicates(["account_id"])
     )
-    segs = broadcast_if_small(
+    segs = small_side(
         segments.select(F.col("segment_code").alias("_seg_code"), F.col("segment_name").alias("_seg_name"))
         .dropDuplicates(["_seg_code"])
     )
@@ -475,7 +475,10 @@ def _sorted_join(c: Column, sep: str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))), sep)
 
 
-def post_totals(facts: DataFrame) -> DataFrame:
+VIDEO_SUMS = ("video_views", "video_25", "video_50", "video_75", "video_95", "video_100", "thruplay")
+
+
+def post_totals(facts: DataFrame, with_video: bool = False) -> DataFrame:
     """Per post flight and owner, over clinic fact rows that spent: lists of ads, names,
     campaigns and contents, ad status counts, spend and counters.
 
@@ -492,6 +495,7 @@ def post_totals(facts: DataFrame) -> DataFrame:
         F.bool_or("is_active").alias("is_active"),
         amounts.money_sum("spend").alias("spend"),
         *[F.sum(c).alias(c) for c in ("impressions", "clicks", "messages", "comments")],
+        *([F.sum(c).alias(c) for c in VIDEO_SUMS] if with_video else []),
     )
     return per_ad.groupBy(*POST_KEYS).agg(
         F.array_join(F.array_sort(F.collect_list("ad_id")), ", ").alias("ad_ids"),
@@ -505,6 +509,7 @@ def post_totals(facts: DataFrame) -> DataFrame:
         F.bool_or("is_active").alias("is_on"),
         F.round(F.sum("spend"), 0).cast("double").alias("spend"),
         *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "messages", "comments")],
+        *([F.sum(c).cast("bigint").alias(c) for c in VIDEO_SUMS] if with_video else []),
     )
 
 

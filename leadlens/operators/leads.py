@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, rules, text
-from leadlens.sources.tables import broadcast_if_small
+from leadlens.sources.tables import small_side
 
 # Layout widths of the sheet tabs; centre tabs gained one column in 2026.
 LAYOUT_WIDTH = {"owner_page": 14, "retail": 34, "visits_shifted": 5}
@@ -62,7 +62,7 @@ def layout_rows(sheet_rows: DataFrame, sources: DataFrame, layouts: tuple[str, .
     if layouts is not None:
         tabs = tabs.filter(F.col("layout").isin(*layouts))
     rows = sheet_rows if include_header else sheet_rows.filter(F.col("row_no") > 1)
-    return rows.join(broadcast_if_small(tabs), ["source_id", "tab"], "inner")
+    return rows.join(small_side(tabs), ["source_id", "tab"], "inner")
 
 
 def header_widths(sheet_rows: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def header_widths(sheet_rows: DataFrame) -> DataFrame:
 def read_sheet_grid(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Data rows of known tabs padded with '' to their layout width; longer rows kept whole."""
     rows = layout_rows(sheet_rows, sources)
-    rows = rows.join(broadcast_if_small(header_widths(sheet_rows)), ["source_id", "tab"], "left")
+    rows = rows.join(small_side(header_widths(sheet_rows)), ["source_id", "tab"], "left")
     width = (
         F.when(F.col("layout") == "owner_page", LAYOUT_WIDTH["owner_page"])
         .when(F.col("layout") == "retail", LAYOUT_WIDTH["retail"])
@@ -255,7 +255,7 @@ def dedupe_visits(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
 def visit_columns(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Per visits_header tab: the phone and revenue column positions found in its header."""
     tabs = sheet_sources(sources).filter(F.col("layout") == "visits_header").select("source_id", "tab")
-    headers = sheet_rows.filter(F.col("row_no") == 1).join(broadcast_if_small(tabs), ["source_id", "tab"], "inner")
+    headers = sheet_rows.filter(F.col("row_no") == 1).join(small_side(tabs), ["source_id", "tab"], "inner")
     h = F.lower(text.strip(F.col("h")))
     is_phone = text.contains_any(h, list(PHONE_HEADERS))
     is_rev = text.contains_any(h, list(REVENUE_HEADERS)) & ~is_phone
@@ -279,7 +279,7 @@ VISIT_COLUMNS = ["source_id", "tab", "row_no", "visit_code", "phone", "visit_dat
 
 def visits_by_header(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
     firsts = dedupe_visits(sheet_rows, sources).filter(F.col("layout") == "visits_header")
-    cols = broadcast_if_small(visit_columns(sheet_rows, sources))
+    cols = small_side(visit_columns(sheet_rows, sources))
     rows = firsts.join(cols, ["source_id", "tab"], "left").na.fill(
         {"phone_col": DEFAULT_PHONE_COL, "revenue_col": DEFAULT_REVENUE_COL}
     )
@@ -472,8 +472,8 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     alias = resolve_aliases(stack.select("channel").filter(F.col("channel") != ""), match_rules).select(
         "channel", F.col("owner").alias("_a_owner"), F.col("segment_code").alias("_a_segment")
     )
-    alias = alias.join(broadcast_if_small(owner_pages(sources)), F.col("_a_owner") == F.col("alias_owner"), "left")
-    segs = broadcast_if_small(
+    alias = alias.join(small_side(owner_pages(sources)), F.col("_a_owner") == F.col("alias_owner"), "left")
+    segs = small_side(
         segments.select(F.col("segment_code").alias("_sc"), F.col("segment_name").alias("_sn")).dropDuplicates(["_sc"])
     )
 
@@ -481,7 +481,7 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
         stack.join(visits, LEAD_KEY, "left")
         # Touches never carry phone '', so a lead without a phone finds none.
         .join(touch, "phone", "left")
-        .join(broadcast_if_small(src), "touch_source", "left")
+        .join(small_side(src), "touch_source", "left")
         .join(alias, "channel", "left")
     )
     is_page = F.col("layout") == "owner_page"

@@ -44,10 +44,14 @@ class Tables:
         raise AttributeError(name)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after a count proves the table is small; otherwise leave the
-    join strategy to the planner and adaptive execution."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def small_side(df: DataFrame) -> DataFrame:
+    """Marks the rule or dimension side of a join.
+
+    No hint is forced: Spark broadcasts this side only when its estimated size is under
+    `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution re-checks the measured
+    size at run time, falling back to a shuffle join beyond it.
+    """
+    return df
 
 
 def collect_small(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> list:
