@@ -75,7 +75,7 @@ def run_select_run_scope(spark: SparkSession, path: str) -> DataFrame:
 def run_clean_ad_ids(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     ad_side = t.ad_insights.select(F.lit("ad").alias("side"), F.col("ad_id").alias("raw"))
-    rows = leads.layout_rows(t.sheet_rows, t.sources, ("owner_page",))
+    rows = leads.layout_rows(t.sheet_rows, t.sources, ("owner_page",), include_header=True)
     sheet_side = rows.select(F.lit("sheet").alias("side"), F.explode(F.array(F.get("cells", 6), F.get("cells", 13))).alias("raw"))
     raws = ad_side.unionByName(sheet_side).filter(F.col("raw").isNotNull()).distinct()
     from leadlens.functions import text
