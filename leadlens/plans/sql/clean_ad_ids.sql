@@ -1,9 +1,9 @@
+-- use: layout_rows
 WITH raws AS (
   SELECT DISTINCT 'ad' AS side, ad_id AS raw FROM ad_insights WHERE ad_id IS NOT NULL
   UNION
   SELECT DISTINCT 'sheet', c FROM (
-    SELECT unnest([r.cells[7], r.cells[14]]) AS c
-    FROM sheet_rows r JOIN sources s ON s.source_id = r.source_id AND s.tab = r.tab AND s.layout = 'owner_page'
+    SELECT unnest([cells[7], cells[14]]) AS c FROM layout_rows WHERE layout = 'owner_page'
   ) WHERE c IS NOT NULL
 )
 SELECT side, raw,
