@@ -465,10 +465,17 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
         "phone", F.col("ad_id").alias("_t_ad"), F.col("subscriber_id").alias("_t_sub"),
         F.col("source_id").alias("touch_source"),
     )
+    # The owner of a retail or centre lead follows its touch within the lookback window
+    # before the leads' own date range (attribute_leads), which may differ from the
+    # unbounded last touch that supplies the ad id.
+    others = stack.filter(F.col("layout") != "owner_page").select(*LEAD_KEY, "phone", "lead_date")
+    owner_touch = attribute_leads(others, touches(pages)).select(
+        *LEAD_KEY, F.col("touch_source").alias("owner_source")
+    )
     src = sheet_sources(sources).select(
-        F.col("source_id").alias("touch_source"), F.col("tab_page_id").alias("_ts_page"),
+        F.col("source_id").alias("owner_source"), F.col("tab_page_id").alias("_ts_page"),
         F.col("tab_owner").alias("_ts_owner"), F.col("tab_segment").alias("_ts_segment"),
-    ).dropDuplicates(["touch_source"])
+    ).dropDuplicates(["owner_source"])
     alias = resolve_aliases(stack.select("channel").filter(F.col("channel") != ""), match_rules).select(
         "channel", F.col("owner").alias("_a_owner"), F.col("segment_code").alias("_a_segment")
     )
@@ -481,11 +488,12 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
         stack.join(visits, LEAD_KEY, "left")
         # Touches never carry phone '', so a lead without a phone finds none.
         .join(touch, "phone", "left")
-        .join(small_side(src), "touch_source", "left")
+        .join(owner_touch, LEAD_KEY, "left")
+        .join(small_side(src), "owner_source", "left")
         .join(alias, "channel", "left")
     )
     is_page = F.col("layout") == "owner_page"
-    by_touch = ~is_page & F.col("touch_source").isNotNull()
+    by_touch = ~is_page & F.col("owner_source").isNotNull()
     by_alias = ~is_page & F.col("_a_owner").isNotNull()
     choice = (
         F.when(by_touch, F.struct(F.col("_ts_page").alias("page_id"), F.col("_ts_owner").alias("owner"),
