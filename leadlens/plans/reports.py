@@ -132,13 +132,15 @@ def clinic_segment_codes(segments: DataFrame) -> list[str]:
 
 
 def owner_funnel_roi(facts: DataFrame, leads: DataFrame, segments: DataFrame, allowed: list[str] | None = None) -> DataFrame:
-    """The owner funnel over allowed segments with the owner spelling fixed, every lead
-    counted (with or without phone), and return on spend."""
+    """The owner funnel over allowed segments with the owner spelling fixed, every clinic
+    lead counted (with or without phone), and return on spend."""
     allowed = allowed if allowed is not None else clinic_segment_codes(segments)
     keys = ["date", "segment_code", "owner"]
-    f = facts.filter(F.col("segment_code").isin(allowed)).withColumn("owner", ad_ops.fix_owner(F.col("owner")))
+    f = ad_ops.ads_for_line(facts, "clinic").filter(F.col("segment_code").isin(allowed))
+    f = f.withColumn("owner", ad_ops.fix_owner(F.col("owner")))
     ad_side = ad_totals(f).drop("ads")
-    lead_side = lead_totals(leads.filter(F.col("segment_code").isin(allowed))).drop("leads")
+    clinic_leads = leads.filter((F.col("line") == "clinic") & F.col("segment_code").isin(allowed))
+    lead_side = lead_totals(clinic_leads).drop("leads")
     j = with_segment_name(funnel_join(ad_side, lead_side, keys), segments)
     return j.select(
         "date", "segment_code", "segment_name", "owner",
