@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, rules, text
-from leadlens.sources.tables import small_side
+from leadlens.sources.tables import checkpoint_base, small_side
 
 # Layout widths of the sheet tabs; centre tabs gained one column in 2026.
 LAYOUT_WIDTH = {"owner_page": 14, "retail": 34, "visits_shifted": 5}
@@ -31,6 +31,12 @@ TOUCH_LOOKBACK_DAYS = 90
 LEAD_KEY = ["source_id", "tab", "row_no"]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reused intermediate to the session's checkpoint folder and read it back."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def cell(i: int | Column) -> Column:
     """Cell at a zero-based position; a missing cell reads ''."""
     idx = F.lit(i) if isinstance(i, int) else i
@@ -452,8 +458,11 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     Returns every lead column plus `owner_from` (which option gave the owner).
     """
     status = StatusRules(match_rules)
-    pages = page_rows(sheet_rows, sources, status)
-    stack = stacked_lead_rows(sheet_rows, sources, status, pages)
+    # Parsed owner-page rows feed the stack, the touches and the window bounds; the stack
+    # feeds visits, touches and owners. Each is written once to the checkpoint folder so
+    # the sheets are read and parsed once, and later stages restart from compact rows.
+    pages = materialize(page_rows(sheet_rows, sources, status))
+    stack = materialize(stacked_lead_rows(sheet_rows, sources, status, pages))
 
     # Visits credit centre leads only.
     centre = stack.filter(F.col("layout") == "centre").select(*LEAD_KEY, "phone", "lead_date")

@@ -62,24 +62,27 @@ def collect_small(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> list:
     return rows
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for tables a job writes, under the cluster's shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
 
-    The folder comes from `spark.checkpoint.dir` (or the context's checkpoint directory).
-    Only a local-mode session without one gets a new temporary folder, since every task
-    then runs on this machine.
+    It comes from `spark.checkpoint.dir` (or the context's checkpoint directory). Only a
+    local-mode session without one gets a new temporary folder, since every task then runs
+    on this machine; on a cluster a missing setting is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before writing tables")
-        base = tempfile.mkdtemp(prefix="leadlens-")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadlens-"))
+        base = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    base = base.rstrip("/")
+    return base
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for tables a job writes, under the session's shared checkpoint folder."""
+    base = checkpoint_base(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
     folder = f"{base}/leadlens/{name}-{uuid.uuid4().hex[:12]}"
