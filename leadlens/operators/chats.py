@@ -31,13 +31,19 @@ def json_strings(raw: Column) -> Column:
 
 
 def current_threads(threads: DataFrame) -> DataFrame:
-    """The snapshot with the greatest fetched_at per conversation (exact repeats count once).
+    """The snapshot with the greatest fetched_at per conversation (exact repeats count once;
+    ties go to the later update time, then the larger message count).
 
     `max_by` aggregates partially on each task, so a conversation fetched many times never
     gathers its snapshots in one place.
     """
     cols = [c for c in threads.columns if c != "conversation_id"]
-    return threads.groupBy("conversation_id").agg(F.max_by(F.struct(*cols), "fetched_at").alias("_s")).select(
+    # Snapshots fetched at the same instant are ordered by their update time, then size.
+    order = F.struct(
+        "fetched_at", dates.parse_instant(F.col("updated_at")).alias("_u"), F.col("updated_at").alias("_ut"),
+        "messages_count",
+    )
+    return threads.groupBy("conversation_id").agg(F.max_by(F.struct(*cols), order).alias("_s")).select(
         "conversation_id", "_s.*"
     )
 
