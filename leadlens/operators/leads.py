@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, rules, text
-from leadlens.sources.tables import checkpoint_base, small_side
+from leadlens.sources.tables import scratch_dir, small_side
 
 # Layout widths of the sheet tabs; centre tabs gained one column in 2026.
 LAYOUT_WIDTH = {"owner_page": 14, "retail": 34, "visits_shifted": 5}
@@ -31,10 +31,13 @@ TOUCH_LOOKBACK_DAYS = 90
 LEAD_KEY = ["source_id", "tab", "row_no"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a reused intermediate to the session's checkpoint folder and read it back."""
-    checkpoint_base(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a reused intermediate once as Parquet under the session's shared checkpoint
+    folder and read it back: later stages restart from it, and the planner sees its real size."""
+    spark = df.sparkSession
+    folder = scratch_dir(spark, f"stage-{label}")
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def cell(i: int | Column) -> Column:
@@ -461,8 +464,8 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     # Parsed owner-page rows feed the stack, the touches and the window bounds; the stack
     # feeds visits, touches and owners. Each is written once to the checkpoint folder so
     # the sheets are read and parsed once, and later stages restart from compact rows.
-    pages = materialize(page_rows(sheet_rows, sources, status))
-    stack = materialize(stacked_lead_rows(sheet_rows, sources, status, pages))
+    pages = materialize(page_rows(sheet_rows, sources, status), "page-rows")
+    stack = materialize(stacked_lead_rows(sheet_rows, sources, status, pages), "lead-rows")
 
     # Visits credit centre leads only.
     centre = stack.filter(F.col("layout") == "centre").select(*LEAD_KEY, "phone", "lead_date")
