@@ -565,10 +565,10 @@ def run_topic_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_top_in_topic(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    rules_ = _topic_rules(t)
-    first_topic = rules_.keyword_rows[0]["topic"] if rules_.keyword_rows else trends.OTHER_TOPIC
-    return trends.top_in_topic(_keyword_trends(t), first_topic)
+    """The longest-lived keywords of the topic with the most sightings."""
+    kw = _keyword_trends(Tables(spark, path))
+    busiest = kw.groupBy("topic").count().orderBy(F.desc("count"), F.asc("topic")).first()
+    return trends.top_in_topic(kw, busiest["topic"] if busiest else trends.OTHER_TOPIC)
 
 
 def run_top_long_lived(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ keyword_rows AS (
     CASE WHEN regexp_full_match(upper(regexp_replace(trim(f.approx_traffic), '[+.,]', '', 'g')), '[0-9]+K')
            THEN rtrim(upper(regexp_replace(trim(f.approx_traffic), '[+.,]', '', 'g')), 'K')::BIGINT * 1000
          ELSE TRY_CAST(regexp_replace(trim(f.approx_traffic), '[+.,]', '', 'g') AS BIGINT) END AS traffic,
-    t.topic, t.value_class
+    t.topic, t.value_class, f.headline, f.link
   FROM feed f JOIN topic_map t ON t.keyword = f.keyword AND t.headline = f.headline
 ),
 keyword_aged AS (
