@@ -66,9 +66,8 @@ class DailyRollup:
             else spark.createDataFrame([], f"date date, revenue {amounts.MONEY_SUM}, phones bigint, customers bigint")
         )
         rows = reports.daily_funnel_from_sides(ad_side, lead_side)
-        # A day that lost all its rows is still written, with zero totals.
-        rows = wanted.join(rows, "date", "left").na.fill(0, ["spend", "messages", "revenue", "phones", "customers"])
-        sinks.upsert_by_key(spark, self.rollup, rows.select(*ROLLUP_COLUMNS), ["date"])
+        # Every refreshed day is replaced; a day left without ad or lead rows is removed.
+        sinks.upsert_by_key(spark, self.rollup, rows.select(*ROLLUP_COLUMNS), ["date"], scope=wanted)
 
     def on_ads(self, batch: DataFrame, batch_id: int) -> None:
         self.refresh(self.restater.apply(batch, batch_id))
