@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import dates, kpis, rules, text
+from leadlens.operators.ordering import numbered
 from leadlens.sources.tables import small_side
 
 # A recent phone in conversation metadata counts when it starts like a mobile or landline
@@ -137,18 +138,23 @@ def conversation_totals(flagged: DataFrame) -> DataFrame:
 
 
 def read_transcripts(messages: DataFrame) -> DataFrame:
-    """One row per distinct message with its 1-based turn in the conversation."""
+    """One row per distinct message with its 1-based turn in the conversation.
+
+    Turns are numbered on the narrow (conversation, message, time) rows with `numbered`,
+    which splits a busy conversation over several tasks; the text joins back by message id.
+    """
     distinct = messages.dropDuplicates(["message_id"])
-    w = Window.partitionBy("conversation_id").orderBy("created_at", "message_id")
     page_id = F.substring_index("conversation_id", "_", 1)
-    return distinct.select(
-        "conversation_id",
+    ids = distinct.select("conversation_id", "message_id", "created_at")
+    turns = numbered(ids, "conversation_id", ["created_at", "message_id"], "turn", "transcript-turns")
+    body = distinct.select(
         "message_id",
-        F.row_number().over(w).cast("int").alias("turn"),
-        "created_at",
         F.coalesce(F.col("sender_id") == page_id, F.lit(False)).alias("from_page"),
         F.coalesce("content", F.lit("")).alias("content"),
     )
+    return turns.join(body, "message_id").select(
+        "conversation_id", "message_id", "turn", "created_at", "from_page", "content"
+    )
 
 
 def assemble_transcripts(transcript: DataFrame) -> DataFrame:
@@ -171,15 +177,37 @@ def conversation_signals(transcript: DataFrame, match_rules: DataFrame,
     """Per conversation: a price term in one of the first customer messages, a mobile number
     in any customer message, and whether the page sent the last message."""
     terms = [k.lower() for k in rules.keywords(match_rules, "price_term")]
-    w = Window.partitionBy("conversation_id", "from_page").orderBy("turn")
-    lowered = F.lower(F.col("content"))
-    customer = ~F.col("from_page")
-    rows = transcript.withColumn("_side_rank", F.row_number().over(w))
-    return rows.groupBy("conversation_id").agg(
-        F.coalesce(F.bool_or(customer & (F.col("_side_rank") <= first_n) & text.contains_any(lowered, terms)),
-                   F.lit(False)).alias("asked_price"),
-        F.coalesce(F.bool_or(customer & F.col("content").rlike(MESSAGE_MOBILE)), F.lit(False)).alias("left_phone"),
-        F.max(F.struct("turn", "from_page"))["from_page"].alias("page_last"),
+    customer = transcript.filter(~F.col("from_page")).select("conversation_id", "turn", "content")
+    # The turn of the n-th customer message, found by n rounds of "smallest turn after the
+    # previous one": each round is an aggregate per conversation with partial aggregation.
+    cutoff = customer.groupBy("conversation_id").agg(F.min("turn").alias("_cut"))
+    for _ in range(first_n - 1):
+        nxt = (
+            customer.join(cutoff, "conversation_id")
+            .filter(F.col("turn") > F.col("_cut"))
+            .groupBy("conversation_id")
+            .agg(F.min("turn").alias("_next"))
+        )
+        cutoff = cutoff.join(nxt, "conversation_id", "left").select(
+            "conversation_id", F.coalesce("_next", "_cut").alias("_cut")
+        )
+    early = customer.join(cutoff, "conversation_id").filter(F.col("turn") <= F.col("_cut"))
+    asked = early.groupBy("conversation_id").agg(
+        F.bool_or(text.contains_any(F.lower(F.col("content")), terms)).alias("asked_price")
+    )
+    phones = customer.groupBy("conversation_id").agg(
+        F.bool_or(F.col("content").rlike(MESSAGE_MOBILE)).alias("left_phone")
+    )
+    last = transcript.groupBy("conversation_id").agg(F.max(F.struct("turn", "from_page"))["from_page"].alias("page_last"))
+    return (
+        last.join(asked, "conversation_id", "left")
+        .join(phones, "conversation_id", "left")
+        .select(
+            "conversation_id",
+            F.coalesce("asked_price", F.lit(False)).alias("asked_price"),
+            F.coalesce("left_phone", F.lit(False)).alias("left_phone"),
+            "page_last",
+        )
     )
 
 

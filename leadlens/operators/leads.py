@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, rules, text
-from leadlens.sources.tables import scratch_dir, small_side
+from leadlens.sources.tables import materialize, small_side
 
 # Layout widths of the sheet tabs; centre tabs gained one column in 2026.
 LAYOUT_WIDTH = {"owner_page": 14, "retail": 34, "visits_shifted": 5}
@@ -31,15 +31,6 @@ TOUCH_LOOKBACK_DAYS = 90
 LEAD_KEY = ["source_id", "tab", "row_no"]
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write a reused intermediate once as Parquet under the session's shared checkpoint
-    folder and read it back: later stages restart from it, and the planner sees its real size."""
-    spark = df.sparkSession
-    folder = scratch_dir(spark, f"stage-{label}")
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def cell(i: int | Column) -> Column:
     """Cell at a zero-based position; a missing cell reads ''."""
     idx = F.lit(i) if isinstance(i, int) else i

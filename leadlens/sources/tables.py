@@ -89,3 +89,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in folder:
         os.makedirs(folder, exist_ok=True)
     return folder
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a reused intermediate once as Parquet under the session's shared checkpoint
+    folder and read it back: later stages restart from it, every reader sees the same rows,
+    and the planner sees its real size."""
+    spark = df.sparkSession
+    folder = scratch_dir(spark, f"stage-{label}")
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -101,3 +101,30 @@ def test_owner_funnel_does_not_depend_on_partition_count(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == seven and sum(one.values()) > 0
+
+
+def test_positions_split_a_hot_key(spark):
+    from leadlens.operators.ordering import numbered
+
+    # One key holds most rows; ties in time are broken by the id.
+    rows = [("hot", i // 3, f"m{i:04d}") for i in range(600)] + [("cold", i, f"c{i}") for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t long, id string").repartition(7)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        # Keep the six range slices apart so the hot key really spans several of them.
+        spark.conf.set("spark.sql.shuffle.partitions", "6")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        out = numbered(df, "k", ["t", "id"], "pos", "test-positions")
+        got = out.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    by_key: dict[str, list] = {}
+    for r in got:
+        by_key.setdefault(r["k"], []).append((r["pos"], r["t"], r["id"]))
+    for k, items in by_key.items():
+        items.sort()
+        assert [p for p, _, _ in items] == list(range(1, len(items) + 1))
+        assert [(t, i) for _, t, i in items] == sorted((t, i) for _, t, i in items)
+    assert len(by_key["hot"]) == 600 and len(by_key["cold"]) == 5
