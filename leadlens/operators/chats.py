@@ -33,16 +33,22 @@ def json_strings(raw: Column) -> Column:
 
 def current_threads(threads: DataFrame) -> DataFrame:
     """The snapshot with the greatest fetched_at per conversation (exact repeats count once;
-    ties go to the later update time, then the larger message count).
+    ties go to the later update time, the larger message count, then the more complete copy).
 
     `max_by` aggregates partially on each task, so a conversation fetched many times never
     gathers its snapshots in one place.
     """
     cols = [c for c in threads.columns if c != "conversation_id"]
-    # Snapshots fetched at the same instant are ordered by their update time, then size.
+    # Snapshots fetched at the same instant are ordered by their update time and size; a copy
+    # that lost fields ranks below the complete one; then the text fields decide.
+    filled = sum(
+        (F.when(F.col(c).isNotNull() & ((F.col(c) != "") if c == "inserted_at" else F.lit(True)), 1).otherwise(0)
+         for c in cols),
+        F.lit(0),
+    )
     order = F.struct(
         "fetched_at", dates.parse_instant(F.col("updated_at")).alias("_u"), F.col("updated_at").alias("_ut"),
-        "messages_count",
+        "messages_count", filled.alias("_filled"), "inserted_at", "type", "recent_phone_numbers", "tags", "page_id",
     )
     return threads.groupBy("conversation_id").agg(F.max_by(F.struct(*cols), order).alias("_s")).select(
         "conversation_id", "_s.*"

@@ -1,7 +1,15 @@
 conv_current AS (
   SELECT * FROM (
     SELECT DISTINCT * FROM chat_threads
-  ) QUALIFY row_number() OVER (PARTITION BY conversation_id ORDER BY fetched_at DESC, TRY_CAST(updated_at AS TIMESTAMPTZ) DESC NULLS LAST, updated_at DESC, messages_count DESC) = 1
+  ) QUALIFY row_number() OVER (PARTITION BY conversation_id ORDER BY fetched_at DESC,
+      TRY_CAST(updated_at AS TIMESTAMPTZ) DESC NULLS LAST, updated_at DESC NULLS LAST, messages_count DESC NULLS LAST,
+      (page_id IS NOT NULL)::INT + (type IS NOT NULL)::INT + (inserted_at IS NOT NULL AND inserted_at <> '')::INT
+        + (updated_at IS NOT NULL)::INT + (messages_count IS NOT NULL)::INT + (has_phone IS NOT NULL)::INT
+        + (customer IS NOT NULL)::INT + (last_sent_by IS NOT NULL)::INT + (ads IS NOT NULL)::INT
+        + (bookings IS NOT NULL)::INT + (recent_phone_numbers IS NOT NULL)::INT + (tags IS NOT NULL)::INT
+        + (fetched_at IS NOT NULL)::INT DESC,
+      inserted_at DESC NULLS LAST, type DESC NULLS LAST, recent_phone_numbers DESC NULLS LAST, tags DESC NULLS LAST,
+      page_id DESC NULLS LAST) = 1
 ),
 conv_rows AS (
   SELECT c.*, s.owner, s.segment_code,
