@@ -545,6 +545,25 @@ def leads_for_line(leads: DataFrame, line: str) -> DataFrame:
     )
 
 
+# Projections of one line's leads for downstream sheets and dashboards: the full CRM view,
+# the contact list of the owners' pages, and the retail purchases by product.
+LEAD_VIEWS = {
+    "crm": ["lead_date", "phone", "booking_status", "arrival_status", "is_booking", "is_arrival", "revenue", "owner",
+            "segment_code", "segment_name", "page_id", "ad_id", "subscriber_id", "touch_source"],
+    "contacts": ["lead_date", "page_id", "owner", "segment_code", "segment_name", "subscriber_id", "phone", "ad_id"],
+    "purchases": ["lead_date", "phone", "revenue", "product_name", "segment_code", "segment_name", "page_id",
+                  "ad_id"],
+}
+
+
+def lead_view(leads: DataFrame, line: str, view: str) -> DataFrame:
+    """Leads of one line with a phone, in one of the `LEAD_VIEWS` projections; in the
+    purchases view the product is the lead's segment name."""
+    rows = leads.filter((F.col("line") == line) & (F.col("phone") != ""))
+    rows = rows.withColumn("product_name", F.col("segment_name"))
+    return rows.select(*LEAD_VIEWS[view])
+
+
 def stack_sources(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataFrame) -> DataFrame:
     """Leads of the three layouts stacked by column name; missing columns are null."""
     status = StatusRules(match_rules)

@@ -128,3 +128,21 @@ def test_positions_split_a_hot_key(spark):
         assert [p for p, _, _ in items] == list(range(1, len(items) + 1))
         assert [(t, i) for _, t, i in items] == sorted((t, i) for _, t, i in items)
     assert len(by_key["hot"]) == 600 and len(by_key["cold"]) == 5
+
+
+def test_lead_views_keep_only_the_line_with_phones(spark):
+    cols = ["lead_date", "phone", "booking_status", "arrival_status", "is_booking", "is_arrival", "revenue", "owner",
+            "segment_code", "segment_name", "page_id", "ad_id", "subscriber_id", "touch_source", "line"]
+    rows = [
+        (D(2026, 1, 1), "0900000001", "", "", False, False, 10.0, "o", "VT", "Viên tinh", "p", "", None, None, "retail"),
+        (D(2026, 1, 1), "", "", "", False, False, 5.0, "o", "VT", "Viên tinh", "p", "", None, None, "retail"),
+        (D(2026, 1, 1), "0900000002", "", "", False, False, 0.0, "o", "DL", "Da liễu", "p", "", None, None, "clinic"),
+    ]
+    schema = ("lead_date date, phone string, booking_status string, arrival_status string, is_booking boolean, "
+              "is_arrival boolean, revenue double, owner string, segment_code string, segment_name string, "
+              "page_id string, ad_id string, subscriber_id string, touch_source string, line string")
+    df = spark.createDataFrame(rows, schema)
+    got = leads.lead_view(df, "retail", "purchases").collect()
+    assert [(r["phone"], r["product_name"], r["revenue"]) for r in got] == [("0900000001", "Viên tinh", 10.0)]
+    assert leads.lead_view(df, "clinic", "contacts").columns == leads.LEAD_VIEWS["contacts"]
+    assert cols[:-1] == leads.LEAD_VIEWS["crm"]
