@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL over the same tables.
+"""Every job that has check SQL beside it returns the same rows as that SQL over the same tables.
 
 The SQL is written from what each job promises, independently of the Spark code, and runs
 on DuckDB. Both run over the smallest test folder and over the folder of odd rows (nulls,
@@ -17,7 +17,7 @@ from tests.helpers import diff_report, duck_rows, rows_of
 
 
 @pytest.mark.parametrize("name", names())
-def test_job_matches_reference_sql(spark, small_dir, name):
+def test_job_matches_its_sql(spark, small_dir, name):
     df = getattr(jobs, f"run_{name}")(spark, small_dir)
     cols, expected = duck_rows(small_dir, load(name))
     assert df.columns == cols
@@ -30,7 +30,7 @@ ODD_CHECKED = ["load_ad_facts", "page_leads", "load_leads", "owner_funnel", "fla
 
 
 @pytest.mark.parametrize("name", [n for n in ODD_CHECKED if n in names()])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_its_sql_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     df = getattr(jobs, f"run_{name}")(spark, folder)
     cols, expected = duck_rows(folder, load(name))
