@@ -57,7 +57,13 @@ def sheet_sources(sources: DataFrame) -> DataFrame:
 
 def layout_rows(sheet_rows: DataFrame, sources: DataFrame, layouts: tuple[str, ...] | None = None,
                 include_header: bool = False) -> DataFrame:
-    """Sheet rows of known tabs with their layout columns; the header (row 1) is skipped."""
+    """Sheet rows of known tabs with their layout columns; the header (row 1) is skipped.
+
+    Rows that already carry their tab's layout columns (a staged grid) are only filtered.
+    """
+    if "layout" in sheet_rows.columns:
+        rows = sheet_rows if layouts is None else sheet_rows.filter(F.col("layout").isin(*layouts))
+        return rows if include_header else rows.filter(F.col("row_no") > 1)
     tabs = sheet_sources(sources)
     if layouts is not None:
         tabs = tabs.filter(F.col("layout").isin(*layouts))
@@ -452,9 +458,11 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     Returns every lead column plus `owner_from` (which option gave the owner).
     """
     status = StatusRules(match_rules)
-    # Parsed owner-page rows feed the stack, the touches and the window bounds; the stack
-    # feeds visits, touches and owners. Each is written once to the checkpoint folder so
-    # the sheets are read and parsed once, and later stages restart from compact rows.
+    # The sheet rows of known tabs, joined once to their layout, feed every parser; parsed
+    # owner-page rows feed the stack, the touches and the window bounds; the stack feeds
+    # visits, touches and owners. Each is written once to the checkpoint folder, so the
+    # sheets are read and parsed once and later stages restart from compact rows.
+    sheet_rows = materialize(layout_rows(sheet_rows, sources, include_header=True), "sheet-grid")
     pages = materialize(page_rows(sheet_rows, sources, status), "page-rows")
     stack = materialize(stacked_lead_rows(sheet_rows, sources, status, pages), "lead-rows")
 
