@@ -48,11 +48,6 @@ def _keyword_trends(t: Tables) -> DataFrame:
     return trends.keyword_trends(t.trend_items, _topic_rules(t))
 
 
-def _span(df: DataFrame, col: str):
-    r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return r["lo"], r["hi"]
-
-
 # ---------------------------------------------------------------------------
 # Ads
 # ---------------------------------------------------------------------------
@@ -114,17 +109,15 @@ def run_load_ad_facts(spark: SparkSession, path: str) -> DataFrame:
     """Compute the restated fact and store it with a scoped replace of its whole span."""
     t = Tables(spark, path)
     facts = _facts(t)
-    lo, hi = _span(facts, "start_date")
     table = scratch_dir(spark, "ad_facts")
-    stored = sinks.replace_range(spark, table, facts, "start_date", lo, hi)
+    stored = sinks.replace_range(spark, table, facts, "start_date")
     return stored.select(*ads.FACT_COLUMNS)
 
 
 def run_load_ad_breakdowns(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     rows = ads.ad_breakdowns(t.ad_insights, t.ad_accounts, t.segments)
-    lo, hi = _span(rows, "start_date")
-    stored = sinks.replace_range(spark, scratch_dir(spark, "ad_breakdowns"), rows, "start_date", lo, hi)
+    stored = sinks.replace_range(spark, scratch_dir(spark, "ad_breakdowns"), rows, "start_date")
     return stored.select(*ads.BREAKDOWN_COLUMNS)
 
 
@@ -267,8 +260,7 @@ def run_load_leads(spark: SparkSession, path: str) -> DataFrame:
     """Compute the lead table and store it with a scoped replace of its date range per page."""
     t = Tables(spark, path)
     rows = _leads(t)
-    lo, hi = _span(rows, "lead_date")
-    stored = sinks.replace_range(spark, scratch_dir(spark, "leads"), rows, "lead_date", lo, hi)
+    stored = sinks.replace_range(spark, scratch_dir(spark, "leads"), rows, "lead_date")
     return stored.select(*leads.LEAD_COLUMNS)
 
 
@@ -520,9 +512,8 @@ def run_load_content_evaluation(spark: SparkSession, path: str) -> DataFrame:
     ev = reports.content_evaluation(
         ads.collapse_ad_days(_facts(t)), chats.conversation_totals(_flagged(t)), t.sources, t.segments
     )
-    lo, hi = _span(ev, "date")
-    in_range = ev.filter(F.col("date").between(F.lit(str(lo)).cast("date"), F.lit(str(hi)).cast("date")))
-    stored = sinks.replace_range(spark, scratch_dir(spark, "content_evaluation"), in_range, "date", lo, hi)
+    # The run range defaults to the span of the evaluation rows; only rows inside it are written.
+    stored = sinks.replace_range(spark, scratch_dir(spark, "content_evaluation"), ev, "date")
     return stored.select(*reports.EVALUATION_COLUMNS)
 
 
