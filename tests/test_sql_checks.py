@@ -36,3 +36,15 @@ def test_job_matches_its_sql_on_odd_rows(spark, data_root, name):
     cols, expected = duck_rows(folder, load(name))
     got = rows_of(df)
     assert got == expected, diff_report(got, expected)
+
+
+def test_report_slice_is_ordered(spark, small_dir):
+    rows = jobs.run_report_slice(spark, small_dir).collect()
+    keys = [(r["date"], r["spend"], r["segment_code"], r["owner"]) for r in rows]
+
+    def rank(k):
+        date, spend, code, owner = k
+        # date descending, spend descending, then code and owner ascending with nulls last
+        return (-date.toordinal(), -spend, code is None, code or "", owner is None, owner or "")
+
+    assert keys == sorted(keys, key=rank) and len(keys) > 0
