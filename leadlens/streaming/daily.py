@@ -18,7 +18,7 @@ from leadlens.operators import leads
 from leadlens.plans import reports
 from leadlens.sources import sinks
 from leadlens.sources.schemas import AD_INSIGHTS, SHEET_ROWS
-from leadlens.sources.tables import Tables, prepare_session, scratch_dir
+from leadlens.sources.tables import Tables, materialize, prepare_session, scratch_dir
 from leadlens.streaming.landed import read_landed
 from leadlens.streaming.restatements import Restater
 
@@ -48,13 +48,17 @@ class DailyRollup:
         except Exception:
             return None
 
-    def refresh(self, days: list) -> None:
-        """Recompute the given days from everything stored so far and upsert them."""
+    def refresh(self, days: list, lead_rows: DataFrame | None = None) -> None:
+        """Recompute the given days from everything stored so far and upsert them.
+
+        `lead_rows` are the leads of every sheet row landed so far, when the caller has them.
+        """
         if not days:
             return
         spark = self.spark
         wanted = spark.createDataFrame([(d,) for d in sorted(set(days))], "date date")
-        facts, lead_rows = self._facts(), self._landed_leads()
+        facts = self._facts()
+        lead_rows = lead_rows if lead_rows is not None else self._landed_leads()
         ad_side = (
             reports.daily_ad_side(facts).join(wanted, "date", "left_semi")
             if facts is not None
@@ -76,7 +80,8 @@ class DailyRollup:
         if batch.isEmpty():
             return
         batch.write.mode("overwrite").parquet(f"{self.sheets}/batch={batch_id}")
-        lead_rows = self._landed_leads()
+        # The lead table of everything landed so far is built once and staged for this batch.
+        lead_rows = materialize(self._landed_leads(), "rollup-leads")
         t = self.tables
         landed = self.spark.read.schema(SHEET_ROWS).parquet(self.sheets)
         mine = batch.select("source_id", "tab", "row_no")
@@ -85,7 +90,7 @@ class DailyRollup:
         visits = leads.all_visits(landed, t.sources).join(mine, leads.LEAD_KEY, "left_semi")
         for (vd,) in visits.select("visit_date").filter(F.col("visit_date").isNotNull()).distinct().collect():
             days.update(vd - timedelta(days=k) for k in range(leads.ARRIVAL_WINDOW_DAYS + 1))
-        self.refresh([d for d in days if d is not None])
+        self.refresh([d for d in days if d is not None], lead_rows)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.rollup).select(*ROLLUP_COLUMNS)
