@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import ads, leads
 from leadlens.plans import reports
-from leadlens.sources.tables import Tables
+from leadlens.sources.tables import Tables, materialize
 
 # Views retired from the catalog; dropped when present so old names cannot be queried.
 RETIRED_VIEWS = ("v_report",)
@@ -22,11 +22,13 @@ def register_views(spark: SparkSession, path: str, prefix: str = "") -> DataFram
     the registration itself is checked against the data.
     """
     t = Tables(spark, path)
-    facts = ads.ad_facts(t.ad_insights, t.ad_details, t.ad_accounts, t.segments)
-    lead_rows = leads.load_leads(t.sheet_rows, t.sources, t.match_rules, t.segments)
+    # Base tables are stored once (under the checkpoint folder) and every view reads them,
+    # as views over stored tables do; reports then never recompute the loads.
+    facts = materialize(ads.ad_facts(t.ad_insights, t.ad_details, t.ad_accounts, t.segments), "view-ad-facts")
+    lead_rows = materialize(leads.load_leads(t.sheet_rows, t.sources, t.match_rules, t.segments), "view-leads")
     base = {
         "ad_facts": facts,
-        "ad_breakdowns": ads.ad_breakdowns(t.ad_insights, t.ad_accounts, t.segments),
+        "ad_breakdowns": materialize(ads.ad_breakdowns(t.ad_insights, t.ad_accounts, t.segments), "view-breakdowns"),
         "leads": lead_rows,
         "retail_orders": t.retail_orders,
         "phone_ads": t.phone_ads,
