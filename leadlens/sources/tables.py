@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from leadlens.sources.schemas import INPUTS
 
-# Rule and dimension tables are configuration: they stay the same size however much
-# data flows, so they may be broadcast once a count confirms the bound.
-RULE_TABLE_MAX_ROWS = 100_000
+# Rule tables are configuration: they stay the same size however much data flows. Keyword
+# rules are collected and compiled into one CASE chain per rule set, so the bound also keeps
+# that expression small enough for generated code.
+RULE_TABLE_MAX_ROWS = 2_000
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:

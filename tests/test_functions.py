@@ -101,3 +101,11 @@ def test_local_date_is_utc_plus_seven(spark):
     )
     got = [(r[0], r[1]) for r in df.select(dates.local_date("t"), dates.local_hour("t")).collect()]
     assert got == [(dt.date(2026, 1, 1), 23), (dt.date(2026, 1, 2), 0)]
+
+
+def test_rule_tables_must_stay_small(spark):
+    from leadlens.sources.tables import collect_small
+
+    assert len(collect_small(spark.range(5), max_rows=5)) == 5
+    with pytest.raises(ValueError):
+        collect_small(spark.range(6), max_rows=5)
