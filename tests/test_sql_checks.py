@@ -25,8 +25,10 @@ def test_job_matches_its_sql(spark, small_dir, name):
     assert got == expected, diff_report(got, expected)
 
 
-ODD_CHECKED = ["load_ad_facts", "page_leads", "load_leads", "owner_funnel", "flag_conversations",
-               "conversation_totals", "trend_lifecycle"]
+ODD_CHECKED = ["load_ad_facts", "load_ad_breakdowns", "page_leads", "load_leads", "owner_funnel", "ad_funnel",
+               "clean_phones", "clean_dates", "clean_amounts", "match_visits", "attribute_orders", "organic_orders",
+               "read_conversations", "flag_conversations", "conversation_totals", "conversation_signals",
+               "trend_lifecycle", "track_hashtag_trends"]
 
 
 @pytest.mark.parametrize("name", [n for n in ODD_CHECKED if n in names()])
