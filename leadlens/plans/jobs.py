@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.functions import amounts, dates, text
 from leadlens.operators import ads, chats, leads, orders, quality, trends
 from leadlens.plans import reports, views
 from leadlens.sources import sinks
 from leadlens.sources.tables import Tables, scratch_dir
+from leadlens.streaming import daily, restatements, trend_state
 
 # ---------------------------------------------------------------------------
 # Shared building blocks
@@ -73,8 +75,6 @@ def run_clean_ad_ids(spark: SparkSession, path: str) -> DataFrame:
     rows = leads.layout_rows(t.sheet_rows, t.sources, ("owner_page",))
     sheet_side = rows.select(F.lit("sheet").alias("side"), F.explode(F.array(F.get("cells", 6), F.get("cells", 13))).alias("raw"))
     raws = ad_side.unionByName(sheet_side).filter(F.col("raw").isNotNull()).distinct()
-    from leadlens.functions import text
-
     return raws.select(
         "side", "raw",
         F.when(F.col("side") == "ad", text.clean_ad_id("raw", keep_text=True))
@@ -243,8 +243,6 @@ def run_attribute_leads(spark: SparkSession, path: str) -> DataFrame:
 def run_resolve_aliases(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     rows = leads.layout_rows(t.sheet_rows, t.sources, ("centre", "retail"))
-    from leadlens.functions import text
-
     ch = rows.select(
         text.strip(F.when(F.col("layout") == "centre", leads.cell(6)).otherwise(leads.cell(7))).alias("channel")
     ).filter(F.col("channel") != "")
@@ -279,8 +277,6 @@ def run_flag_statuses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_clean_phones(spark: SparkSession, path: str) -> DataFrame:
-    from leadlens.functions import text
-
     t = Tables(spark, path)
     raws = (
         t.sheet_rows.select(F.explode(F.array(F.get("cells", 3), F.get("cells", 4))).alias("raw"))
@@ -293,8 +289,6 @@ def run_clean_phones(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_clean_dates(spark: SparkSession, path: str) -> DataFrame:
-    from leadlens.functions import dates
-
     t = Tables(spark, path)
     rows = leads.layout_rows(t.sheet_rows, t.sources, ("owner_page", "retail", "centre"))
     cells = rows.select(
@@ -314,8 +308,6 @@ def run_clean_dates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_clean_amounts(spark: SparkSession, path: str) -> DataFrame:
-    from leadlens.functions import amounts
-
     t = Tables(spark, path)
     retail = leads.layout_rows(t.sheet_rows, t.sources, ("retail",)).select(
         F.lit("retail").alias("dialect"), F.get("cells", 22).alias("raw")
@@ -624,24 +616,16 @@ def run_distinct_members(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_stream_restatements(spark: SparkSession, path: str) -> DataFrame:
-    from leadlens.streaming import restatements
-
     return restatements.run(spark, path)
 
 
 def run_stream_daily_funnel(spark: SparkSession, path: str) -> DataFrame:
-    from leadlens.streaming import daily
-
     return daily.run(spark, path)
 
 
 def run_track_keyword_trends(spark: SparkSession, path: str) -> DataFrame:
-    from leadlens.streaming import trend_state
-
     return trend_state.run_keywords(spark, path)
 
 
 def run_track_hashtag_trends(spark: SparkSession, path: str) -> DataFrame:
-    from leadlens.streaming import trend_state
-
     return trend_state.run_hashtags(spark, path)
