@@ -25,3 +25,23 @@ def test_keyword_trend_state_survives_a_restart(spark, small_dir):
     again = rows_of(trend_state.run_keywords(spark, small_dir, root=root))
     assert first == again and sum(first.values()) > 0
     assert first == rows_of(jobs.run_track_keyword_trends(spark, small_dir))
+
+
+def test_late_older_loads_do_not_overwrite_newer_rows(spark, small_dir):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{small_dir}/ad_insights.parquet")
+    times = sorted({t for t in table.column("fetched_at").to_pylist()})
+    cut = times[len(times) // 2]
+    newer = table.filter(pc.greater_equal(table.column("fetched_at"), cut))
+    older = table.filter(pc.less(table.column("fetched_at"), cut))
+    landed, root = scratch_dir(spark, "test-landed"), scratch_dir(spark, "test-late")
+    # The newer half of the loads lands first; the older half arrives later, after a restart.
+    pq.write_table(newer, f"{landed}/loads-1.parquet")
+    restatements.run(spark, landed, root=root, pattern="*.parquet")
+    pq.write_table(older, f"{landed}/loads-2.parquet")
+    final = restatements.run(spark, landed, root=root, pattern="*.parquet")
+    t = Tables(spark, small_dir)
+    batch = ads.ad_facts(t.ad_insights, t.ad_details, t.ad_accounts, t.segments).select(*restatements.STORED_COLUMNS)
+    assert rows_of(final) == rows_of(batch)
