@@ -416,11 +416,14 @@ STACK_COLUMNS = [
 
 
 def stacked_lead_rows(sheet_rows: DataFrame, sources: DataFrame, status: StatusRules,
-                      pages: DataFrame | None = None) -> DataFrame:
-    """Leads of all three layouts in one frame, with their tab defaults."""
+                      pages: DataFrame | None = None, keep_undated_pages: bool = False) -> DataFrame:
+    """Leads of all three layouts in one frame, with their tab defaults. With
+    `keep_undated_pages`, owner-page rows without a date are kept too (they are touches)."""
     if pages is None:
         pages = page_rows(sheet_rows, sources, status)
-    p = pages.filter(F.col("lead_date").isNotNull()).select(
+    if not keep_undated_pages:
+        pages = pages.filter(F.col("lead_date").isNotNull())
+    p = pages.select(
         F.lit("owner_page").alias("layout"), *LEAD_KEY, "priority", "lead_date", "phone", "ad_id", "subscriber_id",
         "channel", "booking_status", "arrival_status", "is_booking", "is_arrival",
         F.col("revenue").cast("double").alias("revenue"), F.col("tab_segment").alias("lead_segment"),
@@ -458,13 +461,18 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     Returns every lead column plus `owner_from` (which option gave the owner).
     """
     status = StatusRules(match_rules)
-    # The sheet rows of known tabs, joined once to their layout, feed every parser; parsed
-    # owner-page rows feed the stack, the touches and the window bounds; the stack feeds
-    # visits, touches and owners. Each is written once to the checkpoint folder, so the
-    # sheets are read and parsed once and later stages restart from compact rows.
+    # The sheet rows of known tabs, joined once to their layout, feed every parser; the
+    # parsed rows of all layouts feed the touches, the window bounds, visits and owners.
+    # Both are written once to the checkpoint folder, so the sheets are read and parsed once
+    # and later stages restart from compact rows.
     sheet_rows = materialize(layout_rows(sheet_rows, sources, include_header=True), "sheet-grid")
-    pages = materialize(page_rows(sheet_rows, sources, status), "page-rows")
-    stack = materialize(stacked_lead_rows(sheet_rows, sources, status, pages), "lead-rows")
+    parsed = materialize(
+        stacked_lead_rows(sheet_rows, sources, status, page_rows(sheet_rows, sources, status), keep_undated_pages=True),
+        "lead-rows",
+    )
+    # Every owner-page row (dated or not) can be a touch; only dated ones are leads.
+    pages = parsed.filter(F.col("layout") == "owner_page")
+    stack = parsed.filter((F.col("layout") != "owner_page") | F.col("lead_date").isNotNull())
 
     # Visits credit centre leads only.
     centre = stack.filter(F.col("layout") == "centre").select(*LEAD_KEY, "phone", "lead_date")
