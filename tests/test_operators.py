@@ -146,3 +146,33 @@ def test_lead_views_keep_only_the_line_with_phones(spark):
     assert [(r["phone"], r["product_name"], r["revenue"]) for r in got] == [("0900000001", "Viên tinh", 10.0)]
     assert leads.lead_view(df, "clinic", "contacts").columns == leads.LEAD_VIEWS["contacts"]
     assert cols[:-1] == leads.LEAD_VIEWS["crm"]
+
+
+def test_shifted_visits_keep_first_code_row_and_repair_columns(spark):
+    from leadlens.sources.schemas import INPUTS
+
+    sources = spark.createDataFrame(
+        [("wb", "sheet", "Old", "visits_shifted", None, 51, None, None, None, None, "clinic")], INPUTS["sources"]
+    )
+    # Made-up visit rows: code in cell 1, then phone and amount, sometimes one cell to the right.
+    rows = [
+        ("wb", "Old", 1, ["stt", "ma", "sdt", "tien", "x"]),
+        ("wb", "Old", 2, ["1", "A_BA260105", "", "100.000"]),           # first row of A has no phone
+        ("wb", "Old", 3, ["2", "A_BA260105", "0912345678", "200.000"]),  # later row of A: ignored
+        ("wb", "Old", 4, ["3", " ", "0912345670", "50.000"]),            # blank code: dropped
+        ("wb", "Old", 5, ["4", "B_BA260110", "", "0912345671", "300.000"]),       # shifted right
+        ("wb", "Old", 6, ["5", "C_BA261340", "912345672", "912345672", "1,5"]),   # p3 equals p2
+        ("wb", "Old", 7, ["6", "D_BA260111", "0912345673", "abc"]),
+    ]
+    grid = spark.createDataFrame(rows, INPUTS["sheet_rows"])
+    firsts = {r["visit_code"]: r["row_no"] for r in leads.dedupe_visits(grid, sources).collect()}
+    assert firsts == {"A_BA260105": 2, "B_BA260110": 5, "C_BA261340": 6, "D_BA260111": 7}
+    got = {r["visit_code"]: (r["phone"], r["visit_date"], r["revenue"])
+           for r in leads.repair_shifted_visits(grid, sources).collect()}
+    assert got == {
+        # With cell 2 blank, the phone falls back to cell 3 cleaned, even when it holds an amount.
+        "A_BA260105": ("100000", D(2026, 1, 5), 100000.0),
+        "B_BA260110": ("0912345671", D(2026, 1, 10), 300000.0),
+        "C_BA261340": ("0912345672", None, 15.0),
+        "D_BA260111": ("0912345673", D(2026, 1, 11), 0.0),
+    }
