@@ -176,3 +176,38 @@ def test_shifted_visits_keep_first_code_row_and_repair_columns(spark):
         "C_BA261340": ("0912345672", None, 15.0),
         "D_BA260111": ("0912345673", D(2026, 1, 11), 0.0),
     }
+
+
+def test_owner_page_leads_dates_phones_and_statuses(spark):
+    from leadlens.sources.schemas import INPUTS
+
+    sources = spark.createDataFrame(
+        [("wb", "sheet", "Data", "owner_page", None, 20, "p1", None, "O", "DL", "clinic")], INPUTS["sources"]
+    )
+    rules = spark.createDataFrame(
+        [("booking_status", 1, "dat lich", None, None, None, None), ("arrival_status", 1, "da den", None, None, None, None)],
+        INPUTS["match_rules"],
+    )
+
+    def row(n, phone4="", phone3="", ad6="", d7="", m8="", d9="", phone10="", book="", arrive=""):
+        return ("wb", "Data", n, ["sub%d" % n, "", "", phone3, phone4, "", ad6, d7, m8, d9, phone10, book, arrive, ""])
+
+    # Made-up sheet rows: cells 3, 4 and 10 hold phones, 6 the ad id, 7 to 9 the date parts.
+    rows = [
+        ("wb", "Data", 1, ["header"] * 14),
+        row(2, phone4="0912 345 678", ad6="'120200000000000001", d7="5/3/2026", book="Chưa  ĐẶT lịch"),
+        row(3, phone3="912345679", m8="3", d9="15", arrive=" Đã đến "),
+        row(4, phone10="84912345670", d7="31/02/2026", d9="46000"),
+        row(5, d7=""),                                   # no date at all: dropped
+        row(6, ad6="abc", d7="2026-03-07"),              # no phone: kept as a lead with phone ''
+    ]
+    grid = spark.createDataFrame(rows, INPUTS["sheet_rows"])
+    got = {r["row_no"]: (r["phone"], r["ad_id"], r["lead_date"], r["is_booking"], r["is_arrival"])
+           for r in leads.page_leads(grid, sources, rules).collect()}
+    serial = D(1899, 12, 30) + dt.timedelta(46000)
+    assert got == {
+        2: ("0912345678", "120200000000000001", D(2026, 3, 5), True, False),  # negation still books
+        3: ("0912345679", "", D(2026, 3, 15), False, True),
+        4: ("0912345670", "", serial, False, False),
+        6: ("", "", D(2026, 3, 7), False, False),
+    }
