@@ -4,6 +4,7 @@ touch, rank momentum across polls, and partition-count independence."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -211,3 +212,35 @@ def test_owner_page_leads_dates_phones_and_statuses(spark):
         4: ("0912345670", "", serial, False, False),
         6: ("", "", D(2026, 3, 7), False, False),
     }
+
+
+def test_retail_orders_attribution_and_organic(spark):
+    from leadlens.operators import orders
+    from leadlens.sources.schemas import INPUTS
+
+    # Made-up orders and phone-to-ad pairs; phones are written in several dirty forms.
+    order_rows = [
+        (D(2026, 1, 1), "0912.345.678", "Đặt đơn", "1.350.000 đ", "Shop A"),
+        (D(2026, 1, 1), "0912345678", "gọi lại", "", "Shop A"),
+        (D(2026, 1, 2), "0900000009", "ĐẶT ĐƠN", "miễn phí", "Shop B"),
+        (None, "0912345678", "Đặt đơn", "500.000", "Shop A"),
+        (D(2026, 1, 3), "0955555555", "", "200,000", "Shop A"),
+        (D(2026, 1, 3), "", "", "100.000", "Shop A"),
+    ]
+    pair_rows = [("0912 345 678", "111111", "VT"), ("0912345678", "222222", ""), ("0900000009", "", None),
+                 ("0977777777", "333333", "BA")]
+    rules = spark.createDataFrame([("channel_segment", 1, "Shop B", None, None, None, "BA")], INPUTS["match_rules"])
+    o = spark.createDataFrame(order_rows, INPUTS["retail_orders"])
+    pa = spark.createDataFrame(pair_rows, INPUTS["phone_ads"])
+    got = Counter((r["order_date"], r["phone_digits"], r["ad_id"], r["segment_code"], r["amount"], r["is_buyer"])
+                  for r in orders.attribute_orders(o, pa, rules).collect())
+    # Raw phones sharing the digits pool their greatest ad and segment; a missing segment falls
+    # back to the channel rule; an order without a date is dropped.
+    assert got == Counter([
+        (D(2026, 1, 1), "0912345678", "222222", "VT", None, False),
+        (D(2026, 1, 1), "0912345678", "222222", "VT", 1350000.0, True),
+        (D(2026, 1, 2), "0900000009", None, "BA", None, True),
+    ])
+    organic = [(r["order_date"], r["phones"], r["orders"], r["revenue"])
+               for r in orders.organic_orders(o, pa).collect()]
+    assert organic == [(D(2026, 1, 3), 1, 1, 200000.0)]
