@@ -1,5 +1,6 @@
 """Operators on small hand-built rows: load selection, the 30-day visit window, the winning
-touch, rank momentum across polls, and partition-count independence."""
+touch, rank momentum across polls, hot-key positions, sheet parsing, retail orders,
+conversation flags, and partition-count independence."""
 
 from __future__ import annotations
 
@@ -244,3 +245,37 @@ def test_retail_orders_attribution_and_organic(spark):
     organic = [(r["order_date"], r["phones"], r["orders"], r["revenue"])
                for r in orders.organic_orders(o, pa).collect()]
     assert organic == [(D(2026, 1, 3), 1, 1, 200000.0)]
+
+
+def test_conversation_flags_read_union_fields(spark):
+    from leadlens.operators import chats
+    from leadlens.sources.schemas import INPUTS
+
+    sources = spark.createDataFrame(
+        [("p1", "page", None, None, None, 1, "p1", "Page", "O", "DL", "clinic")], INPUTS["sources"]
+    )
+    rules = spark.createDataFrame([("booking_tag", 1, "đặt lịch", None, None, None, None)], INPUTS["match_rules"])
+    t0 = dt.datetime(2026, 1, 2, 3, 0)
+
+    def thread(cid, typ="inbox", n=3, has_phone=False, sent=None, bookings=(), phones=None, tags=None,
+               inserted="2026-01-01T20:00:00Z"):
+        return (cid, "p1", typ, inserted, "2026-01-02T00:00:00", n, has_phone, {"id": "c", "name": "x"}, sent,
+                [], [{"status": b} for b in bookings], phones, tags, t0)
+
+    # Made-up conversation snapshots; phones and tags arrive as raw JSON of either shape.
+    rows = [
+        thread("p1_1", phones='"0912345678"', tags='[{"id": 1, "name": "ĐẶT LỊCH khám"}]'),
+        thread("p1_2", phones='["12345", "0241234567"]', bookings=("cancelled",), sent={"id": "p1", "admin_name": None}),
+        thread("p1_3", typ=None, n=2, phones="[]", bookings=(None,), sent={"id": "c", "admin_name": "CSKH"}),
+        thread("p1_4", typ="INBOX", tags='["Spam"]', bookings=("cancelled",)),
+        thread("p1_5", inserted=""),  # no insert time: not a conversation row
+    ]
+    threads = spark.createDataFrame(rows, INPUTS["chat_threads"])
+    got = {r["conversation_id"]: (r["has_phone_flag"], r["replied"], r["prospect"], r["booked"])
+           for r in chats.flag_conversations(threads, sources, rules).collect()}
+    assert got == {
+        "p1_1": (True, False, True, True),
+        "p1_2": (True, True, True, False),
+        "p1_3": (False, True, False, True),
+        "p1_4": (False, False, False, False),
+    }
