@@ -279,3 +279,25 @@ def test_conversation_flags_read_union_fields(spark):
         "p1_3": (False, True, False, True),
         "p1_4": (False, False, False, False),
     }
+
+
+def test_trend_traffic_and_ordered_topic_rules(spark):
+    from leadlens.sources.schemas import INPUTS
+
+    traffic = spark.createDataFrame([("500+",), ("1K+",), ("100.000+",), ("2,000",), ("nhiều",), (None,)], "t string")
+    assert [r[0] for r in traffic.select(trends.traffic_number("t")).collect()] == [500, 1000, 100000, 2000, None, None]
+    rules = spark.createDataFrame([
+        ("keyword_topic", 2, "bong da", "sport", "low", None, None),
+        ("keyword_topic", 1, "ai ", "tech", "high", None, None),
+        ("keyword_topic", 3, "gia vang", "money", "high", None, None),
+    ], INPUTS["match_rules"])
+    topic_rules = trends.TopicRules(rules)
+    feed = spark.createDataFrame(
+        [("Bóng đá Thái Lan", ""), ("Giá vàng hôm nay", "Ai cũng hỏi"), ("thời tiết", None), ("AI", "")],
+        "keyword string, headline string",
+    )
+    got = {r["keyword"]: (r["topic"], r["value_class"]) for r in trends.classify_topics(feed, topic_rules).collect()}
+    # 'ai ' (lowest priority number) wins inside 'thai ' and before 'gia vang'; keyword and headline
+    # are joined with a space, so a bare 'AI' with an empty headline still ends in 'ai '.
+    assert got == {"Bóng đá Thái Lan": ("tech", "high"), "Giá vàng hôm nay": ("tech", "high"),
+                   "thời tiết": ("other", None), "AI": ("tech", "high")}
