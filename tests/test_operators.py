@@ -301,3 +301,19 @@ def test_trend_traffic_and_ordered_topic_rules(spark):
     # are joined with a space, so a bare 'AI' with an empty headline still ends in 'ai '.
     assert got == {"Bóng đá Thái Lan": ("tech", "high"), "Giá vàng hôm nay": ("tech", "high"),
                    "thời tiết": ("other", None), "AI": ("tech", "high")}
+
+
+def test_campaign_names_and_post_ids(spark):
+    names = spark.createDataFrame(
+        [("NK_BS Quốc Bảo_2026-05-10_mess",), ("_BA__Kho Bình yên_2026-05-16",), ("SP BS Ngọc Ánh 2026-05-25",),
+         ("dl_Bs Lan Chi",), (None,)], "c string")
+    p = ads.campaign_parts(F.coalesce(F.col("c"), F.lit("")))
+    got = [tuple(r) for r in names.select(p["segment_code"], p["owner"], p["campaign_date"], p["owner_fixed"]).collect()]
+    # Empty parts are dropped; spaces are not separators; case is kept; only 'Bs ' is fixed.
+    assert got == [("NK", "BS Quốc Bảo", "2026-05-10", "BS Quốc Bảo"), ("BA", "Kho Bình yên", "2026-05-16", "Kho Bình yên"),
+                   ("SP BS Ngọc Ánh 2026-05-25", "", "", ""), ("dl", "Bs Lan Chi", "", "BS Lan Chi"), ("", "", "", "")]
+    posts = spark.createDataFrame([
+        ("111_222", "x"), ("333", "x"), (None, "Ad 1234567 v2 12345678"), ("", "  987654  "), (None, "Organic"), (None, None),
+    ], "story string, name string")
+    got = [r[0] for r in posts.select(ads.post_id_expr(F.col("story"), F.col("name"))).collect()]
+    assert got == ["222", "333", "12345678", "987654", "Organic", ""]
