@@ -317,3 +317,20 @@ def test_campaign_names_and_post_ids(spark):
     ], "story string, name string")
     got = [r[0] for r in posts.select(ads.post_id_expr(F.col("story"), F.col("name"))).collect()]
     assert got == ["222", "333", "12345678", "987654", "Organic", ""]
+
+
+def test_action_counters_truncate_each_value(spark):
+    schema = "actions array<struct<action_type:string,value:string>>"
+    rows = [
+        ([("messaging_first_reply", "12.9"), ("onsite_conversion.messaging_first_reply", "3"), ("comment", "x"),
+          ("Comment", "5"), ("comment", "2.5")],),
+        (None,),
+        ([],),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = [tuple(r) for r in df.select(
+        ads.action_sum(F.col("actions"), ads.MESSAGE_TYPES), ads.action_sum(F.col("actions"), ads.COMMENT_TYPES),
+        ads.action_sum(F.col("actions"), None),
+    ).collect()]
+    # 12.9 counts 12 and 2.5 counts 2 (each value truncated before summing); 'Comment' is another type.
+    assert got == [(15, 2, 22), (0, 0, 0), (0, 0, 0)]
