@@ -109,3 +109,11 @@ def test_rule_tables_must_stay_small(spark):
     assert len(collect_small(spark.range(5), max_rows=5)) == 5
     with pytest.raises(ValueError):
         collect_small(spark.range(6), max_rows=5)
+
+
+def test_truncated_and_plain_ratios(spark):
+    df = spark.createDataFrame([(1000.0, 3), (999.9, 0), (5.0, None), (-7.0, 2)], "n double, d long")
+    got = [tuple(r) for r in df.select(kpis.truncated_ratio("n", "d"), kpis.plain_ratio("n", "d"),
+                                       kpis.plain_ratio("n", "d", zero=0.0)).collect()]
+    # Truncation goes toward zero; the unrounded ratio needs a divisor above 0.
+    assert got == [(333, 1000.0 / 3, 1000.0 / 3), (None, None, 0.0), (None, None, 0.0), (-3, -3.5, -3.5)]
