@@ -24,16 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadlens.llm.dealing import MISSING, by_bucket, deal, joined, ordered, packed
 from leadlens.llm.suffix_arrays import least_owners, words_at
-from leadlens.llm.texts import binary, documents, in_python, raw
+from leadlens.llm.texts import binary, documents, raw
 
 LENGTH = 50
 #: Bytes of an anchor's fragment.
-FRAGMENT = 16
+FRAGMENT = 24
 #: Bytes of text a run holds, and a shard's suffix array covers, about.
-RUN, SHARD = 4 << 20, 4 << 20
+RUN, SHARD = 2 << 20, 2 << 20
 BLOCK = 1 << 20
-MISSING = np.iinfo(np.int64).max
 
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -42,8 +42,9 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     for at in range(0, len(data), BLOCK):  # so that memory doesn't follow the text
         part = np.pad(data[at : at + BLOCK + length], (0, max(0, at + BLOCK + length - len(data))))
         eight = words_at(part)
-        h = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
-        h = (h ^ (h >> np.uint64(29)) ^ eight[8:]) * np.uint64(0xD6E8FEB86659FD93)
+        h = eight[:-16] * np.uint64(0x9E3779B97F4A7C15)
+        for later in (eight[8:-8], eight[16:]):
+            h = (h ^ (h >> np.uint64(29)) ^ later) * np.uint64(0xD6E8FEB86659FD93)
         h = (h ^ (h >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
         h ^= h >> np.uint64(31)
         span = 1
@@ -85,35 +86,13 @@ def earliest_copies(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray) ->
     return coded.dictionary, code, least
 
 
-def _packed(*columns: np.ndarray) -> list[bytes]:
-    return [np.ascontiguousarray(c).tobytes() for c in columns]
-
-
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    parts = [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
-    return np.concatenate(parts) if parts else np.empty(0, kind)
-
-
-def _ordered(texts: pa.Table) -> pa.Table:
-    """A run's rows in an order that is the same each time they are read."""
-    return texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
-def _by_bucket(anchor: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
-    """The places of the anchors that belong to each bucket."""
-    bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    return [(int(bucket[part[0]]), part) for part in np.split(order, starts[1:]) if len(part)]
-
-
 def removals(texts: DataFrame, runs: int, length: int = LENGTH) -> DataFrame:
     """What is to be removed from each run's texts: run, and packed arrays of the text's number in the
     run, the first position in the text, and how many strings from there on are repeats."""
     key = pa.int64()
 
     def list_anchors(table: pa.Table) -> pa.Table:
-        run, rows = table.column("run")[0].as_py(), _ordered(table)
+        run, rows = table.column("run")[0].as_py(), ordered(table)
         ids = rows.column("doc_id").fill_null(MISSING).to_numpy()
         text, _, _, anchor = pieces(*raw(rows.column("text")), length)
         text, anchor = text[ids[text] < MISSING], anchor[ids[text] < MISSING]
@@ -121,43 +100,43 @@ def removals(texts: DataFrame, runs: int, length: int = LENGTH) -> DataFrame:
         anchor, doc = anchor[order], ids[text[order]]
         first = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
         often = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first) if len(first) else np.empty(0, bool)
-        found = [(bucket, *_packed(anchor[first[part]], often[part])) for bucket, part in _by_bucket(anchor[first], runs)]
+        found = [(bucket, *packed(anchor[first[part]], often[part])) for bucket, part in by_bucket(anchor[first], runs)]
         return pa.table([pa.array([f[0] for f in found], key), pa.array([run] * len(found), key), pa.array([f[1] for f in found], pa.binary()), pa.array([f[2] for f in found], pa.binary())], ["bucket", "run", "anchors", "often"])
 
     def find_shared(table: pa.Table) -> pa.Table:
-        anchor, often = _joined(table, "anchors", np.uint64), _joined(table, "often", bool)
+        anchor, often = joined(table, "anchors", np.uint64), joined(table, "often", bool)
         of = np.repeat(np.arange(len(table)), [len(x.as_buffer()) for x in table.column("often")])
         order = np.argsort(anchor)
         first = np.flatnonzero(np.diff(anchor[order], prepend=~anchor[order[:1]]))
         size = np.diff(first, append=len(order))
         shared = np.zeros(len(order), bool)
         shared[order] = np.repeat((size > 1) | np.logical_or.reduceat(often[order], first), size)
-        return pa.table([table.column("run"), pa.array(_packed(*(anchor[shared & (of == k)] for k in range(len(table)))), pa.binary())], ["run", "shared"])
+        return pa.table([table.column("run"), pa.array(packed(*(anchor[shared & (of == k)] for k in range(len(table)))), pa.binary())], ["run", "shared"])
 
     def send_pieces(table: pa.Table, shared: pa.Table) -> pa.Table:
         found = []
         if len(table) and len(shared):
-            run, rows = table.column("run")[0].as_py(), _ordered(table)
+            run, rows = table.column("run")[0].as_py(), ordered(table)
             ids = rows.column("doc_id").fill_null(MISSING).to_numpy()
             data, bounds = raw(rows.column("text"))
             text, at, count, anchor = pieces(data, bounds, length)
-            on = np.isin(anchor, _joined(shared, "shared", np.uint64)) & (ids[text] < MISSING)
+            on = np.isin(anchor, joined(shared, "shared", np.uint64)) & (ids[text] < MISSING)
             text, at, count, anchor = text[on], at[on], count[on], anchor[on]
             copied, cuts = cut_out(data, at, count + length - 1)
             _, code, least = earliest_copies(copied, cuts, ids[text])
             # A piece that an earlier document of the run has too is settled: only its place goes along.
             settled, at = least[code] < ids[text], at - bounds[text]
-            for bucket, part in _by_bucket(anchor, runs):
+            for bucket, part in by_bucket(anchor, runs):
                 done, sent = part[settled[part]], part[~settled[part]]
                 chars, _ = cut_out(copied, cuts[sent], count[sent] + length - 1)
-                found.append((bucket, run, *_packed(text[sent], at[sent], count[sent], ids[text[sent]], chars, text[done], at[done], count[done])))
+                found.append((bucket, run, *packed(text[sent], at[sent], count[sent], ids[text[sent]], chars, text[done], at[done], count[done])))
         columns = list(zip(*found, strict=True)) or [[]] * 10
         return pa.table([pa.array(c, key if k < 2 else pa.binary()) for k, c in enumerate(columns)], PIECES)
 
     def compare(table: pa.Table) -> pa.Table:
-        text, at, count, doc = (_joined(table, n, k) for n, k in (("text", np.int32), ("at", np.int64), ("count", np.int64), ("doc", np.int64)))
+        text, at, count, doc = (joined(table, n, k) for n, k in (("text", np.int32), ("at", np.int64), ("count", np.int64), ("doc", np.int64)))
         of = np.repeat(np.arange(len(table)), [len(x.as_buffer()) // 8 for x in table.column("at")])
-        chars, bounds = _joined(table, "chars", np.uint8), np.concatenate([[0], np.cumsum(count + length - 1)]).astype(np.int64)
+        chars, bounds = joined(table, "chars", np.uint8), np.concatenate([[0], np.cumsum(count + length - 1)]).astype(np.int64)
         distinct, code, least = earliest_copies(chars, bounds, doc)
         whole = least[code] < doc
         # Distinct pieces can only share strings if they have the same anchor.
@@ -180,11 +159,11 @@ def removals(texts: DataFrame, runs: int, length: int = LENGTH) -> DataFrame:
         pick = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
         out_of = np.concatenate([of[whole], of[each]])
         out = (np.concatenate([text[whole], text[each]]), np.concatenate([at[whole], at[each] + offset[pick]]), np.concatenate([count[whole], length_[pick]]))
-        packed = [[], [], []]
+        results = [[], [], []]
         for k in range(len(table)):
-            for column, values, done in zip(packed, out, ("done_text", "done_at", "done_count"), strict=True):
+            for column, values, done in zip(results, out, ("done_text", "done_at", "done_count"), strict=True):
                 column.append(values[out_of == k].tobytes() + table.column(done)[k].as_py())
-        return pa.table([table.column("run"), *(pa.array(c, pa.binary()) for c in packed)], ["run", "text", "at", "count"])
+        return pa.table([table.column("run"), *(pa.array(c, pa.binary()) for c in results)], ["run", "text", "at", "count"])
 
     listed = texts.groupBy("run").applyInArrow(list_anchors, "bucket long, run long, anchors binary, often binary")
     shared = listed.groupBy("bucket").applyInArrow(find_shared, "run long, shared binary")
@@ -198,17 +177,12 @@ PIECES = ["bucket", "run", "text", "at", "count", "doc", "chars", "done_text", "
 def _cut(docs: DataFrame, finish: Callable[[pa.Table, list[tuple[bytes, int, int]]], pa.Table], schema: T.StructType | str, length: int) -> DataFrame:
     """Deal the texts to runs, find what repeats, and let `finish` make the result of each run from its
     rows and their texts' remaining bytes, removed bytes and removed stretches."""
-    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    runs = total // RUN + 1
-    dealt = F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")), F.lit(runs))
-    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
-    texts = in_python(docs).select(dealt.alias("run"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *([F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest")] if rest else []))
-    texts = texts.repartition(runs, "run")  # used three times, dealt out once
+    texts, runs = deal(docs, RUN)
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
-        rows = _ordered(table)
+        rows = ordered(table)
         data, bounds = raw(rows.column("text"))
-        text, at, count = (_joined(repeats, n, k) for n, k in (("text", np.int32), ("at", np.int64), ("count", np.int64)))
+        text, at, count = (joined(repeats, n, k) for n, k in (("text", np.int32), ("at", np.int64), ("count", np.int64)))
         edge = np.zeros(len(data) + 1, np.int32)
         np.add.at(edge, bounds[text] + at, 1)
         np.add.at(edge, bounds[text] + at + count + length - 1, -1)

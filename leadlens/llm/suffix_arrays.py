@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 
@@ -90,7 +92,13 @@ class Shard:
         self.group = np.cumsum(new) - 1
         firsts = np.flatnonzero(new)
         self.least = np.minimum.reduceat(np.repeat(owners, sizes)[self.at], firsts) if len(firsts) else np.empty(0, np.int64)
-        self.strings = data[self.at[firsts][:, None] + np.arange(length)].view(f"S{length}").ravel()
+        self.data, self.firsts, self.length = data, self.at[firsts], length
+
+    @functools.cached_property
+    def strings(self) -> np.ndarray:
+        if not len(self.firsts):
+            return np.empty(0, f"S{self.length}")
+        return np.lib.stride_tricks.sliding_window_view(self.data, self.length)[self.firsts].view(f"S{self.length}").ravel()
 
     def merge(self, other: Shard) -> None:
         """Give strings that both shards have the least owner of both, found by binary search."""
