@@ -33,15 +33,16 @@ LENGTH = 50
 FRAGMENT = 24
 #: Bytes of text a run holds, and a shard's suffix array covers, about.
 RUN, SHARD = 2 << 20, 2 << 20
-BLOCK = 1 << 20
+#: Positions hashed at a time, few enough for the processor's cache.
+BLOCK = 1 << 15
 
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For each position, the least hash of the fragments in the string of `length` bytes from there."""
     count, out = length - FRAGMENT + 1, []
-    for at in range(0, len(data), BLOCK):  # so that memory doesn't follow the text
+    for at in range(0, len(data), BLOCK):
         part = np.pad(data[at : at + BLOCK + length], (0, max(0, at + BLOCK + length - len(data))))
-        eight = words_at(part)
+        eight = words_at(part, "<")
         h = eight[:-16] * np.uint64(0x9E3779B97F4A7C15)
         for later in (eight[8:-8], eight[16:]):
             h = (h ^ (h >> np.uint64(29)) ^ later) * np.uint64(0xD6E8FEB86659FD93)
@@ -58,17 +59,16 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
 
 def pieces(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one anchor: text number, first position, count, anchor."""
-    sizes = np.diff(bounds)
-    text = np.repeat(np.arange(len(sizes), dtype=np.int32), np.maximum(sizes - length + 1, 0))
-    if not len(text):
-        return text, np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    starts = np.ones(len(data), bool)  # positions with a whole string before the text's end
-    for end, size in zip(bounds[1:], sizes, strict=True):
-        starts[end - min(size, length - 1) : end] = False
-    at = np.flatnonzero(starts)
-    anchor = anchors(data, length)[at]
-    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
-    return text[first], at[first], np.diff(first, append=len(at)), anchor[first]
+    anchor = anchors(data, length)
+    new = np.ones(len(data), bool)
+    new[1:] = anchor[1:] != anchor[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    for end, size in zip(bounds[1:].tolist(), np.diff(bounds).tolist(), strict=True):
+        new[end - min(size, length - 1) : end] = False  # no whole string before the text's end
+    at = np.flatnonzero(new)
+    text = np.searchsorted(bounds, at, "right") - 1
+    stop = np.minimum(np.append(at[1:], len(data)), bounds[text + 1] - length + 1)
+    return text.astype(np.int32), at, stop - at, anchor[at]
 
 
 def cut_out(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +129,16 @@ def removals(texts: DataFrame, runs: int, length: int = LENGTH) -> DataFrame:
             for bucket, part in by_bucket(anchor, runs):
                 done, sent = part[settled[part]], part[~settled[part]]
                 chars, _ = cut_out(copied, cuts[sent], count[sent] + length - 1)
-                found.append((bucket, run, *packed(text[sent], at[sent], count[sent], ids[text[sent]], chars, text[done], at[done], count[done])))
+                found.append((bucket, run, *packed(text[sent], at[sent], count[sent], ids[text[sent]]), pa.compress(chars, "zstd", asbytes=True), *packed(text[done], at[done], count[done])))
         columns = list(zip(*found, strict=True)) or [[]] * 10
         return pa.table([pa.array(c, key if k < 2 else pa.binary()) for k, c in enumerate(columns)], PIECES)
 
     def compare(table: pa.Table) -> pa.Table:
         text, at, count, doc = (joined(table, n, k) for n, k in (("text", np.int32), ("at", np.int64), ("count", np.int64), ("doc", np.int64)))
         of = np.repeat(np.arange(len(table)), [len(x.as_buffer()) // 8 for x in table.column("at")])
-        chars, bounds = joined(table, "chars", np.uint8), np.concatenate([[0], np.cumsum(count + length - 1)]).astype(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(count + length - 1)]).astype(np.int64)
+        sizes = np.bincount(of, count + length - 1, len(table)).astype(int).tolist()
+        chars = np.frombuffer(b"".join(pa.decompress(x.as_buffer(), n, "zstd", asbytes=True) for x, n in zip(table.column("chars"), sizes, strict=True)), np.uint8)
         distinct, code, least = earliest_copies(chars, bounds, doc)
         whole = least[code] < doc
         # Distinct pieces can only share strings if they have the same anchor.

@@ -7,10 +7,13 @@ import functools
 import numpy as np
 
 
-def words_at(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one number that sorts like them, zeros past the end."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.lib.stride_tricks.as_strided(padded, (len(data), 8), (1, 1)).copy().view(">u8").ravel().astype(np.uint64)
+def words_at(data: np.ndarray, order: str = ">") -> np.ndarray:
+    """The eight bytes from each position on as one number (of that byte order), zeros past the end."""
+    padded, out = np.concatenate([data, np.zeros(16, np.uint8)]), np.empty(len(data), np.uint64)
+    for k in range(min(8, len(data))):
+        part = out[k::8]
+        part[:] = np.frombuffer(padded, f"{order}u8", len(part), k)
+    return out
 
 
 def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
