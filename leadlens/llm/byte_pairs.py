@@ -31,9 +31,6 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LONG_PIECE = 256
 CACHED_PIECES = 300_000
 NONE = np.int32(2**31 - 1)
-_ASCII = np.array([chr(b) if b < 128 else "" for b in range(256)])
-LETTER, SPACE = np.char.isalpha(_ASCII), np.char.isspace(_ASCII)
-SIGN = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F) & ~np.char.isalnum(_ASCII) & (_ASCII != "'")
 #: A piece of ASCII letters, or of two-byte Latin ones, is one word of the pattern.
 ONE_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").fullmatch
 
@@ -196,9 +193,7 @@ class BytePairCodec:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Marks places that no token reaches across: before a single space between two characters that
     are not white space, and where an ASCII letter and an ASCII sign other than ' meet."""
-    cut = np.zeros(len(data) + 1, bool)
-    letter, sign = LETTER[data], SIGN[data]
-    cut[1:-1] = (letter[:-1] & sign[1:]) | (sign[:-1] & letter[1:])
+    cut = sign_cuts(data)
     at = np.flatnonzero(data == 0x20)
     at = at[(at > 0) & (at < len(data) - 1)]
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(3, np.uint8)])

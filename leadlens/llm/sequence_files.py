@@ -51,11 +51,16 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in a row, and the n + 1 offsets of each text's ids. Nulls are empty."""
-        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-        coded = words.flatten().dictionary_encode()
-        ids, ends = gather(self._known(coded.dictionary.to_pylist()), coded.indices, self.dtype)
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("").cast(pa.large_string())))
+        data, bounds = raw(words.flatten())
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        return ids, ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+        begins = bounds[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+        cut = sign_cuts(data)
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut)
+        coded = binary(data, cuts).dictionary_encode()
+        ids, ends = gather(self._known(coded.dictionary.cast(pa.large_string()).to_pylist()), coded.indices, self.dtype)
+        return ids, ends[np.searchsorted(cuts, begins)]
 
     def _known(self, words: list[str]) -> pa.Array:
         new = [w for w in words if w not in self.cache]

@@ -19,6 +19,9 @@ from leadlens.sources.tables import checkpoint_base, materialize
 #: Texts are worked on in runs of whole documents of about this many bytes, so that a task's
 #: memory follows this figure (or one very long document), not the size of its partition.
 RUN_BYTES = 4 << 20
+_ASCII = np.array([chr(b) if b < 128 else "" for b in range(256)])
+LETTER, SPACE = np.char.isalpha(_ASCII), np.char.isspace(_ASCII)
+SIGN = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F) & ~np.char.isalnum(_ASCII) & (_ASCII != "'")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +88,15 @@ def runs(batch: pa.RecordBatch, column: str = "text", size: int = RUN_BYTES) ->
         start = end
 
 
+def sign_cuts(data: np.ndarray) -> np.ndarray:
+    """Marks the places where an ASCII letter and an ASCII sign other than ' meet, which no word of the
+    public vocabularies reaches across. One longer than the data, for its end."""
+    cut = np.zeros(len(data) + 1, bool)
+    letter, sign = LETTER[data], SIGN[data]
+    cut[1:-1] = (letter[:-1] & sign[1:]) | (sign[:-1] & letter[1:])
+    return cut
+
+
 def gather(pool: pa.Array, codes: np.ndarray | pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The pool's byte strings named by the codes, joined, with their bounds (both in items of dtype)."""
     data, bounds = raw(pool.take(codes if isinstance(codes, pa.Array) else pa.array(codes)))
