@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.texts import binary, documents, gather, raw, runs, in_python
+from leadlens.llm.texts import SPACE, binary, documents, gather, in_python, raw, runs, sign_cuts
 
 #: How the rank file's vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

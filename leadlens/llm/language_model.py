@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.dealing import by_bucket, deal, joined, ordered, packed
-from leadlens.llm.texts import documents, hash_share, in_python, raw, runs
+from leadlens.llm.texts import documents, hash_share, in_python, raw, runs, strings
 
 RUN = 4 << 20
 #: None, or one or two letters a to z.
@@ -47,7 +47,7 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("").cast(pa.large_string())))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(strings(texts)))
         coded = split.flatten().dictionary_encode()
         names = coded.dictionary.to_pylist()
         hashes = np.array([xxhash.xxh3_64_intdigest(END), *map(xxhash.xxh3_64_intdigest, names)], np.uint64)

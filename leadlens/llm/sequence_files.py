@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadlens.llm.texts import documents, gather, runs, in_python, stored
+from leadlens.llm.texts import binary, documents, gather, in_python, raw, runs, sign_cuts, stored, strings
 from leadlens.sources.tables import scratch_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -51,7 +51,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in a row, and the n + 1 offsets of each text's ids. Nulls are empty."""
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("").cast(pa.large_string())))
+        words = pc.ascii_split_whitespace(pc.ascii_lower(strings(texts)))
         data, bounds = raw(words.flatten())
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         begins = bounds[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]

@@ -78,6 +78,13 @@ def binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
+def strings(texts: pa.Array) -> pa.Array:
+    """The texts as an array that begins its own buffers, with empty texts for nulls: some of Arrow's
+    string functions misread arrays that are slices of others."""
+    data, bounds = raw(texts)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(data))
+
+
 def runs(batch: pa.RecordBatch, column: str = "text", size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batch that hold about `size` bytes of text each, or one longer document."""
     _, bounds = raw(batch.column(column))

@@ -19,7 +19,7 @@ from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.texts import documents, hash_share, in_python, runs, stored
+from leadlens.llm.texts import documents, hash_share, in_python, runs, stored, strings
 
 BUCKETS = 1 << 22
 #: At most so many labelled texts are learned from, those of least id hash.
@@ -44,7 +44,7 @@ def buckets(piece: str) -> list[int]:
 
 def text_buckets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs (text, bucket), or (text, place in known) for those of the sorted buckets `known`."""
-    words = pc.ascii_split_whitespace(pc.utf8_lower(texts.fill_null("").cast(pa.large_string())))
+    words = pc.ascii_split_whitespace(pc.utf8_lower(strings(texts)))
     coded = pc.ascii_trim(words.flatten(), ".,;:!?\"()").dictionary_encode()
     each = [buckets(w) for w in coded.dictionary.to_pylist()]
     sizes = np.array([len(x) for x in each], np.int64)

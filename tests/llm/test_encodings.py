@@ -49,6 +49,8 @@ def test_word_encoder_equals_the_library():
     ids, bounds = encoder.encode(pa.array(texts))
     expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
+    ids, bounds = encoder.encode(pa.array(texts)[20:900])  # a slice of a larger array
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected[20:900]
 
 
 @pytest.mark.parametrize("length", [7, 2048])
