@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.text import as_col, strip
 
 # Exact money type: sums do not depend on partitioning; reports cast to double on output.
-MONEY = "decimal(20,4)"
+MONEY = "decimal(26,4)"
 # Wide enough for the sum of a whole table of money values.
 MONEY_SUM = "decimal(30,4)"
 
@@ -55,4 +55,4 @@ def integer(c: Column | str) -> Column:
 
 def money_sum(c: Column | str) -> Column:
     """Exact sum of a money column (double or decimal), null as 0."""
-    return F.coalesce(F.sum(as_col(c).cast(MONEY)), F.lit(0).cast(MONEY_SUM))
+    return F.coalesce(F.sum(as_col(c).cast(MONEY)).cast(MONEY_SUM), F.lit(0).cast(MONEY_SUM))

@@ -1,7 +1,6 @@
 """Ordered keyword rules compiled into column expressions.
 
-Rule tables are configuration of fixed size. They are collected once (behind a size check)
-and turned into a CASE chain in priority order, so matching text against them is a
+Rule tables are configuration of fixed size. They are collected once, whole, and turned into a CASE chain in priority order, so matching text against them is a
 projection inside generated code: no join, no Python per row.
 """
 
@@ -10,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.sources.tables import collect_small
-
 
 def rule_rows(rules: DataFrame, rule_set: str, fields: tuple[str, ...] = ()) -> list[dict]:
     """Rows of one rule set, lowest priority first (repeated rows counted once)."""
     cols = ["priority", "keyword", *fields]
     picked = rules.filter(F.col("rule_set") == rule_set).select(*cols).distinct()
-    rows = [r.asDict() for r in collect_small(picked)]
+    rows = [r.asDict() for r in picked.collect()]
     return sorted(rows, key=lambda r: (r["priority"], r["keyword"]))
 
 

@@ -110,8 +110,4 @@ def contains_any(text: Column, keywords: list[str]) -> Column:
     """True when `text` contains any keyword (plain substring, no pattern)."""
     if not keywords:
         return F.lit(False)
-    cond = None
-    for k in keywords:
-        term = F.contains(text, F.lit(k))
-        cond = term if cond is None else (cond | term)
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(F.exists(F.array(*map(F.lit, keywords)), lambda k: F.contains(text, k)), F.lit(False))

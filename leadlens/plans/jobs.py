@@ -14,7 +14,7 @@ from leadlens.functions import amounts, dates, text
 from leadlens.operators import ads, chats, leads, orders, quality, trends
 from leadlens.plans import reports, views
 from leadlens.sources import sinks
-from leadlens.sources.tables import Tables, scratch_dir
+from leadlens.sources.tables import Tables, materialize, scratch_dir
 from leadlens.streaming import daily, restatements, trend_state
 
 # ---------------------------------------------------------------------------
@@ -105,19 +105,35 @@ def run_resolve_segment(spark: SparkSession, path: str) -> DataFrame:
     return ads.resolve_segment(t.ad_insights, t.ad_accounts, t.segments)
 
 
-def run_load_ad_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Compute the restated fact and store it with a scoped replace of its whole span."""
+def _reload(spark: SparkSession, table: str, rows: DataFrame, covered: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace in the stored table the slices that the load covers or its own rows fall in. The last
+    key is the day. All other slices stay as they are."""
+    fresh = materialize(rows.filter(F.col(keys[-1]).isNotNull()), "load")
+    return sinks.replace_keys(spark, table, fresh, fresh.select(*keys).union(covered.select(*keys)).distinct(), keys[-1])
+
+
+def _loaded_days(insights: DataFrame) -> DataFrame:
+    """The days that the loads asked for, per account and breakdown type, with rows or without."""
+    loads = insights.select("account_id", "breakdown_type", "run_start", "run_end").distinct()
+    return loads.select("account_id", "breakdown_type", F.explode(F.sequence("run_start", "run_end")).alias("start_date"))
+
+
+def run_load_ad_facts(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Compute the restated fact and load it into the stored `table` (a new one by default): the
+    accounts and days that the landed loads cover are replaced, all others stay."""
     t = Tables(spark, path)
-    facts = _facts(t)
-    table = scratch_dir(spark, "ad_facts")
-    stored = sinks.replace_range(spark, table, facts, "start_date")
+    days = _loaded_days(t.ad_insights.filter(F.col("breakdown_type").isNull()))
+    stored = _reload(spark, table or scratch_dir(spark, "ad_facts"), _facts(t), days, ["account_id", "start_date"])
     return stored.select(*ads.FACT_COLUMNS)
 
 
-def run_load_ad_breakdowns(spark: SparkSession, path: str) -> DataFrame:
+def run_load_ad_breakdowns(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """As `run_load_ad_facts`, for the rows by audience, whose breakdown types are loaded apart."""
     t = Tables(spark, path)
     rows = ads.ad_breakdowns(t.ad_insights, t.ad_accounts, t.segments)
-    stored = sinks.replace_range(spark, scratch_dir(spark, "ad_breakdowns"), rows, "start_date")
+    days = _loaded_days(t.ad_insights.filter(F.col("breakdown_type").isNotNull()))
+    keys = ["account_id", "breakdown_type", "start_date"]
+    stored = _reload(spark, table or scratch_dir(spark, "ad_breakdowns"), rows, days, keys)
     return stored.select(*ads.BREAKDOWN_COLUMNS)
 
 
@@ -254,11 +270,14 @@ def run_assign_owner(spark: SparkSession, path: str) -> DataFrame:
     return leads.assign_owner(leads.assemble_leads(t.sheet_rows, t.sources, t.match_rules, t.segments))
 
 
-def run_load_leads(spark: SparkSession, path: str) -> DataFrame:
-    """Compute the lead table and store it with a scoped replace of its date range per page."""
+def run_load_leads(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Compute the lead table and load it into the stored `table` (a new one by default). For each
+    page the days from its first to its last loaded lead are replaced; other pages stay."""
     t = Tables(spark, path)
-    rows = _leads(t)
-    stored = sinks.replace_range(spark, scratch_dir(spark, "leads"), rows, "lead_date")
+    rows = materialize(_leads(t).filter(F.col("lead_date").isNotNull()), "leads")
+    span = rows.groupBy("page_id").agg(F.min("lead_date").alias("first"), F.max("lead_date").alias("last"))
+    days = span.select("page_id", F.explode(F.sequence("first", "last")).alias("lead_date"))
+    stored = sinks.replace_keys(spark, table or scratch_dir(spark, "leads"), rows, days, "lead_date")
     return stored.select(*leads.LEAD_COLUMNS)
 
 

@@ -126,9 +126,7 @@ def owner_funnel(facts: DataFrame, leads: DataFrame, segments: DataFrame) -> Dat
 
 
 def clinic_segment_codes(segments: DataFrame) -> list[str]:
-    from leadlens.sources.tables import collect_small
-
-    return sorted(r["segment_code"] for r in collect_small(segments.filter(F.col("line") == "clinic").select("segment_code")))
+    return sorted(r["segment_code"] for r in segments.filter(F.col("line") == "clinic").select("segment_code").collect())
 
 
 def owner_funnel_roi(facts: DataFrame, leads: DataFrame, segments: DataFrame, allowed: list[str] | None = None) -> DataFrame:
@@ -403,7 +401,8 @@ def product_ad_funnel(facts: DataFrame, totals: DataFrame, organic: DataFrame) -
         *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "messages")],
         F.lit(True).alias("_has_ad"),
     )
-    orders = totals.groupBy("date", "ad_id").agg(
+    # Orders whose phone was never seen with an ad id are among the organic ones.
+    orders = totals.filter(F.coalesce("ad_id", F.lit("")) != "").groupBy("date", "ad_id").agg(
         F.max("segment_code").alias("_o_segment"),
         F.sum("phones").cast("bigint").alias("phones"), F.sum("buyers").cast("bigint").alias("buyers"),
         amounts.money_sum("revenue").alias("revenue"),

@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from leadlens.sources.schemas import INPUTS
 
-# Rule tables are configuration: they stay the same size however much data flows. Keyword
-# rules are collected and compiled into one CASE chain per rule set, so the bound also keeps
-# that expression small enough for generated code.
-RULE_TABLE_MAX_ROWS = 2_000
-
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Business days are computed in a fixed offset from UTC instants; pin the session to UTC."""
@@ -55,14 +50,6 @@ def small_side(df: DataFrame) -> DataFrame:
     return df
 
 
-def collect_small(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> list:
-    """Collect a configuration table to the driver, refusing anything that is not small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"rule table exceeds {max_rows} rows; it is not configuration")
-    return rows
-
-
 def checkpoint_base(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 

@@ -35,18 +35,14 @@ class DailyRollup:
         self.rollup = f"{root}/rollup"
 
     def _landed_leads(self) -> DataFrame | None:
-        try:
-            rows = self.spark.read.schema(SHEET_ROWS).parquet(self.sheets)
-        except Exception:
+        if not sinks.exists(self.spark, self.sheets):
             return None
+        rows = self.spark.read.schema(SHEET_ROWS).parquet(self.sheets)
         t = self.tables
         return leads.load_leads(rows, t.sources, t.match_rules, t.segments)
 
     def _facts(self) -> DataFrame | None:
-        try:
-            return self.restater.stored()
-        except Exception:
-            return None
+        return self.restater.stored() if sinks.exists(self.spark, self.restater.table) else None
 
     def refresh(self, days: list, lead_rows: DataFrame | None = None) -> None:
         """Recompute the given days from everything stored so far and upsert them.

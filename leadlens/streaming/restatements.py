@@ -3,8 +3,9 @@
 Each micro-batch holds one or more loads (account, fetched_at) that restate a window of
 days. A ledger of every load applied so far decides, per account and day, which load is the
 newest covering one; a batch rewrites exactly the (account, day) slices its own loads win.
-A late load that is older than one already applied therefore changes nothing, and a
-retried batch rewrites the same slices with the same rows.
+Landed rows are kept, so a load that arrives in several batches is rebuilt from all its parts.
+A late load that is older than one already applied changes nothing, and a retried batch
+rewrites the same slices with the same rows.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class Restater:
         self.spark = spark
         self.root = root
         self.ledger = f"{root}/ledger"
+        self.landed = f"{root}/landed"
         self.table = f"{root}/facts"
 
     def apply(self, batch: DataFrame, batch_id: int) -> list:
@@ -59,6 +61,7 @@ class Restater:
         if loads.isEmpty():
             return []
         loads.write.mode("overwrite").parquet(f"{self.ledger}/batch={batch_id}")
+        plain.write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}")
         ledger = spark.read.parquet(self.ledger).filter(F.col("batch") <= batch_id).drop("batch")
         cover = ledger.select(
             "account_id", "fetched_at", F.explode(F.sequence("run_start", "run_end")).alias("start_date")
@@ -68,7 +71,9 @@ class Restater:
             "account_id", "fetched_at", F.explode(F.sequence("run_start", "run_end")).alias("start_date")
         )
         won = mine.join(winners, ["account_id", "start_date", "fetched_at"], "left_semi")
-        new_rows = fact_rows(batch).join(won, ["account_id", "start_date", "fetched_at"], "left_semi")
+        parts = spark.read.parquet(self.landed).filter(F.col("batch") <= batch_id).drop("batch")
+        parts = parts.join(loads.select("account_id", "fetched_at").distinct(), ["account_id", "fetched_at"], "left_semi")
+        new_rows = fact_rows(parts).join(won, ["account_id", "start_date", "fetched_at"], "left_semi")
         keys = won.select("account_id", "start_date").distinct()
         sinks.replace_keys(spark, self.table, new_rows.select(*STORED_COLUMNS), keys, "start_date")
         return [r[0] for r in keys.select("start_date").distinct().collect()]

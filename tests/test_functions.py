@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.functions import amounts, dates, kpis, text
+from leadlens.functions import amounts, dates, kpis, rules, text
 
 
 def _apply(spark, values, expr, kind="string"):
@@ -103,12 +103,18 @@ def test_local_date_is_utc_plus_seven(spark):
     assert got == [(dt.date(2026, 1, 1), 23), (dt.date(2026, 1, 2), 0)]
 
 
-def test_rule_tables_must_stay_small(spark):
-    from leadlens.sources.tables import collect_small
+def test_long_rule_lists_apply_in_full(spark):
+    columns = "rule_set string, priority long, keyword string, topic string"
+    listed = spark.createDataFrame([("s", k, f"<{k}>", f"t{k}") for k in range(2500)], columns)
+    rows = rules.rule_rows(listed, "s", ("topic",))
+    df = spark.createDataFrame([("a <2499> b",), ("none",), (None,)], "t string")
+    got = df.select(text.contains_any(F.col("t"), [r["keyword"] for r in rows])).collect()
+    assert len(rows) == 2500 and [r[0] for r in got] == [True, False, False]
 
-    assert len(collect_small(spark.range(5), max_rows=5)) == 5
-    with pytest.raises(ValueError):
-        collect_small(spark.range(6), max_rows=5)
+
+def test_long_amounts_are_read(spark):
+    df = spark.createDataFrame([("12.345.678.901.234.567",)], "t string")
+    assert int(df.select(amounts.amount("t", "retail")).first()[0]) == 12345678901234567
 
 
 def test_truncated_and_plain_ratios(spark):

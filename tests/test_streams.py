@@ -3,6 +3,8 @@ leaves the stored tables as they were; the final table equals the batch job."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from leadlens.operators import ads
 from leadlens.plans import jobs
 from leadlens.sources.tables import Tables, scratch_dir
@@ -45,3 +47,42 @@ def test_late_older_loads_do_not_overwrite_newer_rows(spark, small_dir):
     t = Tables(spark, small_dir)
     batch = ads.ad_facts(t.ad_insights, t.ad_details, t.ad_accounts, t.segments).select(*restatements.STORED_COLUMNS)
     assert rows_of(final) == rows_of(batch)
+
+
+def test_a_load_that_lands_in_parts_is_stored_whole(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{small_dir}/ad_insights.parquet")
+    landed, root = scratch_dir(spark, "test-landed"), scratch_dir(spark, "test-parts")
+    for part in range(2):  # every other row: all loads are split
+        pq.write_table(table.take(list(range(part, len(table), 2))), f"{landed}/part-{part}.parquet")
+        final = restatements.run(spark, landed, root=root, pattern="*.parquet")
+    t = Tables(spark, small_dir)
+    batch = ads.ad_facts(t.ad_insights, t.ad_details, t.ad_accounts, t.segments).select(*restatements.STORED_COLUMNS)
+    assert rows_of(final) == rows_of(batch)
+
+
+def test_a_late_poll_leaves_the_current_trends(spark):
+    root = scratch_dir(spark, "test-current")
+    state = trend_state.FirstSeenState(spark, root, lambda batch: batch)
+    polls = lambda *rows: spark.createDataFrame(rows, "market string, key string, polled_at timestamp")
+    at = lambda hour: dt.datetime(2026, 1, 1, hour)
+    state.apply(polls(("VN", "b", at(9)), ("US", "c", at(3))), 0)
+    state.apply(polls(("VN", "a", at(5)), ("US", "d", at(4))), 1)
+    assert sorted((r.market, r.key) for r in spark.read.parquet(state.current).collect()) == [("US", "d"), ("VN", "b")]
+
+
+def test_reloading_one_account_keeps_the_others(spark, small_dir):
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    stored, folder = scratch_dir(spark, "test-facts"), scratch_dir(spark, "test-account")
+    before = rows_of(jobs.run_load_ad_facts(spark, small_dir, table=stored))
+    for name in ("ad_details", "ad_accounts", "segments"):
+        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+    rows = pq.read_table(f"{small_dir}/ad_insights.parquet")
+    one = rows.column("account_id")[0]
+    pq.write_table(rows.filter(pc.equal(rows.column("account_id"), one)), f"{folder}/ad_insights.parquet")
+    assert rows_of(jobs.run_load_ad_facts(spark, folder, table=stored)) == before
