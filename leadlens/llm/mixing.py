@@ -19,6 +19,7 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 #: Hashes have 60 bits; each histogram has 2^10 buckets a source.
 BITS, STEP, LEVELS = 60, 10, 3
+SALTS = 64
 
 
 def words(text: str = "text") -> Column:
@@ -86,6 +87,13 @@ def _running(groups, order: str) -> DataFrame:
     return groups.agg(F.sum("size").alias("words")).withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
 
 
+def _with_thresholds(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each row with what was chosen for its source. A source may have most of the rows, so it is dealt
+    to SALTS keys by hash, with a copy of its one row of thresholds for each."""
+    salted = chosen.withColumnRenamed("source", "of").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(salted, F.col("source").eqNullSafe(F.col("of")) & (F.col("hash") % SALTS == F.col("salt"))).drop("of", "salt")
+
+
 def copies() -> Column:
     """How often the mix takes a document, from its hash and its source's thresholds."""
     return F.col("whole") + (F.col("hash") < F.col("threshold")).cast("long")
@@ -102,17 +110,16 @@ def mix_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = M
     Texts that are null or hold no word have size 0 and give nothing; an empty table gives no rows.
     """
     sized = sizes(docs)
-    chosen = source_thresholds(sized, source_targets(sized, weights, most)).withColumnRenamed("source", "of")
-    rows = sized.join(chosen, F.col("source").eqNullSafe(F.col("of")))
+    rows = _with_thresholds(sized, source_thresholds(sized, source_targets(sized, weights, most)))
     return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * copies()).alias("taken"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: the documents' rows, each as often as the mix takes it. Columns stay as they are."""
     sized = sizes(docs)
-    chosen = source_thresholds(sized, source_targets(sized, weights, most)).withColumnRenamed("source", "of")
+    chosen = source_thresholds(sized, source_targets(sized, weights, most))
     row = docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"), document_hash().alias("hash"))
-    taken = row.join(chosen, F.col("source").eqNullSafe(F.col("of"))).withColumn("times", copies()).filter("times > 0")
+    taken = _with_thresholds(row, chosen).withColumn("times", copies()).filter("times > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
