@@ -567,16 +567,15 @@ LEAD_VIEWS = {
     "crm": ["lead_date", "phone", "booking_status", "arrival_status", "is_booking", "is_arrival", "revenue", "owner",
             "segment_code", "segment_name", "page_id", "ad_id", "subscriber_id", "touch_source"],
     "contacts": ["lead_date", "page_id", "owner", "segment_code", "segment_name", "subscriber_id", "phone", "ad_id"],
-    "purchases": ["lead_date", "phone", "revenue", "product_name", "segment_code", "segment_name", "page_id",
-                  "ad_id"],
+    "purchases": ["lead_date", "phone", "revenue", "product_name", "segment_code", "page_id", "ad_id"],
 }
 
 
 def lead_view(leads: DataFrame, line: str, view: str) -> DataFrame:
     """Leads of one line with a phone, in one of the `LEAD_VIEWS` projections; in the
-    purchases view the product is the lead's segment name."""
+    purchases view the product is the lead's segment name, or its code where it has none."""
     rows = leads.filter((F.col("line") == line) & (F.col("phone") != ""))
-    rows = rows.withColumn("product_name", F.col("segment_name"))
+    rows = rows.withColumn("product_name", F.coalesce(F.nullif("segment_name", F.lit("")), "segment_code"))
     return rows.select(*LEAD_VIEWS[view])
 
 

@@ -281,6 +281,16 @@ def run_load_leads(spark: SparkSession, path: str, table: str | None = None) ->
     return stored.select(*leads.LEAD_COLUMNS)
 
 
+def run_contact_list(spark: SparkSession, path: str) -> DataFrame:
+    """Every clinic lead with a phone, for the people who call: page, owner, segment and ad."""
+    return leads.lead_view(_leads(Tables(spark, path)), "clinic", "contacts")
+
+
+def run_purchase_list(spark: SparkSession, path: str) -> DataFrame:
+    """Every retail order lead with a phone, with its product and revenue."""
+    return leads.lead_view(_leads(Tables(spark, path)), "retail", "purchases")
+
+
 def run_leads_for_line(spark: SparkSession, path: str) -> DataFrame:
     return leads.leads_for_line(_leads(Tables(spark, path)), "clinic")
 

@@ -10,6 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from leadlens.operators import ads, leads, trends
+from leadlens.plans import jobs
 from leadlens.sources.schemas import INPUTS
 
 D = dt.date
@@ -334,3 +335,11 @@ def test_action_counters_truncate_each_value(spark):
     ).collect()]
     # 12.9 counts 12 and 2.5 counts 2 (each value truncated before summing); 'Comment' is another type.
     assert got == [(15, 2, 22), (0, 0, 0), (0, 0, 0)]
+
+
+def test_contact_and_purchase_lists_hold_the_leads_with_a_phone(spark, small_dir):
+    stored = jobs.run_load_leads(spark, small_dir).filter("phone <> ''").toPandas()
+    for line, job in (("clinic", jobs.run_contact_list), ("retail", jobs.run_purchase_list)):
+        listed = job(spark, small_dir).toPandas()
+        assert sorted(listed.phone) == sorted(stored[stored.line == line].phone) and len(listed) > 0
+    assert listed.product_name.notna().all() and set(listed.segment_code) <= set(stored.segment_code)
