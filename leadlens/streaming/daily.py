@@ -12,6 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadlens.functions import amounts
 from leadlens.operators import leads
@@ -23,6 +24,10 @@ from leadlens.streaming.landed import read_landed
 from leadlens.streaming.restatements import Restater
 
 ROLLUP_COLUMNS = reports.DAILY_COLUMNS
+ROLLUP_SCHEMA = StructType.fromDDL(
+    "date date, spend double, messages bigint, revenue double, phones bigint, customers bigint, "
+    "spend_per_revenue double, phone_rate double, close_rate double, revenue_per_customer double"
+)
 
 
 class DailyRollup:
@@ -89,7 +94,7 @@ class DailyRollup:
         self.refresh([d for d in days if d is not None], lead_rows)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.rollup).select(*ROLLUP_COLUMNS)
+        return sinks.read_current(self.spark, self.rollup, ROLLUP_SCHEMA)
 
 
 def run(spark: SparkSession, path: str, root: str | None = None, ad_folder: str | None = None,
