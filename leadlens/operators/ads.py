@@ -352,7 +352,10 @@ def ad_breakdown_rows(insights: DataFrame, accounts: DataFrame, segments: DataFr
         .groupBy("account_id", "breakdown_type", "start_date")
         .agg(F.max("fetched_at").alias("fetched_at"))
     )
-    kept = rows.join(cover, ["account_id", "breakdown_type", "start_date", "fetched_at"], "left_semi").distinct()
+    # No load covers a row without a day; it stays, for the required-field check to reject.
+    kept = rows.join(cover, ["account_id", "breakdown_type", "start_date", "fetched_at"], "left_semi").unionByName(
+        rows.filter(F.col("start_date").isNull())
+    ).distinct()
     is_ag = F.col("breakdown_type") == "age_gender"
     is_rg = F.col("breakdown_type") == "region"
     out = kept.select(

@@ -143,24 +143,29 @@ def conversation_totals(flagged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def read_transcripts(messages: DataFrame) -> DataFrame:
-    """One row per distinct message with its 1-based turn in the conversation.
-
-    Turns are numbered on the narrow (conversation, message, time) rows with `numbered`,
-    which splits a busy conversation over several tasks; the text joins back by message id.
-    """
-    distinct = messages.dropDuplicates(["message_id"])
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, with whether the page sent it; a missing text reads ''."""
     page_id = F.substring_index("conversation_id", "_", 1)
-    ids = distinct.select("conversation_id", "message_id", "created_at")
-    turns = numbered(ids, "conversation_id", ["created_at", "message_id"], "turn", "transcript-turns")
-    body = distinct.select(
-        "message_id",
+    return messages.dropDuplicates(["message_id"]).select(
+        "conversation_id", "message_id", "created_at",
         F.coalesce(F.col("sender_id") == page_id, F.lit(False)).alias("from_page"),
         F.coalesce("content", F.lit("")).alias("content"),
     )
-    return turns.join(body, "message_id").select(
-        "conversation_id", "message_id", "turn", "created_at", "from_page", "content"
-    )
+
+
+TRANSCRIPT_COLUMNS = ["conversation_id", "message_id", "turn", "created_at", "from_page", "content"]
+
+
+def read_transcripts(messages: DataFrame) -> DataFrame:
+    """One row per distinct message with its 1-based turn in the conversation, and
+    `customer_turn`, the number of customer messages up to and including it.
+
+    `numbered` splits a busy conversation over several tasks.
+    """
+    return numbered(
+        distinct_messages(messages), "conversation_id", ["created_at", "message_id"], "turn", "transcript-turns",
+        {"customer_turn": ~F.col("from_page")},
+    ).select(*TRANSCRIPT_COLUMNS, "customer_turn")
 
 
 def assemble_transcripts(transcript: DataFrame) -> DataFrame:
@@ -183,37 +188,61 @@ def conversation_signals(transcript: DataFrame, match_rules: DataFrame,
     """Per conversation: a price term in one of the first customer messages, a mobile number
     in any customer message, and whether the page sent the last message."""
     terms = [k.lower() for k in rules.keywords(match_rules, "price_term")]
-    customer = transcript.filter(~F.col("from_page")).select("conversation_id", "turn", "content")
-    # The turn of the n-th customer message, found by n rounds of "smallest turn after the
-    # previous one": each round is an aggregate per conversation with partial aggregation.
-    cutoff = customer.groupBy("conversation_id").agg(F.min("turn").alias("_cut"))
-    for _ in range(first_n - 1):
-        nxt = (
-            customer.join(cutoff, "conversation_id")
-            .filter(F.col("turn") > F.col("_cut"))
-            .groupBy("conversation_id")
-            .agg(F.min("turn").alias("_next"))
-        )
-        cutoff = cutoff.join(nxt, "conversation_id", "left").select(
-            "conversation_id", F.coalesce("_next", "_cut").alias("_cut")
-        )
-    early = customer.join(cutoff, "conversation_id").filter(F.col("turn") <= F.col("_cut"))
-    asked = early.groupBy("conversation_id").agg(
-        F.bool_or(text.contains_any(F.lower(F.col("content")), terms)).alias("asked_price")
+    customer = ~F.col("from_page")
+    asks_price = text.contains_any(F.lower("content"), terms)
+    return transcript.groupBy("conversation_id").agg(
+        F.bool_or(customer & (F.col("customer_turn") <= first_n) & asks_price).alias("asked_price"),
+        F.bool_or(customer & F.col("content").rlike(MESSAGE_MOBILE)).alias("left_phone"),
+        F.max_by("from_page", "turn").alias("page_last"),
     )
-    phones = customer.groupBy("conversation_id").agg(
-        F.bool_or(F.col("content").rlike(MESSAGE_MOBILE)).alias("left_phone")
+
+
+# An unbroken run of this many page messages or more is a burst.
+BURST_MESSAGES = 4
+
+
+def chat_bottlenecks(transcript: DataFrame, burst: int = BURST_MESSAGES) -> DataFrame:
+    """Per page: how long customers wait for an answer, how often none comes, and bursts of page
+    messages.
+
+    Customer messages with the same number of page messages before them form one run, and the
+    other way round, so runs are groups of plain aggregates and no conversation has to fit one task.
+    """
+    page = F.substring_index("conversation_id", "_", 1).alias("page_id")
+    page_turn = F.col("turn") - F.col("customer_turn")
+    rows = transcript.select("conversation_id", "from_page", "customer_turn", page_turn.alias("page_turn"), "created_at")
+    waits = rows.filter(~F.col("from_page")).groupBy("conversation_id", "page_turn").agg(
+        F.min("created_at").alias("asked_at")
     )
-    last = transcript.groupBy("conversation_id").agg(F.max(F.struct("turn", "from_page"))["from_page"].alias("page_last"))
-    return (
-        last.join(asked, "conversation_id", "left")
-        .join(phones, "conversation_id", "left")
-        .select(
-            "conversation_id",
-            F.coalesce("asked_price", F.lit(False)).alias("asked_price"),
-            F.coalesce("left_phone", F.lit(False)).alias("left_phone"),
-            "page_last",
-        )
+    answers = rows.filter("from_page").select(
+        "conversation_id", (F.col("page_turn") - 1).alias("page_turn"), F.col("created_at").alias("answered_at")
+    )
+    seconds = (F.unix_micros("answered_at") - F.unix_micros("asked_at")) / 1e6
+    waits = waits.join(answers, ["conversation_id", "page_turn"], "left").select(
+        page, "conversation_id", "page_turn", seconds.alias("seconds")
+    )
+    waits = numbered(waits, "page_id", ["seconds", "conversation_id", "page_turn"], "place", "waits", {
+        "answered": F.col("seconds").isNotNull()
+    })
+    per_page = waits.groupBy("page_id").agg(
+        F.count("*").alias("waits"), F.count("seconds").alias("n_answered"), F.max("seconds").alias("longest_wait")
+    )
+    # The middle one of the ordered waits, or the middle two.
+    middle = waits.filter(F.col("seconds").isNotNull()).join(per_page, "page_id").filter(
+        F.abs(2 * F.col("answered") - F.col("n_answered") - 1) <= 1
+    ).groupBy("page_id").agg(F.avg("seconds").alias("median_wait"))
+    per_page = per_page.join(middle, "page_id", "left").withColumn("unanswered", F.col("waits") - F.col("n_answered"))
+    runs = rows.filter("from_page").groupBy("conversation_id", "customer_turn").agg(F.count("*").alias("length"))
+    per_chat = runs.groupBy("conversation_id").agg(F.count_if(F.col("length") >= burst).alias("bursts"))
+    chats = rows.select("conversation_id").distinct().join(per_chat, "conversation_id", "left").groupBy(page).agg(
+        F.count("*").alias("conversations"),
+        F.coalesce(F.sum("bursts"), F.lit(0)).alias("bursts"),
+        F.count_if(F.col("bursts") > 0).alias("burst_chats"),
+    )
+    none = F.lit(0).cast("bigint")
+    return chats.join(per_page, "page_id", "left").select(
+        "page_id", "conversations", F.coalesce("waits", none).alias("waits"),
+        F.coalesce("unanswered", none).alias("unanswered"), "median_wait", "longest_wait", "bursts", "burst_chats",
     )
 
 
@@ -255,7 +284,7 @@ GOOD_PHONE_SHARE = 0.5
 GOOD_BOOKING_SHARE = 0.25
 
 
-def ad_topic_fit(flagged: DataFrame, transcript: DataFrame, match_rules: DataFrame,
+def ad_topic_fit(flagged: DataFrame, messages: DataFrame, match_rules: DataFrame,
                  symptom_concern: str = "symptom", symptom_min: float = SYMPTOM_SHARE_MIN,
                  good_phone: float = GOOD_PHONE_SHARE, good_booking: float = GOOD_BOOKING_SHARE) -> DataFrame:
     """Per ad: the share of its chats whose customer messages raise each concern, and a
@@ -272,7 +301,7 @@ def ad_topic_fit(flagged: DataFrame, transcript: DataFrame, match_rules: DataFra
         ).alias(c)
         for c in concerns
     ]
-    per_conv = transcript.groupBy("conversation_id").agg(*hits)
+    per_conv = distinct_messages(messages).groupBy("conversation_id").agg(*hits)
     chats = per_ad(flagged).filter(F.col("ad_id") != ORGANIC_AD).select("conversation_id", "ad_id", "has_phone_flag", "booked")
     j = chats.join(per_conv, "conversation_id", "left")
     shares = [F.avg(F.coalesce(F.col(c), F.lit(False)).cast("double")).alias(f"{c}_share") for c in concerns]

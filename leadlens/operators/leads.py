@@ -140,21 +140,24 @@ def flag_statuses(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataFr
 # ---------------------------------------------------------------------------
 
 
-def page_rows(sheet_rows: DataFrame, sources: DataFrame, status: StatusRules) -> DataFrame:
-    """Every owner-page data row parsed, dated or not."""
-    rows = layout_rows(sheet_rows, sources, ("owner_page",))
-    lead_date = F.coalesce(
+def page_lead_date() -> Column:
+    return F.coalesce(
         dates.cell_date(cell(7)),
         dates.cell_date(cell(9)),
         dates.month_day_date(cell(8), cell(9), FALLBACK_YEAR),
     )
+
+
+def page_rows(sheet_rows: DataFrame, sources: DataFrame, status: StatusRules) -> DataFrame:
+    """Every owner-page data row parsed, dated or not."""
+    rows = layout_rows(sheet_rows, sources, ("owner_page",))
     return rows.select(
         *LEAD_KEY,
         "priority", "tab_page_id", "tab_owner", "tab_segment", "line",
         text.strip(cell(0)).alias("subscriber_id"),
         text.clean_phone(first_nonblank(cell(4), cell(3), cell(10))).alias("phone"),
         text.clean_ad_id(first_nonblank(cell(6), cell(13)), keep_text=False).alias("ad_id"),
-        lead_date.alias("lead_date"),
+        page_lead_date().alias("lead_date"),
         text.strip(cell(11)).alias("booking_status"),
         text.strip(cell(12)).alias("arrival_status"),
         status.is_booking(cell(11)).alias("is_booking"),
@@ -222,18 +225,22 @@ def centre_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataFra
 
 
 def lead_rejects(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per lead tab: data rows, and rows rejected for lacking a usable date (or, on retail
-    and centre tabs, a phone)."""
+    """Data rows of the lead tabs that become no lead, as read, with the reason: 'empty' (no cell
+    holds text), 'no_date', or on retail and centre tabs 'no_phone'."""
     rows = layout_rows(sheet_rows, sources, LEAD_LAYOUTS)
-    page_date = F.coalesce(
-        dates.cell_date(cell(7)), dates.cell_date(cell(9)), dates.month_day_date(cell(8), cell(9), FALLBACK_YEAR)
-    )
-    ok = F.when(F.col("layout") == "owner_page", page_date.isNotNull()).otherwise(
-        dates.cell_date(cell(1)).isNotNull() & (text.clean_phone(cell(3)) != "")
-    )
-    return rows.groupBy("source_id", "tab", "layout").agg(
-        F.count("*").alias("rows"), F.count_if(~ok).alias("rejects")
+    is_page = F.col("layout") == "owner_page"
+    has_date = F.when(is_page, page_lead_date().isNotNull()).otherwise(dates.cell_date(cell(1)).isNotNull())
+    filled = F.exists("cells", lambda c: F.coalesce(text.strip(c) != "", F.lit(False)))
+    reason = (
+        F.when(~F.coalesce(filled, F.lit(False)), "empty")
+        .when(~has_date, "no_date")
+        .when(~is_page & (text.clean_phone(cell(3)) == ""), "no_phone")
     )
+    return rows.select(*LEAD_KEY, "layout", reason.alias("reason"), "cells").filter(F.col("reason").isNotNull())
+
+
+def reject_counts(rejects: DataFrame) -> DataFrame:
+    return rejects.groupBy("source_id", "tab", "layout", "reason").agg(F.count("*").alias("rows"))
 
 
 # ---------------------------------------------------------------------------
@@ -358,41 +365,53 @@ def touches(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("phone") != "") & (F.col("ad_id") != ""))
 
 
-def last_touch(touch_rows: DataFrame) -> DataFrame:
-    """Per phone, the last touch in reading order (source priority, then row number).
+def _latest_touch(when: Column | None = None) -> Column:
+    """The last touch in reading order (source priority, then row number), of those that meet `when`.
 
-    A max over a struct ordered by (priority, row_no) aggregates partially on each task,
-    so a phone holding many touches never gathers them in one place.
+    A max over a struct aggregates partially on each task, so a phone holding many touches
+    never gathers them in one place.
     """
-    best = F.max(F.struct("priority", "row_no", "ad_id", "subscriber_id", "source_id"))
-    return touch_rows.groupBy("phone").agg(best.alias("_t")).select(
-        "phone", F.col("_t.ad_id").alias("ad_id"), F.col("_t.subscriber_id").alias("subscriber_id"),
-        F.col("_t.source_id").alias("source_id"),
+    touch = F.struct("priority", "row_no", "ad_id", "subscriber_id", "source_id", "tab")
+    return F.max(touch if when is None else F.when(when, touch))
+
+
+def last_touch(touch_rows: DataFrame) -> DataFrame:
+    """Per phone, the ad, subscriber and sheet of its last touch."""
+    return touch_rows.groupBy("phone").agg(_latest_touch().alias("_t")).select(
+        "phone", "_t.ad_id", "_t.subscriber_id", "_t.source_id"
     )
 
 
-def attribute_leads(leads: DataFrame, touch_rows: DataFrame, start=None, end=None,
-                    lookback_days: int = TOUCH_LOOKBACK_DAYS) -> DataFrame:
-    """Each lead's winning touch by phone among touches dated start - lookback to end."""
+def touch_window(leads: DataFrame, start=None, end=None, lookback_days: int = TOUCH_LOOKBACK_DAYS) -> Column:
+    """Whether a touch is dated from `lookback_days` before the leads' first day to their last."""
     if start is None or end is None:
         # Two scalars: the load range of the leads themselves.
         bounds = leads.agg(F.min("lead_date").alias("lo"), F.max("lead_date").alias("hi")).first()
         start = start if start is not None else bounds["lo"]
         end = end if end is not None else bounds["hi"]
-    lo = F.lit(str(start)).cast("date")
-    hi = F.lit(str(end)).cast("date")
-    dated = touch_rows.filter(F.col("lead_date").between(F.date_sub(lo, lookback_days), hi))
-    won = last_touch(dated)
+    day = lambda d: F.lit(None if d is None else str(d)).cast("date")
+    return F.col("lead_date").between(F.date_sub(day(start), lookback_days), day(end))
+
+
+def attribute_leads(leads: DataFrame, touch_rows: DataFrame, start=None, end=None,
+                    lookback_days: int = TOUCH_LOOKBACK_DAYS) -> DataFrame:
+    """Each lead's winning touch by phone among touches dated start - lookback to end."""
+    won = last_touch(touch_rows.filter(touch_window(leads, start, end, lookback_days)))
     return leads.join(won.withColumnRenamed("source_id", "touch_source"), "phone", "left").select(
         *LEAD_KEY, "phone", "ad_id", "subscriber_id", "touch_source"
     )
 
 
+def alias_owner(channel: Column, match_rules: DataFrame) -> Column:
+    """Owner and segment of the first alias (in priority order) that the folded text contains."""
+    fields = ("owner", "segment_code")
+    return rules.first_match(text.fold(channel), rules.rule_rows(match_rules, "owner_alias", fields), fields)
+
+
 def resolve_aliases(channels: DataFrame, match_rules: DataFrame) -> DataFrame:
     """Distinct channel texts mapped to an owner by the first alias (in priority order)
     contained in the folded text; null when none matches."""
-    rows = rules.rule_rows(match_rules, "owner_alias", ("owner", "segment_code"))
-    hit = rules.first_match(text.fold(F.col("channel")), rows, ("owner", "segment_code"))
+    hit = alias_owner(F.col("channel"), match_rules)
     return channels.select("channel").distinct().select(
         "channel", hit["owner"].alias("owner"), hit["segment_code"].alias("segment_code")
     )
@@ -480,37 +499,35 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
         *LEAD_KEY, F.col("is_arrival").alias("_v_arrival"), F.col("revenue").alias("_v_revenue")
     )
 
-    touch = last_touch(touches(pages)).select(
-        "phone", F.col("ad_id").alias("_t_ad"), F.col("subscriber_id").alias("_t_sub"),
-        F.col("source_id").alias("touch_source"),
-    )
-    # The owner of a retail or centre lead follows its touch within the lookback window
-    # before the leads' own date range (attribute_leads), which may differ from the
-    # unbounded last touch that supplies the ad id.
-    others = stack.filter(F.col("layout") != "owner_page").select(*LEAD_KEY, "phone", "lead_date")
-    owner_touch = attribute_leads(others, touches(pages)).select(
-        *LEAD_KEY, F.col("touch_source").alias("owner_source")
+    # One pass over the touches gives the last one of all, which supplies the ad id, and the last
+    # one within the lookback window of the retail and centre leads, which supplies the owner.
+    dated = touch_window(stack.filter(F.col("layout") != "owner_page"))
+    touch = touches(pages).groupBy("phone").agg(_latest_touch().alias("_t"), _latest_touch(dated).alias("_o")).select(
+        "phone", F.col("_t.ad_id").alias("_t_ad"), F.col("_t.subscriber_id").alias("_t_sub"),
+        F.col("_t.source_id").alias("touch_source"), F.col("_o.source_id").alias("owner_source"),
+        F.col("_o.tab").alias("owner_tab"),
     )
-    src = sheet_sources(sources).select(
-        F.col("source_id").alias("owner_source"), F.col("tab_page_id").alias("_ts_page"),
-        F.col("tab_owner").alias("_ts_owner"), F.col("tab_segment").alias("_ts_segment"),
-    ).dropDuplicates(["owner_source"])
-    alias = resolve_aliases(stack.select("channel").filter(F.col("channel") != ""), match_rules).select(
-        "channel", F.col("owner").alias("_a_owner"), F.col("segment_code").alias("_a_segment")
+    tabs = sheet_sources(sources).select(
+        F.col("source_id").alias("owner_source"), F.col("tab").alias("owner_tab"),
+        F.col("tab_page_id").alias("_ts_page"), F.col("tab_owner").alias("_ts_owner"),
+        F.col("tab_segment").alias("_ts_segment"),
     )
-    alias = alias.join(small_side(owner_pages(sources)), F.col("_a_owner") == F.col("alias_owner"), "left")
     segs = small_side(
         segments.select(F.col("segment_code").alias("_sc"), F.col("segment_name").alias("_sn")).dropDuplicates(["_sc"])
     )
 
-    j = (
-        stack.join(visits, LEAD_KEY, "left")
-        # Touches never carry phone '', so a lead without a phone finds none.
+    # Leads without a phone have neither touches nor visits, so they skip the joins by phone; in one
+    # of those they would all meet in a single task.
+    reachable = (
+        stack.filter(F.col("phone") != "")
+        .join(visits, LEAD_KEY, "left")
         .join(touch, "phone", "left")
-        .join(owner_touch, LEAD_KEY, "left")
-        .join(small_side(src), "owner_source", "left")
-        .join(alias, "channel", "left")
+        .join(small_side(tabs), ["owner_source", "owner_tab"], "left")
     )
+    j = reachable.unionByName(stack.filter(F.col("phone") == ""), allowMissingColumns=True)
+    alias = alias_owner(F.col("channel"), match_rules)
+    j = j.withColumn("_a_owner", alias["owner"]).withColumn("_a_segment", alias["segment_code"])
+    j = j.join(small_side(owner_pages(sources)), F.col("_a_owner") == F.col("alias_owner"), "left")
     is_page = F.col("layout") == "owner_page"
     by_touch = ~is_page & F.col("owner_source").isNotNull()
     by_alias = ~is_page & F.col("_a_owner").isNotNull()

@@ -3,6 +3,8 @@ rank momentum and the dashboard lists."""
 
 from __future__ import annotations
 
+import functools
+
 import unicodedata
 
 from pyspark.sql import Column, DataFrame, Window
@@ -320,6 +322,49 @@ def top_ranked(rows: DataFrame, kind: str, day, k: int) -> DataFrame:
     return r.orderBy(F.asc_nulls_last("rank"), F.desc("polled_at"), F.asc("name")).limit(k)
 
 
+def chart_dashboard(hashtags: DataFrame, charts: DataFrame, topic: str, day=None) -> DataFrame:
+    """Per market, four ranked lists: the longest-lived hashtags of one topic ('topic') and of all
+    ('long'), and on one day (default: the market's latest) the rising hashtags ('rising') and the
+    top sounds ('sounds'). Columns that a list does not show are null."""
+    tags = hashtags.withColumn("name", text.strip(text.fold("hashtag"))).drop("hashtag")
+    sounds = charts.filter(F.col("kind") == "sound")
+    local = dates.local_date("polled_at", LOCAL_OFFSET_HOURS)
+    if day is None:
+        seen = tags.select("market", "polled_at").unionByName(sounds.select("market", "polled_at"))
+        last = seen.groupBy(F.col("market").alias("_market")).agg(F.max(local).alias("_day"))
+        same = F.col("market").eqNullSafe(F.col("_market")) & (local == F.col("_day"))
+        tags_today, sounds_today = tags.join(last, same, "left_semi"), sounds.join(last, same, "left_semi")
+    else:
+        tags_today, sounds_today = on_day(tags, day), on_day(sounds, day)
+    oldest_first = F.desc_nulls_last("age_days")
+    best_first = F.asc_nulls_last("rank")
+    lists = {
+        "topic": (15, oldest_first, tags.filter(F.col("topic") == topic).groupBy("market", "name").agg(
+            *[F.max(c).alias(c) for c in ("rank", "video_views", "age_days")]
+        )),
+        "rising": (15, best_first, tags_today.filter(F.col("momentum") == "rising").select(
+            "market", "name", "topic", "rank", "video_views"
+        )),
+        "long": (15, oldest_first, tags.filter(F.col("lifecycle") == "long").groupBy("market", "name", "topic").agg(
+            F.max("age_days").alias("age_days")
+        )),
+        "sounds": (10, best_first, sounds_today.select("market", "name", "author", "rank")),
+    }
+    shape = tags.sparkSession.createDataFrame(
+        [], "market string, name string, topic string, author string, rank bigint, video_views bigint, age_days bigint"
+    )
+    ties = [F.desc_nulls_last("video_views"), *map(F.asc_nulls_last, ("name", "topic", "author"))]
+    panels = []
+    for panel, (k, first, rows) in lists.items():
+        place = F.row_number().over(Window.partitionBy("market").orderBy(first, *ties))
+        full = shape.unionByName(rows, allowMissingColumns=True)
+        panels.append(full.select("market", F.lit(panel).alias("panel"), place.alias("position"), *shape.columns[1:])
+                      .filter(F.col("position") <= k))
+    return functools.reduce(DataFrame.unionByName, panels).select(
+        "market", "panel", "position", "name", "topic", "author", "rank", "video_views", "age_days"
+    )
+
+
 SNAPSHOT_COLUMNS = [
     "market", "keyword", "traffic", "headline", "link", "topic", "value_class", "first_seen", "age_hours", "lifecycle",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.functions import amounts, dates, text
+from leadlens.functions import amounts, dates, rules, text
 from leadlens.operators import ads, chats, leads, orders, quality, trends
 from leadlens.plans import reports, views
 from leadlens.sources import sinks
@@ -30,6 +30,11 @@ def _leads(t: Tables) -> DataFrame:
     return leads.load_leads(t.sheet_rows, t.sources, t.match_rules, t.segments)
 
 
+def _staged_leads(t: Tables) -> DataFrame:
+    """The lead table written once, for reports that read it several times."""
+    return materialize(_leads(t), "report-leads")
+
+
 def _flagged(t: Tables) -> DataFrame:
     return chats.flagged_conversations(t.chat_threads, t.sources, t.match_rules)
 
@@ -272,15 +277,31 @@ def run_assign_owner(spark: SparkSession, path: str) -> DataFrame:
 
 def run_load_leads(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Compute the lead table and load it into the stored `table` (a new one by default). For each
-    page the days from its first to its last loaded lead are replaced; other pages stay."""
+    page the days from its first to its last loaded lead are replaced; other pages stay. Sheet rows
+    that became no lead are counted per sheet and reason in the table's `_rejects` neighbour."""
     t = Tables(spark, path)
+    table = table or scratch_dir(spark, "leads")
+    sinks.write_current(spark, f"{table}_rejects", leads.reject_counts(leads.lead_rejects(t.sheet_rows, t.sources)))
     rows = materialize(_leads(t).filter(F.col("lead_date").isNotNull()), "leads")
     span = rows.groupBy("page_id").agg(F.min("lead_date").alias("first"), F.max("lead_date").alias("last"))
     days = span.select("page_id", F.explode(F.sequence("first", "last")).alias("lead_date"))
-    stored = sinks.replace_keys(spark, table or scratch_dir(spark, "leads"), rows, days, "lead_date")
+    stored = sinks.replace_keys(spark, table, rows, days, "lead_date")
     return stored.select(*leads.LEAD_COLUMNS)
 
 
+def run_lead_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The sheet rows that became no lead, with the reason, so that the sheets can be corrected."""
+    t = Tables(spark, path)
+    return leads.lead_rejects(t.sheet_rows, t.sources)
+
+
+def run_customer_value(spark: SparkSession, path: str) -> DataFrame:
+    """What each customer brought in, over leads, clinic visits and retail orders."""
+    t = Tables(spark, path)
+    rows = leads.assemble_leads(t.sheet_rows, t.sources, t.match_rules, t.segments)
+    return reports.customer_value(rows, leads.all_visits(t.sheet_rows, t.sources))
+
+
 def run_contact_list(spark: SparkSession, path: str) -> DataFrame:
     """Every clinic lead with a phone, for the people who call: page, owner, segment and ad."""
     return leads.lead_view(_leads(Tables(spark, path)), "clinic", "contacts")
@@ -405,12 +426,12 @@ def run_product_funnel(spark: SparkSession, path: str) -> DataFrame:
 
 def run_ad_funnel(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return reports.ad_funnel(_facts(t), _leads(t))
+    return reports.ad_funnel(_facts(t), _staged_leads(t))
 
 
 def run_post_funnel(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return reports.post_funnel(_facts(t), _leads(t))
+    return reports.post_funnel(_facts(t), _staged_leads(t))
 
 
 def run_daily_funnel(spark: SparkSession, path: str) -> DataFrame:
@@ -450,12 +471,12 @@ def run_leads_per_post(spark: SparkSession, path: str) -> DataFrame:
 
 def run_unmapped_leads(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return reports.unmapped_leads(ads.post_totals(_facts(t)), _leads(t))
+    return reports.unmapped_leads(ads.post_totals(_facts(t)), _staged_leads(t))
 
 
 def run_with_organic_rows(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    facts, lead_rows = _facts(t), _leads(t)
+    facts, lead_rows = _facts(t), _staged_leads(t)
     return reports.with_organic_rows(reports.ad_funnel(facts, lead_rows), lead_rows)
 
 
@@ -468,6 +489,12 @@ def run_ad_spend_by_audience(spark: SparkSession, path: str) -> DataFrame:
     return reports.ad_spend_by_audience(ads.ad_breakdowns(t.ad_insights, t.ad_accounts, t.segments))
 
 
+def run_ad_breakdown_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery per audience slice, checked against the spend of the plain ad rows."""
+    t = Tables(spark, path)
+    return reports.ad_breakdown_totals(ads.ad_breakdowns(t.ad_insights, t.ad_accounts, t.segments), _facts(t))
+
+
 def run_register_views(spark: SparkSession, path: str) -> DataFrame:
     return views.register_views(spark, path)
 
@@ -500,7 +527,7 @@ def run_local_calendar(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_read_transcripts(spark: SparkSession, path: str) -> DataFrame:
-    return _transcript(Tables(spark, path))
+    return _transcript(Tables(spark, path)).select(*chats.TRANSCRIPT_COLUMNS)
 
 
 def run_assemble_transcripts(spark: SparkSession, path: str) -> DataFrame:
@@ -512,6 +539,11 @@ def run_conversation_signals(spark: SparkSession, path: str) -> DataFrame:
     return chats.conversation_signals(_transcript(t), t.match_rules)
 
 
+def run_chat_bottlenecks(spark: SparkSession, path: str) -> DataFrame:
+    """Per page: where customers wait for an answer, and where the page sends bursts of messages."""
+    return chats.chat_bottlenecks(_transcript(Tables(spark, path)))
+
+
 def run_price_inquiry_funnel(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return chats.price_inquiry_funnel(chats.conversation_signals(_transcript(t), t.match_rules))
@@ -524,7 +556,7 @@ def run_ad_chat_scorecard(spark: SparkSession, path: str) -> DataFrame:
 
 def run_ad_topic_fit(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return chats.ad_topic_fit(_flagged(t), _transcript(t), t.match_rules)
+    return chats.ad_topic_fit(_flagged(t), t.chat_messages, t.match_rules)
 
 
 def run_load_content_evaluation(spark: SparkSession, path: str) -> DataFrame:
@@ -605,6 +637,14 @@ def run_top_ranked(spark: SparkSession, path: str) -> DataFrame:
     return trends.top_ranked(tags, "hashtag", day, 15).unionByName(trends.top_ranked(sounds, "sound", day, 10))
 
 
+def run_chart_dashboard(spark: SparkSession, path: str, topic: str | None = None, day=None) -> DataFrame:
+    """Hashtag and sound lists per market; the topic defaults to that of the first hashtag rule."""
+    t = Tables(spark, path)
+    topic = topic or rules.rule_rows(t.match_rules, "hashtag_topic", ("topic",))[0]["topic"]
+    tags = trends.hashtag_trends(t.trend_items, _topic_rules(t))
+    return trends.chart_dashboard(tags, trends.read_trend_charts(t.trend_items), topic, day)
+
+
 def run_publish_snapshot(spark: SparkSession, path: str) -> DataFrame:
     kw = _keyword_trends(Tables(spark, path))
     folder = scratch_dir(spark, "trend_snapshot")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadlens.functions import amounts, kpis
 from leadlens.operators import ads as ad_ops
 from leadlens.operators import leads as lead_ops
-from leadlens.sources.tables import small_side
+from leadlens.sources.tables import materialize, small_side
 
 ORGANIC = "organic"
 ORGANIC_LABEL = "Organic"
@@ -46,9 +46,10 @@ def ad_totals(facts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def lead_totals(leads: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def lead_totals(leads: DataFrame, keys: list[str] | None = None, picked: tuple[str, ...] = ()) -> DataFrame:
     """Per key (default: day, segment, owner): lead rows, distinct non-empty phones,
-    booking and arrival rows, paying phones and revenue.
+    booking and arrival rows, paying phones and revenue, and the greatest value of each
+    `picked` column.
 
     Leads are first reduced to one row per (key, phone), which turns both distinct counts
     into plain counts and gives a map-side combine for phones that recur.
@@ -61,6 +62,7 @@ def lead_totals(leads: DataFrame, keys: list[str] | None = None) -> DataFrame:
         F.count_if("is_arrival").alias("a"),
         amounts.money_sum("revenue").alias("rev"),
         F.bool_or(F.coalesce(F.col("revenue") > 0, F.lit(False))).alias("paid"),
+        *[F.max(c).alias(c) for c in picked],
     )
     has_phone = F.coalesce(F.col("phone") != "", F.lit(False))
     return per_phone.groupBy(*keys).agg(
@@ -70,6 +72,7 @@ def lead_totals(leads: DataFrame, keys: list[str] | None = None) -> DataFrame:
         F.sum("a").cast("bigint").alias("arrivals"),
         F.count_if(has_phone & F.col("paid")).cast("bigint").alias("customers"),
         F.sum("rev").alias("revenue"),
+        *[F.max(c).alias(c) for c in picked],
     )
 
 
@@ -258,18 +261,20 @@ def ad_funnel(facts: DataFrame, leads: DataFrame) -> DataFrame:
     """Clinic report per day and ad, plus organic lead rows per day, segment and owner."""
     days = ad_ops.collapse_ad_days(ad_ops.ads_for_line(facts, "clinic"))
     clinic = lead_ops.leads_for_line(leads, "clinic")
-    lead_side = lead_totals(clinic.filter(F.col("ad_id") != ""), ["date", "ad_id"]).join(
-        clinic.filter(F.col("ad_id") != "").groupBy(F.col("lead_date").alias("date"), "ad_id").agg(
-            F.max("segment_code").alias("_l_segment"), F.max("owner").alias("_l_owner")
-        ),
-        ["date", "ad_id"],
+    lead_side = (
+        lead_totals(clinic.filter(F.col("ad_id") != ""), ["date", "ad_id"], ("segment_code", "owner"))
+        .withColumnsRenamed({"segment_code": "_l_segment", "owner": "_l_owner"})
+        .withColumn("_main", F.lit(True))
     )
+    # An ad with several owners on one day has several rows; its leads go to the one that spent most.
+    by_spend = Window.partitionBy("date", "ad_id").orderBy(F.desc("spend"), F.asc_nulls_last("owner"))
     ad_side = days.select(
         "date", "ad_id", "ad_name", "campaign_name", F.col("segment_code").alias("_a_segment"),
         F.col("owner").alias("_a_owner"), "is_active", F.col("spend").cast(amounts.MONEY_SUM).alias("spend"),
         "impressions", "clicks", "messages", "comments", F.lit(True).alias("_has_ad"),
+        (F.row_number().over(by_spend) == 1).alias("_main"),
     )
-    j = ad_side.join(lead_side.drop("leads"), ["date", "ad_id"], "full")
+    j = ad_side.join(lead_side.drop("leads"), ["date", "ad_id", "_main"], "full")
     has_ad = F.coalesce("_has_ad", F.lit(False))
     paid = j.select(
         "date", "ad_id",
@@ -306,38 +311,36 @@ def with_organic_rows(funnel_rows: DataFrame, leads: DataFrame) -> DataFrame:
     return paid.unionByName(organic)
 
 
-def post_ads(posts: DataFrame) -> DataFrame:
-    """Each post flight expanded to its ads."""
-    return posts.select(*ad_ops.POST_KEYS, F.explode(F.split("ad_ids", ", ")).alias("ad_id"))
+def post_ad_days(posts: DataFrame) -> DataFrame:
+    """Each post flight expanded to its ads and days, so that leads join on (ad_id, date)."""
+    flight = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    return posts.select(*ad_ops.POST_KEYS, F.explode(F.split("ad_ids", ", ")).alias("ad_id"), flight.alias("_days")).select(
+        *ad_ops.POST_KEYS, "ad_id", F.explode_outer("_days").alias("date")
+    )
 
 
 def leads_per_post(posts: DataFrame, leads: DataFrame) -> DataFrame:
-    """Lead totals of each post's ads summed over the days of its flight."""
+    """Lead totals of each post's ads summed over the days of its flight.
+
+    A lead counts for every flight of its ad that runs on its day, so the totals of several
+    posts must not be added up.
+    """
     clinic = lead_ops.leads_for_line(leads, "clinic").filter(F.col("ad_id") != "")
-    per_day = lead_totals(clinic, ["date", "ad_id"])
-    pa = post_ads(posts)
-    j = pa.join(
-        per_day,
-        (pa["ad_id"] == per_day["ad_id"]) & per_day["date"].between(pa["start_date"], pa["end_date"]),
-        "left",
-    )
-    per = j.groupBy(*[pa[k] for k in ad_ops.POST_KEYS]).agg(
-        *[F.coalesce(F.sum(per_day[c]), F.lit(0)).cast("bigint").alias(c) for c in ("phones", "bookings", "arrivals", "customers")],
-        F.coalesce(F.sum(per_day["revenue"]), F.lit(0).cast(amounts.MONEY_SUM)).alias("revenue"),
-    )
-    return posts.select(*ad_ops.POST_KEYS).join(per, ad_ops.POST_KEYS, "left").select(
-        *ad_ops.POST_KEYS,
-        *[_zero(c) for c in ("phones", "bookings", "arrivals", "customers")],
-        F.coalesce(F.col("revenue"), F.lit(0).cast(amounts.MONEY_SUM)).cast("double").alias("revenue"),
+    j = post_ad_days(posts).join(lead_totals(clinic, ["date", "ad_id"]), ["ad_id", "date"], "left")
+    return j.groupBy(*ad_ops.POST_KEYS).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("phones", "bookings", "arrivals", "customers")],
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
     )
 
 
 def unmapped_leads(posts: DataFrame, leads: DataFrame) -> DataFrame:
     """Funnel totals of clinic leads that no spending post covers on their date."""
     clinic = lead_ops.leads_for_line(leads, "clinic")
-    pa = post_ads(posts).select("ad_id", "start_date", "end_date").distinct()
-    cond = (clinic["ad_id"] == pa["ad_id"]) & clinic["lead_date"].between(pa["start_date"], pa["end_date"])
-    unmapped = clinic.join(pa, cond, "left_anti")
+    covered = post_ad_days(posts).select("ad_id", F.col("date").alias("lead_date")).distinct()
+    # Leads without an ad, often the largest group, need no look at the posts.
+    unmapped = clinic.filter(F.col("ad_id") != "").join(covered, ["ad_id", "lead_date"], "left_anti").unionByName(
+        clinic.filter(F.col("ad_id") == "")
+    )
     t = lead_totals(unmapped, ["date", "owner", "segment_code"])
     return t.select("date", "owner", "segment_code", "leads", "phones", "bookings", "arrivals", "customers",
                     F.col("revenue").cast("double").alias("revenue"))
@@ -351,10 +354,12 @@ VIDEO_RATES = {
 
 def post_funnel(facts: DataFrame, leads: DataFrame) -> DataFrame:
     """Per post flight: post totals with the leads of its ads in the flight, plus unmapped
-    lead rows per day, owner and segment."""
-    posts = ad_ops.post_totals(facts, with_video=True)
-    lp = leads_per_post(posts, leads)
-    j = posts.join(lp, ad_ops.POST_KEYS, "left")
+    lead rows per day, owner and segment. Lead columns of several posts must not be added up
+    (see `leads_per_post`)."""
+    posts = materialize(ad_ops.post_totals(facts, with_video=True), "posts")
+    earned = leads_per_post(posts, leads).withColumnsRenamed({k: f"_{k}" for k in ad_ops.POST_KEYS})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ad_ops.POST_KEYS]
+    j = posts.join(earned, same, "left")
     eng = F.col("messages") + F.col("comments")
     measures = [
         kpis.rounded_ratio(F.col("spend"), eng, 0).alias("cp_mes_cmt"),
@@ -573,3 +578,58 @@ def content_evaluation(ad_days: DataFrame, chat_totals: DataFrame, sources: Data
         kpis.plain_ratio("spend", "leads", zero=0.0).alias("cost_per_lead"),
         kpis.plain_ratio("spend", "bookings", zero=0.0).alias("cost_per_booking"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Audience check and customer value
+# ---------------------------------------------------------------------------
+
+
+def ad_breakdown_totals(breakdowns: DataFrame, facts: DataFrame) -> DataFrame:
+    """Delivery per day, breakdown type, segment and audience slice, beside the spend that the plain
+    ad rows show for the same day and segment. Both breakdown types describe the same spend."""
+    group, slices = ["date", "breakdown_type", "segment_code"], ["age", "gender", "region"]
+    counters = ["impressions", "clicks", "messages"]
+    per_slice = breakdowns.withColumnRenamed("start_date", "date").groupBy(*group, *slices).agg(
+        amounts.money_sum("spend").alias("spend"), *[F.sum(c).cast("bigint").alias(c) for c in counters]
+    )
+    plain = facts.groupBy(F.col("start_date").alias("date"), "segment_code").agg(amounts.money_sum("spend").alias("_fact"))
+    plain = plain.select("date", "segment_code", "_fact", F.explode(F.array(*map(F.lit, ad_ops.BREAKDOWN_TYPES)))
+                         .alias("breakdown_type"))
+    # Grouping the stacked sides, not joining them, lets null segments meet.
+    sides = per_slice.select(*group, "spend").unionByName(plain, allowMissingColumns=True)
+    none = F.lit(0).cast(amounts.MONEY_SUM)
+    checked = sides.groupBy(*group).agg(
+        F.coalesce(F.sum("_fact"), none).alias("_fact"), F.coalesce(F.sum("spend"), none).alias("_sliced")
+    ).withColumnsRenamed({k: f"_{k}" for k in group})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in group]
+    gap = F.round(F.col("_sliced") - F.col("_fact"), 2)
+    # A day and segment without any slice keeps a row, so that its gap shows.
+    return checked.join(per_slice, same, "left").select(
+        *[F.col(f"_{k}").alias(k) for k in group], *slices,
+        F.coalesce("spend", none).cast("double").alias("spend"), *[_zero(c) for c in counters],
+        F.col("_fact").cast("double").alias("fact_spend"), gap.cast("double").alias("spend_gap"),
+        (gap == 0).alias("adds_up"),
+    )
+
+
+def customer_value(leads: DataFrame, visits: DataFrame) -> DataFrame:
+    """One row per phone: its leads, clinic visits and retail orders, with what they brought in.
+    `leads` are rows of `assemble_leads`. Every visit counts once, however many leads it follows."""
+    with_ad = F.when(F.col("ad_id") != "", F.struct("lead_date", "ad_id"))
+    asked = leads.filter(F.col("phone") != "").groupBy("phone").agg(
+        F.min("lead_date").alias("first_lead_date"), F.max("lead_date").alias("last_lead_date"),
+        F.min(with_ad)["ad_id"].alias("first_ad_id"), F.count("*").alias("leads"),
+        F.count_if("is_booking").alias("bookings"),
+        amounts.money_sum(F.when(F.col("layout") == "retail", F.col("revenue"))).alias("retail"),
+    )
+    came = visits.filter(F.col("phone") != "").groupBy("phone").agg(
+        F.count("*").alias("visits"), amounts.money_sum("revenue").alias("clinic")
+    )
+    none = F.lit(0).cast(amounts.MONEY_SUM)
+    clinic, retail = F.coalesce("clinic", none), F.coalesce("retail", none)
+    return asked.join(came, "phone", "full").select(
+        "phone", "first_lead_date", "last_lead_date", "first_ad_id", *[_zero(c) for c in ("leads", "bookings", "visits")],
+        clinic.cast("double").alias("clinic_revenue"), retail.cast("double").alias("retail_revenue"),
+        (clinic + retail).cast("double").alias("revenue"),
+    )
