@@ -365,13 +365,14 @@ def touches(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("phone") != "") & (F.col("ad_id") != ""))
 
 
-def _latest_touch(when: Column | None = None) -> Column:
-    """The last touch in reading order (source priority, then row number), of those that meet `when`.
+def _latest_touch(*also: str, when: Column | None = None) -> Column:
+    """The last touch in reading order (source priority, then row number), of those that meet `when`,
+    with the columns `also`.
 
     A max over a struct aggregates partially on each task, so a phone holding many touches
     never gathers them in one place.
     """
-    touch = F.struct("priority", "row_no", "ad_id", "subscriber_id", "source_id", "tab")
+    touch = F.struct("priority", "row_no", "ad_id", "subscriber_id", "source_id", *also)
     return F.max(touch if when is None else F.when(when, touch))
 
 
@@ -502,7 +503,7 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     # One pass over the touches gives the last one of all, which supplies the ad id, and the last
     # one within the lookback window of the retail and centre leads, which supplies the owner.
     dated = touch_window(stack.filter(F.col("layout") != "owner_page"))
-    touch = touches(pages).groupBy("phone").agg(_latest_touch().alias("_t"), _latest_touch(dated).alias("_o")).select(
+    touch = touches(pages).groupBy("phone").agg(_latest_touch().alias("_t"), _latest_touch("tab", when=dated).alias("_o")).select(
         "phone", F.col("_t.ad_id").alias("_t_ad"), F.col("_t.subscriber_id").alias("_t_sub"),
         F.col("_t.source_id").alias("touch_source"), F.col("_o.source_id").alias("owner_source"),
         F.col("_o.tab").alias("owner_tab"),

@@ -12,7 +12,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadlens.functions import amounts
 from leadlens.operators import leads
@@ -24,7 +23,7 @@ from leadlens.streaming.landed import read_landed
 from leadlens.streaming.restatements import Restater
 
 ROLLUP_COLUMNS = reports.DAILY_COLUMNS
-ROLLUP_SCHEMA = StructType.fromDDL(
+ROLLUP_SCHEMA = (
     "date date, spend double, messages bigint, revenue double, phones bigint, customers bigint, "
     "spend_per_revenue double, phone_rate double, close_rate double, revenue_per_customer double"
 )

@@ -21,7 +21,19 @@ def test_plan_stays_in_the_jvm(spark, small_dir, name):
         assert window.strip(), f"{name} has a window without partition keys"
 
 
-def test_parquet_scan_prunes_columns(spark, small_dir):
-    plan = jobs.run_monthly_leads(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    schemas = re.findall(r"ReadSchema: struct<(.*?)>\n", plan) or re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schemas
+def test_parquet_scan_reads_only_the_columns_in_use(spark, small_dir):
+    scan = jobs.run_local_calendar(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    columns = set(re.findall(r"ReadSchema: struct<(\w+):timestamp>", scan))
+    assert columns == {"created_at", "polled_at"}
+
+
+def test_post_reports_join_leads_by_day(spark, small_dir):
+    for job in (jobs.run_leads_per_post, jobs.run_unmapped_leads):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if re.search(r"Join Left(Anti|Outer).*ad_id", line)]
+        assert joins and not [line for line in joins if "<=" in line or ">=" in line]
+
+
+def test_lead_table_has_no_join_on_channel(spark, small_dir):
+    plan = jobs.run_assign_owner(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join .*channel#\d+ = ", plan)

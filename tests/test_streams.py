@@ -7,6 +7,7 @@ import datetime as dt
 
 from leadlens.operators import ads
 from leadlens.plans import jobs
+from leadlens.sources import sinks
 from leadlens.sources.tables import Tables, scratch_dir
 from leadlens.streaming import restatements, trend_state
 from tests.helpers import rows_of
@@ -65,11 +66,12 @@ def test_a_load_that_lands_in_parts_is_stored_whole(spark, small_dir):
 def test_a_late_poll_leaves_the_current_trends(spark):
     root = scratch_dir(spark, "test-current")
     state = trend_state.FirstSeenState(spark, root, lambda batch: batch)
-    polls = lambda *rows: spark.createDataFrame(rows, "market string, key string, polled_at timestamp")
+    schema = "market string, key string, polled_at timestamp"
+    polls = lambda *rows: spark.createDataFrame(rows, schema)
     at = lambda hour: dt.datetime(2026, 1, 1, hour)
     state.apply(polls(("VN", "b", at(9)), ("US", "c", at(3))), 0)
     state.apply(polls(("VN", "a", at(5)), ("US", "d", at(4))), 1)
-    assert sorted((r.market, r.key) for r in spark.read.parquet(state.current).collect()) == [("US", "d"), ("VN", "b")]
+    assert sorted((r.market, r.key) for r in sinks.read_current(spark, state.current, schema).collect()) == [("US", "d"), ("VN", "b")]
 
 
 def test_reloading_one_account_keeps_the_others(spark, small_dir):
