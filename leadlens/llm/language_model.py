@@ -1,39 +1,41 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-A word is drawn from the restaurant of its context: the last word of one or two letters before it in the
-text, which tells much of the language and the phrase. All context restaurants order their new tables
-from one parent, the restaurant of all words, and that one from an even choice among the words known and
-one unknown. How many tables serve each word is sampled by Gibbs sweeps that seat its customers anew,
-given all other tables, and a word's probability is averaged over sweeps.
-
-Every word of the corpus counts. Runs of documents send (word, context, count) to the word's bucket, once
-for all occurrences in the run, and buckets answer with probabilities, so a frequent word costs no more
-than a rare one. What buckets must know of each other are sums per context, of which there are CONTEXTS.
+A word is drawn from the restaurant of its context, the word before it in the text or the text's start. All
+context restaurants order their new tables from one parent, the restaurant of all words, and that one from
+an even choice among the words known and one unknown. How many tables serve each word is sampled by Gibbs
+sweeps that seat all customers anew, given the tables of the sweep before in the whole corpus; the tables
+are averaged over sweeps.
+
+Every word and every pair of words of the corpus counts. Customers and tables of all restaurants are in
+tables that the sweeps join and write. Only pairs seen twice or more take part: one customer has one table.
+To score, runs of documents ask buckets once for each of their words and pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyarrow import compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.dealing import by_bucket, deal, joined, ordered, packed
-from leadlens.llm.texts import documents, hash_share, in_python, raw, runs, strings
+from leadlens.llm.texts import documents, hash_share, in_python, runs, stored, strings
 
 RUN = 4 << 20
-#: None, or one or two letters a to z.
-CONTEXTS = 27 * 27
 #: Discount and strength of the context restaurants and of their parent.
 OWN, PARENT = (0.75, 5.0), (0.6, 10.0)
 BURN_IN, SAMPLES = 3, 4
-#: Stands for the end of a text; no word contains it.
+#: Stands for the end of a text, and as a context for its start; no word contains it.
 END = b"\n"
+#: Rows of numbers that a Python task gets at a time.
+ROWS = 100_000
 
 
 @dataclass
@@ -49,23 +51,19 @@ class Tokens:
     def of(cls, texts: pa.Array) -> Tokens:
         split = pc.ascii_split_whitespace(pc.ascii_lower(strings(texts)))
         coded = split.flatten().dictionary_encode()
-        names = coded.dictionary.to_pylist()
-        hashes = np.array([xxhash.xxh3_64_intdigest(END), *map(xxhash.xxh3_64_intdigest, names)], np.uint64)
-        data, bounds = raw(coded.dictionary)
-        size, data = np.diff(bounds), np.append(data, np.zeros(2, np.uint8))
-        first, second = data[bounds[:-1]].astype(int) - 96, data[bounds[:-1] + 1].astype(int) - 96
-        letter = lambda x: (x >= 1) & (x <= 26)
-        short = np.where((size == 1) & letter(first), first * 27, np.where((size == 2) & letter(first) & letter(second), first * 27 + second, 0))
+        hashes = np.array([xxhash.xxh3_64_intdigest(END), *map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist())], np.uint64)
+        size = pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False)
         word = coded.indices.to_numpy() + 1
         text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
         there = np.append(True, size > 0)[word]  # splitting leaves empty words at the edges
         at = np.searchsorted(text[there], np.arange(len(texts)), "right")
-        text, word = np.insert(text[there], at, np.arange(len(texts))), np.insert(word[there], at, 0)
-        named = np.append(0, short)[word]
-        last = np.maximum.accumulate(np.where(named > 0, np.arange(len(word)), -1)) if len(word) else named
-        last = np.append(-1, last[:-1]) if len(word) else last
-        begin = np.searchsorted(text, text)
-        return cls(hashes, text, word, np.where(last >= begin, named[last], 0))
+        text, word = np.insert(text[there], at, np.arange(len(texts))), np.insert(word[there], at, 0).astype(np.int64)
+        return cls(hashes, text, word, np.append(0, word)[:-1])  # each text ends with END, which the next one starts from
+
+    def pairs(self, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Contexts and words of the distinct pairs, the sum of their tokens' weights, and each token's pair."""
+        key, pair = np.unique(self.context * len(self.words) + self.word, return_inverse=True)
+        return key // len(self.words), key % len(self.words), np.bincount(pair, weights, len(key)), pair
 
 
 def seat(customers: np.ndarray, appeal: np.ndarray, discount: float, chance: np.random.Generator) -> np.ndarray:
@@ -83,82 +81,82 @@ def seat(customers: np.ndarray, appeal: np.ndarray, discount: float, chance: np.
     return tables
 
 
+def seated(rows: DataFrame, discount: float, sweep: int) -> DataFrame:
+    """The rows with `tables` for their `customers`, who come in with the `appeal` of a new table."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            tables = seat(batch.column("customers").to_numpy(), batch.column("appeal").to_numpy(), discount, chance)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(tables)], [*kept, "tables"])
+
+    kept = [c for c in rows.columns if c != "appeal"]
+    schema = rows.select(*kept, F.lit(0.0).alias("tables")).schema
+    return in_python(rows, ROWS).mapInArrow(each, schema)
+
+
 @dataclass
-class Totals:
-    """Customers and tables of the context restaurants, and of their parent; distinct words."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-    words: float
-
-    def sweep(self, word: np.ndarray, context: np.ndarray, count: np.ndarray, served: np.ndarray, chance: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Seat everyone anew: tables by pair, the words' parent tables, and the parent's probabilities.
-        served: the tables that context restaurants had for each word before."""
-        (d, strength), (d0, strength0) = OWN, PARENT
-        order_new = (strength0 + d0 * self.parent_tables) / (self.words + 1)
-        above = seat(served, np.full(len(served), order_new), d0, chance)
-        parent = (served - d0 * above + order_new) / (strength0 + self.tables.sum())
-        return seat(count, (strength + d * self.tables[context]) * parent[word], d, chance), above, parent
-
-
-def _pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's distinct (word, context) pairs and their counts, and which pair each one sent is."""
-    _, word = np.unique(joined(table, "words", np.uint64), return_inverse=True)
-    word = np.repeat(word, joined(table, "sizes", np.uint16))
-    key, sent = np.unique(word * CONTEXTS + joined(table, "contexts", np.uint16), return_inverse=True)
-    return key // CONTEXTS, key % CONTEXTS, np.bincount(sent, joined(table, "counts", np.uint32), len(key)), sent, word
-
-
-def _messages(tokens: Tokens, learned: np.ndarray, buckets: int) -> tuple[list[tuple[int, list[bytes]]], np.ndarray]:
-    """What a run sends to each bucket, and for each token the place of its pair in what is sent."""
-    bucket = (tokens.words % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((tokens.words, bucket))
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    key, pair = np.unique(place[tokens.word] * CONTEXTS + tokens.context, return_inverse=True)
-    counts = np.bincount(pair, learned, len(key)).astype(np.uint32)
-    word, context = key // CONTEXTS, (key % CONTEXTS).astype(np.uint16)
-    first = np.flatnonzero(np.diff(word, prepend=-1))
-    sizes, used = np.diff(first, append=len(word)).astype(np.uint16), order[word[first]]
-    out = []
-    for number, part in by_bucket(tokens.words[used], buckets):
-        low, high = first[part[0]], first[part[-1]] + sizes[part[-1]]
-        out.append((number, packed(tokens.words[used[part]], sizes[part], context[low:high], counts[low:high])))
-    return out, pair
-
-
-SENT = ["words", "sizes", "contexts", "counts"]
-
-
-def learn_totals(docs: DataFrame, learned: Column, buckets: int) -> Totals:
-    """Count the words of the texts to learn from and seat them, each bucket as a small corpus of its own.
-    The driver gets one sum per context."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Model:
+    """What the texts learned from leave behind.
+
+    words: word, seen, lift (weight of the parent in the word's restaurant) and parent (its probability there).
+    pairs: context, word and `rest`, customers less discounts, of pairs seen twice or more.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
+    size: int
+    distinct: int
+    unknown: float  #: the parent's probability of a word never seen
+
+
+def learn(docs: DataFrame, learned: Column) -> Model:
+    (d, strength), (d0, strength0) = OWN, PARENT
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (run for batch in batches for run in runs(batch)):
             tokens = Tokens.of(part.column("text"))
-            out, _ = _messages(tokens, np.ones(len(tokens.word)), buckets)
-            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in out], pa.int64()), *(pa.array([m[k] for _, m in out], pa.binary()) for k in range(4))], ["bucket", *SENT])
-
-    def burn_in(table: pa.Table) -> pa.Table:
-        word, context, count, _, _ = _pairs(table)
-        chance = np.random.default_rng(table.column("bucket")[0].as_py())
-        sums = lambda values: np.bincount(context, values, CONTEXTS)
-        tables, words = np.ones(len(word)), int(word.max()) + 1
-        totals = Totals(sums(count), sums(tables), float(words), float(words))
-        for _ in range(BURN_IN):
-            tables, above, _ = totals.sweep(word, context, count, np.bincount(word, tables, words), chance)
-            totals = Totals(totals.customers, sums(tables), above.sum(), float(words))
-        rest = lambda value: np.append(value, np.zeros(CONTEXTS - 1))
-        return pa.table({"context": np.arange(CONTEXTS), "customers": totals.customers, "tables": totals.tables, "above": rest(totals.parent_tables), "words": rest(totals.words)})
-
-    rows = in_python(docs).filter(learned).select(F.col("text").cast("string"))
-    sent = rows.mapInArrow(send, "bucket long, words binary, sizes binary, contexts binary, counts binary")
-    seated = sent.groupBy("bucket").applyInArrow(burn_in, "context long, customers double, tables double, above double, words double")
-    found = seated.groupBy("context").agg(*(F.sum(c).alias(c) for c in ("customers", "tables", "above", "words"))).toPandas().sort_values("context")
-    column = lambda name: found[name].to_numpy() if len(found) else np.zeros(CONTEXTS)
-    return Totals(column("customers"), column("tables"), float(column("above").sum()), float(column("words").sum()))
+            context, word, customers, _ = tokens.pairs()
+            yield pa.RecordBatch.from_arrays([*(pa.array(tokens.words[x].view(np.int64)) for x in (context, word)), pa.array(customers)], ["context", "word", "customers"])
+
+    texts = in_python(docs).filter(learned).select(F.col("text").cast("string"))
+    pairs = texts.mapInArrow(count, "context long, word long, customers long").groupBy("context", "word").agg(F.sum("customers").alias("customers"))
+    pairs = stored(pairs, "word-pairs")
+    once = F.count_if(F.col("customers") == 1).cast("double")
+    # Every word is a context as often as it occurs, so both sides have the same words.
+    words = pairs.groupBy("word").agg(F.sum("customers").alias("seen"), once.alias("served_once"), F.count("*").cast("double").alias("served")).join(
+        pairs.groupBy(F.col("context").alias("word")).agg(once.alias("own_once"), F.count("*").cast("double").alias("own")), "word")
+    fixed = stored(words, "words")
+    size, distinct = fixed.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
+
+    def parents(state: DataFrame, tables: float, sweep: int) -> tuple[DataFrame, float, float]:
+        """Seat the parent's customers: the words with their probabilities there, that of an unknown word, and all tables."""
+        rows = state.select("word", "own", F.col("served").alias("customers"), F.lit((strength0 + d0 * tables) / (distinct + 1)).alias("appeal"))
+        rows = stored(seated(rows, d0, sweep), "word-tables")
+        served, tables = rows.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+        new, room = (strength0 + d0 * tables) / (distinct + 1), strength0 + served
+        return rows.select("word", "own", ((F.col("customers") - d0 * F.col("tables") + new) / room).alias("parent")), new / room, tables
+
+    state, unknown, tables = parents(fixed, float(distinct), 0)
+    several, samples = pairs.filter("customers > 1").withColumn("sampled", F.lit(0.0)), []
+    for sweep in range(1, BURN_IN + SAMPLES + 1):
+        asked = several.join(state.select(F.col("word").alias("context"), "own"), "context").join(state.select("word", "parent"), "word")
+        asked = asked.select("context", "word", "customers", "sampled", ((strength + d * F.col("own")) * F.col("parent")).alias("appeal"))
+        now = stored(seated(asked, d, sweep), "pair-tables")
+        sums = lambda key, name: now.groupBy(F.col(key).alias("word")).agg(F.sum("tables").alias(name))
+        total = lambda name: (F.col(f"{name}_once") + F.coalesce(F.col(f"{name}_more"), F.lit(0.0))).alias(name)
+        state = fixed.join(sums("context", "own_more"), "word", "left").join(sums("word", "served_more"), "word", "left")
+        state, unknown, tables = parents(state.select("word", total("own"), total("served")), tables, sweep)
+        several = now.select("context", "word", "customers", (F.col("sampled") + F.col("tables") if sweep > BURN_IN else F.col("sampled")).alias("sampled"))
+        if sweep > BURN_IN:
+            samples.append((state, unknown))
+    means = reduce(DataFrame.union, [s for s, _ in samples]).groupBy("word").agg(F.avg("own").alias("own"), F.avg("parent").alias("parent"))
+    lift = (strength + d * F.col("own")) / (strength + F.col("seen"))
+    return Model(
+        fixed.select("word", "seen").join(means, "word").select("word", F.col("seen").cast("double"), lift.alias("lift"), "parent"),
+        several.select("context", "word", (F.col("customers") - d * F.col("sampled") / SAMPLES).alias("rest")),
+        size, distinct, sum(u for _, u in samples) / SAMPLES,
+    )
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -169,46 +167,70 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     score (by the model); both are sums of log10 probabilities. Null texts are empty: just an end. With
     nothing to learn from, all is unknown and every token has probability one.
     """
+    model = learn(docs, ~held_out)
+    size, distinct, unknown, (d, strength) = model.size, model.distinct, model.unknown, OWN
     texts, count = deal(docs.select("doc_id", F.col("text").cast("string").alias("text")), RUN)
-    totals = learn_totals(docs, ~held_out, count)
     texts = texts.withColumn("held_out", held_out)
-    size, known_words = totals.customers.sum(), totals.words
 
-    def ask(table: pa.Table) -> pa.Table:
-        rows, run = ordered(table), table.column("run")[0].as_py()
+    def questions(rows: pa.Table) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
+        """A run's tokens and the pair of each; keys of the pairs and their customers from here; and for each
+        bucket the places of the words and of the pairs that it is asked for."""
         tokens = Tokens.of(rows.column("text").combine_chunks())
-        out, _ = _messages(tokens, ~rows.column("held_out").to_numpy()[tokens.text], count)
-        return pa.table([pa.array([n for n, _ in out], pa.int64()), pa.array([run] * len(out), pa.int64()), *(pa.array([m[k] for _, m in out], pa.binary()) for k in range(4))], ["bucket", "run", *SENT])
-
-    def answer(table: pa.Table) -> pa.Table:
-        word, context, seen, sent, of = _pairs(table)
-        bucket = table.column("bucket")[0].as_py()
-        chance, words = np.random.default_rng(bucket), int(word.max()) + 1
-        tables, likely = np.minimum(seen, 1), np.zeros(len(word))
-        (d, strength), room = OWN, OWN[1] + totals.customers[context]
-        for k in range(BURN_IN + SAMPLES):
-            tables, _, parent = totals.sweep(word, context, seen, np.bincount(word, tables, words), chance)
-            if k >= BURN_IN:
-                likely += (seen - d * tables + (strength + d * totals.tables[context]) * parent[word]) / room / SAMPLES
-        in_all = np.bincount(word, seen, words)
-        ends = np.cumsum([len(x.as_buffer()) // 2 for x in table.column("contexts")])[:-1]
-        parts = [np.split(x, ends) for x in (np.log10(likely)[sent].astype(np.float32), in_all[of])]
-        return pa.table([table.column("run"), table.column("bucket"), *(pa.array([p.tobytes() for p in part], pa.binary()) for part in parts)], ["run", "bucket", "likely", "known"])
+        context, word, customers, pair = tokens.pairs(~rows.column("held_out").to_numpy()[tokens.text])
+        before, first = tokens.words[context], len(tokens.words)
+        keys = tokens.words[word] ^ (before << np.uint64(1) | before >> np.uint64(63))
+        parts = by_bucket(np.append(tokens.words, keys) >> np.uint64(1), count)
+        return tokens, pair, keys, customers.astype(np.uint32), [(n, part[part < first], part[part >= first] - first) for n, part in parts]
+
+    def ask(table: pa.Table) -> pa.Table:
+        tokens, _, keys, customers, parts = questions(ordered(table))
+        sent = [packed(tokens.words[words], keys[pairs], customers[pairs]) for _, words, pairs in parts]
+        run = table.column("run")[0].as_py()
+        return pa.table([pa.array([n for n, _, _ in parts], pa.int64()), pa.array([run] * len(parts), pa.int64()), *(pa.array([m[k] for m in sent], pa.binary()) for k in range(3))], ["bucket", "run", "words", "pairs", "customers"])
+
+    def answer(table: pa.Table, known: pa.Table) -> pa.Table:
+        names = known.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(names)
+
+        def find(keys: np.ndarray, column: str, otherwise: np.ndarray | float) -> np.ndarray:
+            if not len(names):
+                return np.full(len(keys), otherwise, float)
+            at = order[np.minimum(np.searchsorted(names, keys, sorter=order), len(names) - 1)]
+            return np.where(names[at] == keys, known.column(column).to_numpy()[at], otherwise)
+
+        words, pairs = joined(table, "words", np.uint64), joined(table, "pairs", np.uint64)
+        _, same = np.unique(pairs, return_inverse=True)
+        once = np.bincount(same, joined(table, "customers", np.uint32))[same] == 1 if len(pairs) else np.zeros(0, bool)
+        found = [(words, find(words, "seen", 0.0)), (words, find(words, "lift", 1.0)), (words, find(words, "parent", unknown)), (pairs, find(pairs, "seen", np.where(once, 1 - d, 0.0)).astype(np.float32))]
+        sizes = {id(keys): np.cumsum([len(x.as_buffer()) // 8 for x in table.column(name)])[:-1] for keys, name in ((words, "words"), (pairs, "pairs"))}
+        return pa.table([table.column("run"), table.column("bucket"), *(pa.array([p.tobytes() for p in np.split(values, sizes[id(keys)])], pa.binary()) for keys, values in found)], ["run", "bucket", "seen", "lift", "parent", "rest"])
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         rows, answers = ordered(table), answers.sort_by("bucket")
-        tokens = Tokens.of(rows.column("text").combine_chunks())
-        _, pair = _messages(tokens, np.zeros(len(tokens.word)), count)
-        likely, known = joined(answers, "likely", np.float32).astype(float)[pair], joined(answers, "known", np.float64)[pair]
+        tokens, pair, keys, _, parts = questions(rows)
+
+        def told(name: str, kind: type, places: list[np.ndarray], size: int) -> np.ndarray:
+            values = np.empty(size)
+            values[np.concatenate(places)] = joined(answers, name, kind)
+            return values
+
+        seen, lift, parent = (told(c, np.float64, [w for _, w, _ in parts], len(tokens.words)) for c in ("seen", "lift", "parent"))
+        rest = told("rest", np.float32, [p for _, _, p in parts], len(keys))
+        known, context = seen[tokens.word], tokens.context
+        likely = np.log10(rest[pair] / (strength + seen[context]) + lift[context] * parent[tokens.word])
         sums = lambda values=None: np.bincount(tokens.text, values, len(rows))
-        base = np.log10((known + 0.5) / (size + 0.5 * (known_words + 1)))
+        base = np.log10((known + 0.5) / (size + 0.5 * (distinct + 1)))
         return pa.table({
             "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"), "n_tokens": sums().astype(np.int64), "n_known": sums(known > 0).astype(np.int64),
-            "train_tokens": np.full(len(rows), int(size)), "base_score": sums(base), "score": sums(likely),
+            "train_tokens": np.full(len(rows), size), "base_score": sums(base), "score": sums(likely),
         })
 
-    asked = texts.groupBy("run").applyInArrow(ask, "bucket long, run long, words binary, sizes binary, contexts binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "run long, bucket long, likely binary, known binary")
+    key = F.col("word").bitwiseXOR(F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63)))
+    nothing = F.lit(None).cast("double")
+    known = model.words.select(F.col("word").alias("key"), "seen", "lift", "parent").union(model.pairs.select(key, "rest", nothing, nothing))
+    known = known.withColumn("bucket", F.shiftrightunsigned("key", 1) % count)
+    asked = in_python(texts).groupBy("run").applyInArrow(ask, "bucket long, run long, words binary, pairs binary, customers binary")
+    answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(answer, "run long, bucket long, seen binary, lift binary, parent binary, rest binary")
     return texts.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

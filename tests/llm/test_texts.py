@@ -121,3 +121,18 @@ def test_language_model_of_odd_rows(spark):
     assert language_model.score(docs, held).count() == docs.count()
     assert language_model.score(docs.limit(0), held).count() == 0
     assert all(r.score <= 0 for r in language_model.score(docs, F.lit(True)).collect())
+
+
+def test_language_model_knows_the_order_of_words(spark):
+    chance = random.Random(4)
+    follows = {f"word{k}": [f"word{(7 * k + j) % 40}" for j in (1, 2)] for k in range(40)}
+    texts = []
+    for _ in range(150):
+        words = [f"word{chance.randint(0, 39)}"]
+        while len(words) < 50:
+            words.append(chance.choice(follows[words[-1]]))
+        texts.append(" ".join(words))
+    held = texts[:20]
+    texts += [" ".join(chance.sample(t.split(), 50)) for t in held]
+    got = {r.doc_id: r.score for r in language_model.score(frame(spark, texts), (F.col("doc_id") < 20) | (F.col("doc_id") >= 150)).collect()}
+    assert all(got[k] > got[150 + k] + 20 for k in range(20))
