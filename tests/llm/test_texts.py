@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from leadlens.llm import language_model, mixing, toxicity
@@ -136,3 +137,19 @@ def test_language_model_knows_the_order_of_words(spark):
     texts += [" ".join(chance.sample(t.split(), 50)) for t in held]
     got = {r.doc_id: r.score for r in language_model.score(frame(spark, texts), (F.col("doc_id") < 20) | (F.col("doc_id") >= 150)).collect()}
     assert all(got[k] > got[150 + k] + 20 for k in range(20))
+
+
+def test_language_model_sums_to_one(spark):
+    chance = random.Random(5)
+    texts = [" ".join(chance.choice("abcdefgh") * chance.randint(1, 3) for _ in range(40)) for _ in range(200)]
+    model = language_model.learn(frame(spark, texts), F.lit(True))
+    words, rest = {r.word: r for r in model.words.collect()}, Counter()
+    for r in model.pairs.collect():
+        rest[r.context] += r.rest
+    assert math.isclose(sum(r.parent for r in words.values()) + model.unknown, 1, rel_tol=1e-9)
+    discount, strength = language_model.OWN
+    code = lambda w: int.from_bytes(xxhash.xxh3_64_digest(w), "big", signed=True)
+    pairs = Counter(p for t in texts for p in zip(["\n", *t.split()], [*t.split(), "\n"]))
+    for context in {c for c, _ in pairs}:
+        once, r = sum(n == 1 for (c, _), n in pairs.items() if c == context), words[code(context)]
+        assert math.isclose((rest[r.word] + once * (1 - discount)) / (strength + r.seen) + r.lift, 1, rel_tol=1e-9)
