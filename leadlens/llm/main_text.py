@@ -32,10 +32,13 @@ LEFT_OUT = words("aside button canvas datalist dialog fieldset footer form head
 ROLES = words("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar")
 #: Words in class names and ids of what surrounds an article, and of its readers' comments.
 AROUND = words("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies dropdown footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended related share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets")
-COMMENTS = words("comment comments discussion disqus replies respond")
+COMMENTS = words("comment comments disqus replies respond")
 #: Words that mark the article itself, whatever else its class says.
 WITHIN = words("article body content entry main page post story text")
 ARTICLES = words("article main")
+#: Words that say nothing of their own in the name of a surrounding part, as in 'related-posts'.
+PLAIN = WITHIN | words("area bar block bottom box btn button buttons col column container discussion form global group header holder icons inner item items left links list module outer page panel posts primary right row secondary section site slot stories thread title top unit wrap wrapper")
+HEADINGS = words("h1 h2 h3 h4 h5 h6 hgroup")
 #: What an element's start tag closes besides an open paragraph.
 CLOSES = {"li": words("li"), "dt": words("dt dd"), "dd": words("dt dd"), "tr": words("tr td th"), "td": words("td th"), "th": words("td th"), "option": words("option")}
 SCOPES = words("table ul ol dl td th article section div body html")
@@ -123,8 +126,12 @@ class Page:
             return True
         if found.get("role") in ROLES:
             return True
-        names = set(re.findall(r"[a-z]+", found.get("class", "") + " " + found.get("id", "")))
-        if not self.by_name or tag in ARTICLES and not names & COMMENTS:
+        if not self.by_name or tag in HEADINGS:  # a heading's id is often its text
+            return False
+        # Only whole names count: 'related-posts' is not part of the article, 'related-work' is.
+        parts = [set(re.findall(r"[^\W_]+", name)) for name in (found.get("class", "") + " " + found.get("id", "")).split()]
+        names = set().union(*(part for part in parts if all(word in AROUND | COMMENTS | PLAIN or word.isdigit() for word in part)))
+        if tag in ARTICLES and not names & COMMENTS:
             return False
         return bool(names & COMMENTS) or bool(names & AROUND) and not names & WITHIN
 

@@ -66,6 +66,14 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<article><p>One</p><section id=discussion><h2 id=related-work>Two</h2><p>Three</p></section><h2 id='social-policy'>Four</h2><section id=cookie-recipes><p>Five</p></section><div class='related-posts'>x</div><div id=comments>y</div></article>",
+    "<div id=content><p>One</p><h2 id=menu>Two</h2><p>Three</p><h3 id=share>Four</h3><p id=banner-years>Five</p><div class='share-buttons'>x</div></div>",
+])
+def test_parts_named_after_their_headings_stay(page):
+    assert main_text(page) == "One\nTwo\nThree\nFour\nFive"
+
+
 def test_deep_and_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", "<div>" * 5000 + "deep"), (2, None, None), (None, "u", "<" * 500), (1, "u", "<p>x")], "page_id long, url string, html string")
     assert {(r.page_id, r.n_chars) for r in extract(pages).collect()} == {(1, 4), (2, 0), (None, 500), (1, 1)}
