@@ -1,9 +1,9 @@
 """Main text of web pages by scoring the containers of their element tree.
 
 Every paragraph passes points for its length and commas to the containers around it, less with each
-level, and a container's sum is discounted by the share of its text that is links. The container with
-the most points is taken with those siblings that carry text too, or the whole article element around
-it. Menus, notices, forms and the like are left out by element, role and class name on the way.
+level, and a container's sum is discounted by the share of its text that is links. The whole article
+element around the container with the most points is taken. Where there is none, it is what holds all
+containers with nearly as many points, with those siblings that carry text too. Menus, notices, forms and the like are left out by element, role and class name on the way.
 """
 
 from __future__ import annotations
@@ -136,15 +136,16 @@ class Page:
         return bool(names & COMMENTS) or bool(names & AROUND) and not names & WITHIN
 
     def main_blocks(self) -> list[str]:
-        """The texts of the best container's blocks, in page order."""
+        """The texts of the article's blocks, in page order."""
         count = len(self.tags)
-        points, chars, linked = [0.0] * count, [0] * count, [0] * count
+        points, own, chars, linked = [0.0] * count, [0.0] * count, [0] * count, [0] * count
         for element, text, links in self.blocks:
             chars[element] += len(text)
             linked[element] += min(links, len(text))
             given = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(links, len(text)) / len(text))
             # A paragraph's container is its parent; text right in a container counts for that one.
             up, share = (self.parents[element] if self.tags[element] not in ("div", "td", "article", "section", "main") else element), 1.0
+            own[up] += given
             for level in range(2, 7):
                 points[up] += given * share
                 if not up:
@@ -159,20 +160,37 @@ class Page:
         up = best
         while up and self.tags[up] not in ARTICLES:
             up = self.parents[up]
-        best = up or best
-        kept = [False] * count
-        for k in range(count):
-            if k == best or best and k and self.parents[k] == self.parents[best] and self._belongs(k, score, density, chars, score[best]):
-                kept[k] = True
-            elif k and kept[self.parents[k]]:  # lists of links inside the article are menus too
-                kept[k] = not (density[k] > 0.6 and self.tags[k] in ("ul", "ol", "div", "section", "table", "dl"))
+        if up:  # an article is whole, with its lists of links
+            return self._within({up})
+        # Without one, the text may be dealt over several containers: take what holds them all.
+        least = max(k * (1 - d) for k, d in zip(own, density, strict=True)) / 5
+        near = {best} | {k for k in range(count) if own[k] and own[k] * (1 - density[k]) >= least}
+        top = best
+        for k in near:
+            top = self._common(top, k)
+        while top and chars[self.parents[top]] == chars[top]:  # only wrapped
+            top = self.parents[top]
+        tops = {k for k in range(1, count) if top and self.parents[k] == self.parents[top] and density[k] < 0.5} | {top}
+        # Lists of links before the text are menus; later ones may be its sources.
+        begin = min((k for k, _, links in self.blocks if not links and (k in near or self.parents[k] in near)), default=0)
+        inside = [False] * count
+        for k in range(1, count):
+            inside[k] = inside[self.parents[k]] or k in near and self.tags[k] != "body"
+        menus = {k for k in range(1, begin) if not inside[k] and density[k] > 0.6 and self.tags[k] in ("ul", "ol", "div", "section", "table", "dl")}
+        return self._within(tops, menus)
+
+    def _common(self, a: int, b: int) -> int:
+        """The innermost element around both; parents have lower numbers."""
+        while a != b:
+            a, b = (self.parents[a], b) if a > b else (a, self.parents[b])
+        return a
+
+    def _within(self, tops: set[int], but: set[int] = frozenset()) -> list[str]:
+        kept = [k in tops for k in range(len(self.tags))]
+        for k in range(1, len(kept)):
+            kept[k] = k not in but and (kept[k] or kept[self.parents[k]])
         return [text for element, text, _ in self.blocks if kept[element]]
 
-    def _belongs(self, k: int, score: list[float], density: list[float], chars: list[int], best: float) -> bool:
-        if self.tags[k] in ("h1", "h2", "h3", "p", "blockquote", "pre"):
-            return density[k] < 0.25 and chars[k] > 0
-        return score[k] >= max(3.0, best / 5)
-
 
 def main_text(source: str | None) -> str:
     """The article's blocks joined by line ends; empty if there are none. White space inside a block is

@@ -74,6 +74,16 @@ def test_parts_named_after_their_headings_stay(page):
     assert main_text(page) == "One\nTwo\nThree\nFour\nFive"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div><div><p>A</p></div></div><div><div><p>B</p></div></div>", "A\nB"),
+    ("<div><ul><li><a href=x>Home</a></ul><div><div><p>Long, with commas, and more, of it</p><p>Two, three, four</p></div></div><div><p>End.</p></div></div>", "Long, with commas, and more, of it\nTwo, three, four\nEnd."),
+    ("<div><div><p>Text, as found in</p><ul><li><a href=x>Source</a></ul></div></div>", "Text, as found in\nSource"),
+    ("<article><p>Text</p><ul><li><a href=x>Source</a></ul></article>", "Text\nSource"),
+])
+def test_all_containers_of_the_text_stay(page, text):
+    assert main_text(page) == text
+
+
 def test_deep_and_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", "<div>" * 5000 + "deep"), (2, None, None), (None, "u", "<" * 500), (1, "u", "<p>x")], "page_id long, url string, html string")
     assert {(r.page_id, r.n_chars) for r in extract(pages).collect()} == {(1, 4), (2, 0), (None, 500), (1, 1)}
