@@ -89,12 +89,19 @@ def assigned(rows: DataFrame, places: np.ndarray) -> DataFrame:
 
 def moved(rows: DataFrame, count: int, length: int) -> np.ndarray:
     """What each cluster gained and lost since the round before: the number of vectors, then their sum."""
-    changed = rows.filter("cluster <> before")
-    sides = changed.select("cluster", F.lit(1).alias("sign"), "vector").union(changed.select("before", F.lit(-1), "vector")).filter("cluster >= 0")
-    parts = sides.select("cluster", "sign", F.posexplode("vector").alias("at", "value"))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch.column("vector").flatten().to_numpy().reshape(-1, length)
+            vectors = np.insert(vectors, 0, 1, axis=1)  # counts each vector
+            now, before = batch.column("cluster").to_numpy(), batch.column("before").to_numpy()
+            sums = np.array([vectors[now == k].sum(0) - vectors[before == k].sum(0) for k in range(count)])
+            yield pa.RecordBatch.from_pydict({"cluster": np.repeat(np.arange(count), length + 1), "at": np.tile(np.arange(length + 1), count), "value": sums.ravel()})
+
+    parts = in_python(rows.filter("cluster <> before").select("vector", "cluster", "before"), ROWS).mapInArrow(summed, "cluster long, at long, value long")
     total = np.zeros((count, length + 1), object)
-    for cluster, at, number, value in parts.groupBy("cluster", "at").agg(F.sum("sign"), F.sum(F.col("value") * F.col("sign"))).collect():
-        total[cluster, 0], total[cluster, at + 1] = number, value
+    for cluster, at, value in parts.groupBy("cluster", "at").agg(F.sum("value")).collect():  # one row a component
+        total[cluster, at] = value
     return total
 
 
