@@ -188,7 +188,7 @@ def retail_rows(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
         text.clean_phone(cell(3)).alias("phone"),
         text.strip(cell(7)).alias("channel"),
         F.when((product != "") & (product != "0"), F.lit("VT")).otherwise(F.lit("BA")).alias("segment_code"),
-        amounts.amount(cell(22), "retail").cast("double").alias("revenue"),
+        amounts.amount_double(cell(22), "retail").alias("revenue"),
         F.lit("").alias("ad_id"),
         F.lit(False).alias("is_booking"),
         F.lit(False).alias("is_arrival"),
@@ -300,7 +300,7 @@ def visits_by_header(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
         "source_id", "tab", "row_no", "visit_code",
         text.clean_phone(cell(F.col("phone_col"))).alias("phone"),
         dates.visit_code_date("visit_code").alias("visit_date"),
-        amounts.amount(cell(F.col("revenue_col")), "visit").cast("double").alias("revenue"),
+        amounts.amount_double(cell(F.col("revenue_col")), "visit").alias("revenue"),
     ).filter(F.col("phone") != "")
 
 
@@ -315,7 +315,7 @@ def repair_shifted_visits(sheet_rows: DataFrame, sources: DataFrame) -> DataFram
         "source_id", "tab", "row_no", "visit_code",
         phone.alias("phone"),
         dates.visit_code_date("visit_code").alias("visit_date"),
-        amounts.amount(raw_amount, "visit").cast("double").alias("revenue"),
+        amounts.amount_double(raw_amount, "visit").alias("revenue"),
     ).filter(F.col("phone") != "")
 
 
@@ -529,9 +529,10 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     alias = alias_owner(F.col("channel"), match_rules)
     j = j.withColumn("_a_owner", alias["owner"]).withColumn("_a_segment", alias["segment_code"])
     j = j.join(small_side(owner_pages(sources)), F.col("_a_owner") == F.col("alias_owner"), "left")
-    is_page = F.col("layout") == "owner_page"
-    by_touch = ~is_page & F.col("owner_source").isNotNull()
-    by_alias = ~is_page & F.col("_a_owner").isNotNull()
+    # Only centre leads look for an owner; page and retail leads belong to their tab.
+    is_centre = F.col("layout") == "centre"
+    by_touch = is_centre & F.col("owner_source").isNotNull()
+    by_alias = is_centre & F.col("_a_owner").isNotNull()
     choice = (
         F.when(by_touch, F.struct(F.col("_ts_page").alias("page_id"), F.col("_ts_owner").alias("owner"),
                                   F.col("_ts_segment").alias("segment_code"), F.lit("touch").alias("owner_from")))
@@ -545,7 +546,7 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
     out = j.select(
         "layout", *LEAD_KEY, "lead_date", "phone",
         F.when(own_ad != "", own_ad).otherwise(F.coalesce("_t_ad", F.lit(""))).alias("ad_id"),
-        F.coalesce("_t_sub", "subscriber_id").alias("subscriber_id"),
+        F.coalesce("_t_sub", "subscriber_id", F.lit("")).alias("subscriber_id"),
         "touch_source",
         choice.alias("_o"),
         "line", "booking_status",

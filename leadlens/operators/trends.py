@@ -32,8 +32,8 @@ def traffic_number(c: Column | str) -> Column:
     """Feed traffic text ('500+', '1K+', '100.000+') as a number; null when unreadable."""
     s = F.regexp_replace(F.upper(text.strip(text.as_col(c))), r"[+.,]", "")
     return (
-        F.when(s.rlike(r"^[0-9]+K$"), F.regexp_replace(s, "K$", "").cast("bigint") * 1000)
-        .when(s.rlike(r"^[0-9]+$"), s.cast("bigint"))
+        F.when(s.rlike(r"^[0-9]+K$"), F.try_multiply(F.regexp_replace(s, "K$", "").try_cast("bigint"), F.lit(1000)))
+        .when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
     )
 
 

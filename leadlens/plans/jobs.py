@@ -281,7 +281,8 @@ def run_load_leads(spark: SparkSession, path: str, table: str | None = None) ->
     that became no lead are counted per sheet and reason in the table's `_rejects` neighbour."""
     t = Tables(spark, path)
     table = table or scratch_dir(spark, "leads")
-    sinks.write_current(spark, f"{table}_rejects", leads.reject_counts(leads.lead_rejects(t.sheet_rows, t.sources)))
+    rejects = leads.reject_counts(leads.lead_rejects(t.sheet_rows, t.sources))
+    sinks.upsert_by_key(spark, f"{table}_rejects", rejects, ["source_id", "tab"], scope=t.sheet_rows.select("source_id", "tab").distinct())
     rows = materialize(_leads(t).filter(F.col("lead_date").isNotNull()), "leads")
     span = rows.groupBy("page_id").agg(F.min("lead_date").alias("first"), F.max("lead_date").alias("last"))
     days = span.select("page_id", F.explode(F.sequence("first", "last")).alias("lead_date"))
@@ -372,9 +373,9 @@ def run_clean_amounts(spark: SparkSession, path: str) -> DataFrame:
     raws = retail.unionByName(vh).unionByName(vs).unionByName(order).filter(F.col("raw").isNotNull()).distinct()
     return raws.select(
         "dialect", "raw",
-        F.when(F.col("dialect") == "retail", amounts.amount("raw", "retail"))
-        .when(F.col("dialect") == "visit", amounts.amount("raw", "visit"))
-        .otherwise(amounts.amount("raw", "order")).cast("double").alias("amount"),
+        F.when(F.col("dialect") == "retail", amounts.amount_double("raw", "retail"))
+        .when(F.col("dialect") == "visit", amounts.amount_double("raw", "visit"))
+        .otherwise(amounts.amount_double("raw", "order")).alias("amount"),
     )
 
 

@@ -71,7 +71,7 @@ stacked AS (
 ),
 owners AS (
   SELECT s.source_id, s.tab, s.row_no,
-    CASE WHEN s.layout = 'owner_page' THEN 'tab'
+    CASE WHEN s.layout <> 'centre' THEN 'tab'
          WHEN a.touch_source IS NOT NULL AND tf.source_id IS NOT NULL THEN 'touch'
          WHEN ca.owner IS NOT NULL THEN 'alias' ELSE 'tab' END AS owner_from,
     CASE owner_from WHEN 'touch' THEN tf.page_id WHEN 'alias' THEN op.page_id ELSE tb.page_id END AS page_id,

@@ -79,11 +79,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """Write a reused intermediate once as Parquet under the session's shared checkpoint
     folder and read it back: later stages restart from it, every reader sees the same rows,
-    and the planner sees its real size."""
+    and the planner sees its real size. Readers that want one value of the column `by` read
+    only that value's files."""
     spark = df.sparkSession
     folder = scratch_dir(spark, f"stage-{label}")
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("overwrite").partitionBy(*([by] if by else [])).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, kpis, rules, text
+from leadlens.operators import trends
 
 
 def _apply(spark, values, expr, kind="string"):
@@ -123,3 +124,15 @@ def test_truncated_and_plain_ratios(spark):
                                        kpis.plain_ratio("n", "d", zero=0.0)).collect()]
     # Truncation goes toward zero; the unrounded ratio needs a divisor above 0.
     assert got == [(333, 1000.0 / 3, 1000.0 / 3), (None, None, 0.0), (None, None, 0.0), (-3, -3.5, -3.5)]
+
+
+def test_numbers_of_any_length(spark):
+    raw = ["9" * 20, "12.9", "-7", "x", "1" * 60, None]
+    assert _apply(spark, raw, amounts.integer) == [None, 12, -7, None, None, None]
+    long = "12.345.678.901.234.567.890.123"
+    for dialect in ("retail", "visit", "order"):
+        assert _apply(spark, [long, "1.350", ""], lambda c: amounts.amount_double(c, dialect)) == [
+            12345678901234567890123.0, 1350.0, None if dialect == "order" else 0.0]
+    sums = spark.createDataFrame([(1e23,), (2.5,), (None,)], "v double").select(amounts.money_sum("v")).first()
+    assert float(sums[0]) == 2.5
+    assert _apply(spark, ["9" * 20 + "+", "9" * 17 + "K+", "2K+"], trends.traffic_number) == [None, None, 2000]

@@ -343,3 +343,31 @@ def test_contact_and_purchase_lists_hold_the_leads_with_a_phone(spark, small_dir
         listed = job(spark, small_dir).toPandas()
         assert sorted(listed.phone) == sorted(stored[stored.line == line].phone) and len(listed) > 0
     assert listed.product_name.notna().all() and set(listed.segment_code) <= set(stored.segment_code)
+
+
+def test_only_centre_leads_look_for_an_owner(spark):
+    sources = spark.createDataFrame([
+        ("p", "sheet", "Data", "owner_page", None, 1, "page-p", None, "Paula", "DL", "clinic"),
+        ("r", "sheet", "Orders", "retail", None, 2, "page-r", None, "Shop", "VT", "retail"),
+        ("c", "sheet", "T1", "centre", 2026, 3, "page-c", None, "Centre", "BS", "clinic"),
+    ], INPUTS["sources"])
+    alias = spark.createDataFrame([("owner_alias", 1, "zalo", None, None, "Alias", "DL")], INPUTS["match_rules"])
+    names = spark.createDataFrame([("VT", "Vitamins", "retail", "Shop")], INPUTS["segments"])
+    blank = lambda n, **cells: [cells.get(f"c{k}", "") for k in range(n)]
+    # Made-up sheet rows: a touch of one phone, then retail and centre leads with and without it.
+    grid = spark.createDataFrame([
+        ("p", "Data", 2, blank(14, c4="0912345678", c6="120200000000000001", c7="2026-03-01")),
+        ("r", "Orders", 2, blank(34, c1="2026-03-02", c3="0912345678", c7="zalo", c19="1", c22="1.350")),
+        ("r", "Orders", 3, blank(34, c1="2026-03-02", c3="0912345679", c7="zalo", c22="20")),
+        ("c", "T1", 2, blank(13, c1="2026-03-02", c3="0912345678", c6="zalo")),
+        ("c", "T1", 3, blank(13, c1="2026-03-02", c3="0912345670", c6="zalo")),
+    ], INPUTS["sheet_rows"])
+    rows = leads.assemble_leads(grid, sources, alias, names).collect()
+    got = {(r.source_id, r.row_no): (r.page_id, r.owner, r.segment_code, r.owner_from, r.subscriber_id) for r in rows}
+    assert got == {
+        ("p", 2): ("page-p", "Paula", "DL", "tab", ""),
+        ("r", 2): ("page-r", "Shop", "VT", "tab", ""),
+        ("r", 3): ("page-r", "Shop", "BA", "tab", ""),
+        ("c", 2): ("page-p", "Paula", "DL", "touch", ""),
+        ("c", 3): (None, "Alias", "DL", "alias", ""),
+    }
