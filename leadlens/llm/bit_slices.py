@@ -17,12 +17,20 @@ from leadlens.llm.vector_blocks import embeddings, search_blocks
 SCALE = 64
 #: Bitmaps a component has at most.
 SLICES = 12
-#: Quantised components stop here, so that sums over 512 of them stay within 64 bits.
+#: Vectors with quantised components beyond this are not indexed but scored one by one. Sums over 512 smaller
+#: ones stay within 64 bits.
 LIMIT = 2**27
+LARGEST = np.iinfo(np.int64).max
 
 
 def quantise(vectors: np.ndarray, scale: int = SCALE) -> np.ndarray:
-    return np.clip(np.floor(vectors * scale), -LIMIT, LIMIT).astype(np.int64)
+    return np.clip(np.floor(vectors * scale), -(2.0**62), 2.0**62).astype(np.int64)
+
+
+def products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of any size; what 64 bits cannot hold becomes the largest or smallest number."""
+    about = rows.astype(float) @ query.astype(float)
+    return np.where(np.abs(about) < LARGEST, rows @ query, np.where(about > 0, LARGEST, -LARGEST))
 
 
 class BitSlicedIndex:
@@ -100,11 +108,20 @@ def top_products(vectors: DataFrame, every: int, most: int, scale: int = SCALE)
     smaller vec_id; null vectors and those with null or non-finite components take no part."""
 
     def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        index, found = BitSlicedIndex(quantise(rows, scale)), []
+        rows, found = quantise(rows, scale), []
+        large = np.abs(rows).max(1) > LIMIT
+        usual, apart = np.flatnonzero(~large), np.flatnonzero(large)
+        index = BitSlicedIndex(rows[usual]) if len(usual) else None
         for own, query in zip(query_ids, quantise(queries, scale), strict=True):
             at = int(np.searchsorted(ids, own))
-            near = index.best(query, most, at if at < len(ids) and ids[at] == own else None)
-            score = index.rows[near] @ query
+            at = at if at < len(ids) and ids[at] == own else -1
+            if index is None or np.abs(query).max() > LIMIT:
+                near = np.arange(len(rows))
+            else:
+                near = usual[index.best(query, most, int(np.searchsorted(usual, at)) if at >= 0 and not large[at] else None)]
+                near = np.sort(np.append(near, apart)) if len(apart) else near
+            near = near[near != at]
+            score = products(rows[near], query) if len(apart) or np.abs(query).max() > LIMIT else rows[near] @ query
             best = np.lexsort((near, -score))[:most]
             found.append((ids[near[best]], score[best]))
         return found

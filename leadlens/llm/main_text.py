@@ -3,13 +3,14 @@
 Every paragraph passes points for its length and commas to the containers around it, less with each
 level, and a container's sum is discounted by the share of its text that is links. The whole article
 element around the container with the most points is taken. Where there is none, it is what holds all
-containers with nearly as many points, with those siblings that carry text too. Menus, notices, forms and the like are left out by element, role and class name on the way.
+containers with nearly as many points, with those siblings that carry text too. Articles side by side are kept together. Menus, notices, forms and the like are left out by element, role and class name on the way.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.texts import in_python, runs
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S)
+#: One attribute after the other, so that a name inside a value is none. A quote opens a value only after =.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 
 words = lambda text: frozenset(text.split())
 #: Elements that end a block of text where they begin and end.
@@ -50,8 +52,9 @@ class Page:
     def __init__(self, source: str, by_name: bool = True):
         self.tags, self.parents, self.dropped = ["html"], [0], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
-        self.by_name, self.links = by_name, 0
+        self.by_name = by_name
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.count = defaultdict(int, html=1)  # open elements by tag
         pieces: list[tuple[str, bool]] = []
         at = 0
         while found := TOKEN.search(source, at):
@@ -77,7 +80,7 @@ class Page:
 
     def _add(self, pieces: list[tuple[str, bool]], text: str) -> None:
         if not self.dropped[self.open[-1][1]]:
-            pieces.append((text, self.links > 0))
+            pieces.append((text, self.count["a"] > 0))
 
     def _end_block(self, pieces: list[tuple[str, bool]]) -> None:
         text = " ".join(html.unescape("".join(p for p, _ in pieces)).split())
@@ -103,12 +106,15 @@ class Page:
             self.dropped.append(out)
             inside = len(self.tags) - 1
         self.open.append((tag, inside))
-        self.links += tag == "a"
+        self.count[tag] += 1
 
     def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        if not self.count[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                self.links -= sum(name == "a" for name, _ in self.open[k:])
+                for name, _ in self.open[k:]:
+                    self.count[name] -= 1
                 del self.open[k:]
                 return
             if self.open[k][0] in within:
@@ -118,10 +124,10 @@ class Page:
         if tag in LEFT_OUT:
             return True
         if tag == "header":  # an article's own header has its headline
-            return not any(name in ARTICLES for name, _ in self.open)
+            return not any(self.count[name] for name in ARTICLES)
         if not attributes or tag in ("html", "body"):
             return False
-        found = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
+        found = {name.lower(): value.strip("\"'").lower() for name, value in reversed(ATTRIBUTE.findall(attributes))}  # the first counts
         if "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", found.get("style", "")):
             return True
         if found.get("role") in ROLES:
@@ -129,11 +135,14 @@ class Page:
         if not self.by_name or tag in HEADINGS:  # a heading's id is often its text
             return False
         # Only whole names count: 'related-posts' is not part of the article, 'related-work' is.
-        parts = [set(re.findall(r"[^\W_]+", name)) for name in (found.get("class", "") + " " + found.get("id", "")).split()]
-        names = set().union(*(part for part in parts if all(word in AROUND | COMMENTS | PLAIN or word.isdigit() for word in part)))
+        parts = [re.findall(r"[^\W_]+", name) for name in (found.get("class", "") + " " + found.get("id", "")).split()]
+        parts = [part for part in parts if part and all(word in AROUND | COMMENTS | PLAIN or word.isdigit() for word in part)]
+        names = frozenset().union(*parts)
         if tag in ARTICLES and not names & COMMENTS:
             return False
-        return bool(names & COMMENTS) or bool(names & AROUND) and not names & WITHIN
+        # 'post-footer' is a footer, but 'post-header' holds the headline.
+        apart = any(len(part) > 1 and part[-1] in AROUND - {"header"} for part in parts)
+        return bool(names & COMMENTS) or apart or bool(names & AROUND) and not names & WITHIN
 
     def main_blocks(self) -> list[str]:
         """The texts of the article's blocks, in page order."""
@@ -160,8 +169,9 @@ class Page:
         up = best
         while up and self.tags[up] not in ARTICLES:
             up = self.parents[up]
-        if up:  # an article is whole, with its lists of links
-            return self._within({up})
+        if up:  # an article is whole, with its lists of links, and so are others of its size beside it
+            beside = (k for k in range(1, count) if self.parents[k] == self.parents[up] and self.tags[k] in ARTICLES)
+            return self._within({up} | {k for k in beside if density[k] < 0.5 and 5 * score[k] >= score[up]})
         # Without one, the text may be dealt over several containers: take what holds them all.
         least = max(k * (1 - d) for k, d in zip(own, density, strict=True)) / 5
         near = {best} | {k for k in range(count) if own[k] and own[k] * (1 - density[k]) >= least}
@@ -202,7 +212,8 @@ def main_text(source: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars (code points) of every page's whole html."""
+    """page_id, url, text and n_chars (code points) of every page's whole html. Null and empty pages have an
+    empty text; repeated rows give repeated results."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (run for batch in batches for run in runs(batch, "html")):

@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import components
@@ -43,16 +43,21 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and the fingerprint `bits` (as a signed long) of every whole text; null texts are empty."""
+    """doc_id, the fingerprint `bits` (as a signed long) of every whole text, and `text_key`, a hash that tells
+    apart different texts of one id. Null texts are empty."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (run for batch in batches for run in runs(batch)):
             data, bounds = raw(part.column("text"))
             found = [fingerprint(data[a:b].tobytes(), shingle) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "bits": np.array(found, np.uint64).view(np.int64)})
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "bits": np.array(found, np.uint64).view(np.int64), "text_key": part.column("text_key")})
 
-    rows = in_python(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(each, "doc_id long, bits long")
+    rows = in_python(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_key())
+    return rows.mapInArrow(each, "doc_id long, bits long, text_key long")
+
+
+def text_key() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_key")
 
 
 def close_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
@@ -77,35 +82,50 @@ def close_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
     changed = F.array(F.col("bits"), *(F.col("bits").bitwiseXOR(F.lit(signed(1 << k))) for k in range(64)))
     met = crowded.select("bits").distinct().select("bits", F.explode(changed).alias("met"))
     groups = met.groupBy("met").agg(F.min("bits").alias("a"), F.collect_list("bits").alias("all")).filter(F.size("all") > 1)
+    if distance < 2:  # a fingerprint is linked to those that one change makes of it
+        groups = groups.filter(F.array_contains("all", F.col("met"))).select(F.col("met").alias("a"), "all")
     starred = groups.select("a", F.explode("all").alias("b")).filter((F.col("a") != F.col("b")) & near)
     return pairs.select("a", "b").union(starred)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id
-    that links of at most `distance` differing bits lead to.
+def grouped(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """The fingerprints with `first`, the smallest doc_id of the group and of its texts the one of smallest key.
 
-    Equal fingerprints are one node of the graph, however many documents have them. Texts without
-    words share fingerprint zero and are linked like any others. An empty table gives no rows.
+    Equal fingerprints are one node of the graph, however many documents have them.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    classes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "classes")
+    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    classes = stored(marked.groupBy("bits").agg(F.min(document).alias("first")), "classes")
     roots = components(close_links(classes.select("bits"), distance))
     joined = classes.join(roots, classes.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
-    least = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = joined.join(least, "root").select("bits", "component_id")
-    return marked.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    least = joined.groupBy("root").agg(F.min("first").alias("first"))
+    return marked.join(joined.drop("first").join(least, "root").drop("root"), "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row per document: doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id
+    that links of at most `distance` differing bits lead to.
+
+    Texts without words share fingerprint zero and are linked like any others. An empty table gives no rows.
+    """
+    return grouped(docs, shingle, distance).select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents with only the one of smallest doc_id left of each group. Rows without a doc_id stay."""
-    groups = stored(near_duplicates(docs, shingle, distance), "groups")
-    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
-    if repeated.isEmpty():
-        return kept
-    again = repeated.select("doc_id")
-    return kept.join(again, "doc_id", "left_anti").union(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """The documents with only one left of each group, that of smallest doc_id. Different texts that share a
+    doc_id are different documents; repeated rows are one. Rows without a doc_id stay."""
+    groups = stored(grouped(docs, shingle, distance).filter("doc_id is not null"), "groups")
+    key = ["doc_id", "text_key"]
+    others = groups.filter((F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_key") != F.col("first.text_key")))
+    kept = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": text_key()})
+    same = lambda rows: (kept["_id"] == rows["doc_id"]) & (kept["_key"] == rows["text_key"])
+    removed = others.select(*key).distinct()
+    kept = kept.join(removed, same(removed), "left_anti")
+    repeated = groups.join(others.select(*key).distinct(), key, "left_anti").groupBy(*key).count().filter("count > 1").select(*key)
+    if not repeated.isEmpty():
+        once = kept.join(repeated, same(repeated), "left_semi").dropDuplicates(["_id", "_key"])
+        kept = kept.join(repeated, same(repeated), "left_anti").union(once)
+    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from leadlens.llm import repeated_passages, simhash, suffix_arrays
 from leadlens.llm.components import components
-from tests.llm.helpers import frame, made_up_texts, with_odd_rows
+from tests.llm.helpers import SCHEMA, frame, made_up_texts, with_odd_rows
 
 
 def root(parent, x):
@@ -53,6 +53,36 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_of_one_id_are_different_documents(spark):
+    texts = [(1, "one text of its own"), (1, "something else entirely, with more words"), (2, "one text of its own"), (2, "third text, not like the others at all"), (2, "one text of its own"), (None, "one text of its own")]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in texts], SCHEMA)
+    kept = sorted((r.doc_id or 0, r.text) for r in simhash.one_of_each(docs).collect())
+    assert kept == sorted([(1, texts[0][1]), (1, texts[1][1]), (2, texts[3][1]), (0, texts[5][1])])
+
+
+@pytest.mark.parametrize("distance", [1, 2])
+@pytest.mark.parametrize("crowded", [1, 64])
+def test_links_join_all_close_fingerprints(spark, monkeypatch, distance, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    chance = np.random.default_rng(distance)
+    bits = [int(b) for b in chance.integers(-(2**63), 2**63 - 1, 12)]
+    bits += [b ^ sum(1 << int(k) for k in chance.choice(60, chance.integers(1, 4), replace=False)) for b in bits for _ in range(12)]
+    near = {b: {c for c in bits if (b ^ c).bit_count() <= distance} if b >= 0 else {c for c in bits if ((b ^ c) % 2**64).bit_count() <= distance} for b in set(bits)}
+    expected, seen = [], set()
+    for b in near:
+        group, new = set(), {b} - seen
+        while new:
+            group |= new
+            new = set().union(*(near[x] for x in new)) - group
+        seen |= group
+        expected += [group] if len(group) > 1 else []
+    found = {}
+    links = simhash.close_links(spark.createDataFrame([(b,) for b in set(bits)], "bits long"), distance)
+    for r in components(links).collect():
+        found.setdefault(r.root, set()).add(r.node)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(10, 40)] + [(5, 5), (1, 2), (2, 1)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))

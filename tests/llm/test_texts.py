@@ -60,6 +60,11 @@ def test_mix_of_odd_rows(spark):
     ("<body><nav><a href=x>Home</a></nav><article><h1>Head</h1><p><b>One, &eacute;<br>two<p>three &lt;b&gt;</article><footer>f</footer>", "Head\nOne, é two\nthree <b>"),
     ("<div id=menu><a href=x>Home</a></div><div id=content><h2>H</h2><div><p>Long enough, with commas, to count.</p></div></div><div class='comments'><p>I, for one, think, this, is, bad</p></div>", "H\nLong enough, with commas, to count."),
     ("<p>A <span class=ad>buy</span>b<script>var t='</p>'</script> c", "A b c"),
+    ("<article><p title='a hidden gem'>One</p><p data-id=menu>two</p><div data-role='banner'>three</div></article>", "One\ntwo\nthree"),
+    ("<article><p><a href='x''>One</a> two</p><p title=it's>three</p><p>don't</p></article>", "One two\nthree\ndon't"),
+    ("<main><article><p>One, first.</p></article><article><p>Two, second.</p></article></main>", "One, first.\nTwo, second."),
+    ("<article><div class=post-header><h1>Head</h1></div><p>One</p><div class='post-footer'>By us</div></article>", "Head\nOne"),
+    ("<div>" * 3000 + "</i></p>" * 100_000 + "deep", "deep"),
     ("<article><p>cut off in a ta", "cut off in a ta"), ("", ""), (None, ""), ("<nav>only a menu</nav>", ""), ("plain", "plain"),
 ])
 def test_main_text(page, text):

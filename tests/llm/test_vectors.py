@@ -64,3 +64,15 @@ def test_few_and_no_vectors(spark, vectors):
     few = table(spark, vectors[:3])
     assert [r.vec_id for r in prefix_forest.nearest(few, 50, 5).collect()].__len__() == 2
     assert bit_slices.top_products(few.limit(0), 20, 20).count() == 0 == prefix_forest.nearest(few.limit(0), 50, 5).count()
+
+
+def test_products_of_large_components(spark):
+    rows = [(0, [3e6, 0.0]), (1, [3e6, 1.0]), (2, [-3e6, 0.0]), (3, [1.0, 2.0]), (4, [-5.0, 1.0]), (20, [1.0, 1.0]), (21, [3e38, 0.0]), (22, [-1.0, 0.0])]
+    whole = {k: [int(64 * x) for x in np.float32(v).astype(float)] for k, v in rows}
+    got = {}
+    for r in bit_slices.top_products(spark.createDataFrame([(*r, 0) for r in rows], SCHEMA), every=20, most=6).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for query in (0, 20):
+        scores = {k: sum(a * b for a, b in zip(v, whole[query], strict=True)) for k, v in whole.items() if k != query}
+        scores[21] = min(scores[21], 2**62 * (64 if query == 20 else 2**63), 2**63 - 1)
+        assert got[query] == sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:6]
