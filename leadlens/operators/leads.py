@@ -248,15 +248,18 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def visit_code() -> Column:
+    return text.strip(F.when(F.col("layout") == "visits_shifted", cell(1)).otherwise(cell(0)))
+
+
 def dedupe_visits(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """First row (smallest row_no) of each visit code within a visit tab, with its cells.
 
     Blank codes are dropped. The first row wins even if a later one has a better phone.
     """
     rows = layout_rows(sheet_rows, sources, VISIT_LAYOUTS)
-    code = text.strip(F.when(F.col("layout") == "visits_shifted", cell(1)).otherwise(cell(0)))
     return (
-        rows.select("source_id", "tab", "layout", code.alias("visit_code"), "row_no", "cells")
+        rows.select("source_id", "tab", "layout", visit_code().alias("visit_code"), "row_no", "cells")
         .filter(F.col("visit_code") != "")
         .groupBy("source_id", "tab", "layout", "visit_code")
         .agg(F.min(F.struct("row_no", "cells")).alias("_first"))
@@ -326,11 +329,13 @@ def all_visits(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
 def match_visits(leads: DataFrame, visits: DataFrame, days: int = ARRIVAL_WINDOW_DAYS) -> DataFrame:
     """Interval join: visits by the same phone dated from lead_date to lead_date + days.
 
-    Visits are first summed per (phone, day) and leads reduced to distinct (phone, day);
-    each lead day is expanded to its window days so the join is an equi-join on
-    (phone, day). A phone that holds a large share of rows is spread over its days
-    instead of landing in one task, and the result joins back on (phone, lead_date).
+    Visits are first summed per (phone, day) and leads reduced to distinct (phone, day).
+    Time is cut into bins as long as the window, so a lead day meets the visit days of two
+    bins, by an equi-join on (phone, bin). A phone that holds a large share of rows is spread
+    over its bins, which hold a bounded number of days each, instead of landing in one task.
+    The result joins back on (phone, lead_date).
     """
+    bin_of = lambda day: F.floor(F.unix_date(day) / (days + 1))
     visit_days = (
         visits.filter(F.col("visit_date").isNotNull() & (F.col("phone") != ""))
         .groupBy("phone", "visit_date")
@@ -339,10 +344,11 @@ def match_visits(leads: DataFrame, visits: DataFrame, days: int = ARRIVAL_WINDOW
     lead_days = leads.filter(F.col("phone") != "").select("phone", "lead_date").distinct()
     window = lead_days.select(
         "phone", "lead_date",
-        F.explode(F.sequence("lead_date", F.date_add("lead_date", days))).alias("visit_date"),
+        F.explode(F.sequence(bin_of(F.col("lead_date")), bin_of(F.date_add("lead_date", days)))).alias("bin"),
     )
     per_day = (
-        window.join(visit_days, ["phone", "visit_date"], "inner")
+        window.join(visit_days.withColumn("bin", bin_of(F.col("visit_date"))), ["phone", "bin"], "inner")
+        .filter(F.col("visit_date").between(F.col("lead_date"), F.date_add("lead_date", days)))
         .groupBy("phone", "lead_date")
         .agg(F.sum("n").alias("n_visits"), F.sum("rev").alias("revenue"))
     )

@@ -1,25 +1,21 @@
 """Streaming daily rollup: ad loads and sheet rows arrive as streams; each micro-batch
 recomputes the days it touches and upserts those whole rows into the keyed rollup table.
 
-No watermark drops anything: a row counts on its day however late it arrives, because the
-touched days are recomputed from the stored facts and the leads of every sheet row landed
-so far.
+No watermark drops anything: a row counts on its day however late it arrives. Ads are stored as
+facts and leads as daily totals, so an ad batch reads no sheet rows.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.functions import amounts
-from leadlens.operators import leads
 from leadlens.plans import reports
 from leadlens.sources import sinks
 from leadlens.sources.schemas import AD_INSIGHTS, SHEET_ROWS
-from leadlens.sources.tables import Tables, materialize, prepare_session, scratch_dir
+from leadlens.sources.tables import Tables, prepare_session, scratch_dir
 from leadlens.streaming.landed import read_landed
+from leadlens.streaming.lead_days import LeadDays
 from leadlens.streaming.restatements import Restater
 
 ROLLUP_COLUMNS = reports.DAILY_COLUMNS
@@ -32,65 +28,30 @@ ROLLUP_SCHEMA = (
 class DailyRollup:
     def __init__(self, spark: SparkSession, path: str, root: str):
         self.spark = spark
-        self.tables = Tables(spark, path)
-        self.root = root
         self.restater = Restater(spark, f"{root}/ads")
-        self.sheets = f"{root}/sheets"
+        self.leads = LeadDays(spark, Tables(spark, path), f"{root}/leads")
         self.rollup = f"{root}/rollup"
 
-    def _landed_leads(self) -> DataFrame | None:
-        if not sinks.exists(self.spark, self.sheets):
-            return None
-        rows = self.spark.read.schema(SHEET_ROWS).parquet(self.sheets)
-        t = self.tables
-        return leads.load_leads(rows, t.sources, t.match_rules, t.segments)
-
-    def _facts(self) -> DataFrame | None:
-        return self.restater.stored() if sinks.exists(self.spark, self.restater.table) else None
-
-    def refresh(self, days: list, lead_rows: DataFrame | None = None) -> None:
-        """Recompute the given days from everything stored so far and upsert them.
-
-        `lead_rows` are the leads of every sheet row landed so far, when the caller has them.
-        """
+    def refresh(self, days: list) -> None:
+        """Recompute the given days from the stored facts and lead totals, and upsert them."""
         if not days:
             return
-        spark = self.spark
-        wanted = spark.createDataFrame([(d,) for d in sorted(set(days))], "date date")
-        facts = self._facts()
-        lead_rows = lead_rows if lead_rows is not None else self._landed_leads()
+        wanted = self.spark.createDataFrame([(d,) for d in sorted(set(days))], "date date")
         ad_side = (
-            reports.daily_ad_side(facts).join(wanted, "date", "left_semi")
-            if facts is not None
-            else spark.createDataFrame([], "date date, spend decimal(30,4), messages bigint")
-        )
-        lead_side = (
-            reports.daily_lead_side(lead_rows).join(wanted, "date", "left_semi")
-            if lead_rows is not None
-            else spark.createDataFrame([], f"date date, revenue {amounts.MONEY_SUM}, phones bigint, customers bigint")
+            reports.daily_ad_side(self.restater.stored().filter(F.col("start_date").between(min(days), max(days))))
+            if sinks.exists(self.spark, self.restater.table)
+            else self.spark.createDataFrame([], "date date, spend decimal(30,4), messages bigint")
         )
-        rows = reports.daily_funnel_from_sides(ad_side, lead_side)
+        rows = reports.daily_funnel_from_sides(ad_side.join(wanted, "date", "left_semi"), self.leads.totals().join(wanted, "date", "left_semi"))
         # Every refreshed day is replaced; a day left without ad or lead rows is removed.
-        sinks.upsert_by_key(spark, self.rollup, rows.select(*ROLLUP_COLUMNS), ["date"], scope=wanted)
+        sinks.upsert_by_key(self.spark, self.rollup, rows.select(*ROLLUP_COLUMNS), ["date"], scope=wanted)
 
     def on_ads(self, batch: DataFrame, batch_id: int) -> None:
         self.refresh(self.restater.apply(batch, batch_id))
 
     def on_sheets(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{self.sheets}/batch={batch_id}")
-        # The lead table of everything landed so far is built once and staged for this batch.
-        lead_rows = materialize(self._landed_leads(), "rollup-leads")
-        t = self.tables
-        landed = self.spark.read.schema(SHEET_ROWS).parquet(self.sheets)
-        mine = batch.select("source_id", "tab", "row_no")
-        days = {r[0] for r in lead_rows.join(mine, leads.LEAD_KEY, "left_semi").select("lead_date").distinct().collect()}
-        # A visit changes the revenue of centre leads up to 30 days before it.
-        visits = leads.all_visits(landed, t.sources).join(mine, leads.LEAD_KEY, "left_semi")
-        for (vd,) in visits.select("visit_date").filter(F.col("visit_date").isNotNull()).distinct().collect():
-            days.update(vd - timedelta(days=k) for k in range(leads.ARRIVAL_WINDOW_DAYS + 1))
-        self.refresh([d for d in days if d is not None], lead_rows)
+        if not batch.isEmpty():
+            self.refresh(self.leads.apply(batch, batch_id))
 
     def table(self) -> DataFrame:
         return sinks.read_current(self.spark, self.rollup, ROLLUP_SCHEMA)

@@ -9,7 +9,7 @@ from leadlens.operators import ads
 from leadlens.plans import jobs
 from leadlens.sources import sinks
 from leadlens.sources.tables import Tables, scratch_dir
-from leadlens.streaming import restatements, trend_state
+from leadlens.streaming import daily, restatements, trend_state
 from tests.helpers import rows_of
 
 
@@ -63,6 +63,21 @@ def test_a_load_that_lands_in_parts_is_stored_whole(spark, small_dir):
     assert rows_of(final) == rows_of(batch)
 
 
+def test_daily_rollup_over_mixed_batches_equals_the_batch_job(spark, small_dir):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    landed, root = scratch_dir(spark, "test-landed"), scratch_dir(spark, "test-daily")
+    tables = {name: pq.read_table(f"{small_dir}/{name}.parquet") for name in ("ad_insights", "sheet_rows")}
+    chance = np.random.default_rng(2)
+    parts = {name: chance.integers(0, 3, len(table)) for name, table in tables.items()}
+    for part in range(3):  # rows land in any order: headers late, and later rows of a visit before its first
+        for name, table in tables.items():
+            pq.write_table(table.filter(parts[name] == part), f"{landed}/{name}-{part}.parquet")
+        got = daily.run(spark, small_dir, root, landed, landed, "ad_insights-*.parquet", "sheet_rows-*.parquet")
+    assert rows_of(got) == rows_of(jobs.run_daily_funnel(spark, small_dir))
+
+
 def test_a_late_poll_leaves_the_current_trends(spark):
     root = scratch_dir(spark, "test-current")
     state = trend_state.FirstSeenState(spark, root, lambda batch: batch)
