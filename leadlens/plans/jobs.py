@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadlens.functions import amounts, dates, rules, text
 from leadlens.operators import ads, chats, leads, orders, quality, trends
 from leadlens.plans import reports, views
-from leadlens.sources import sinks
+from leadlens.sources import payloads, sinks
 from leadlens.sources.tables import Tables, materialize, scratch_dir
 from leadlens.streaming import daily, restatements, trend_state
 
@@ -123,13 +123,47 @@ def _loaded_days(insights: DataFrame) -> DataFrame:
     return loads.select("account_id", "breakdown_type", F.explode(F.sequence("run_start", "run_end")).alias("start_date"))
 
 
+def _store_facts(spark: SparkSession, table: str, insights: DataFrame, details: DataFrame, accounts: DataFrame,
+                 segments: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+    """Replace in the stored table each account's days that the given loads cover, unless a newer load
+    has been stored for them. The table's `_loads` neighbour holds the time of each day's load.
+    Days stored from a load that has `failed` since give way to older ones."""
+    keys = ["account_id", "start_date"]
+    plain = insights.filter(F.col("breakdown_type").isNull())
+    loads = plain.select("account_id", "fetched_at", "run_start", "run_end").distinct()
+    newest = loads.select("account_id", F.explode(F.sequence("run_start", "run_end")).alias("start_date"), "fetched_at").groupBy(*keys).agg(
+        F.max("fetched_at").alias("fetched_at"))
+    known = sinks.read_current(spark, f"{table}_loads", newest.schema)
+    if failed is not None:
+        known = known.join(failed, ["account_id", "fetched_at"], "left_anti")
+    stale = newest.join(known.withColumnRenamed("fetched_at", "stored_at"), keys).filter("stored_at > fetched_at")
+    fresh = materialize(newest.join(stale, keys, "left_anti"), "fresh-days")
+    facts = ads.ad_facts(insights, details, accounts, segments).filter(F.col("start_date").isNotNull())
+    rows = materialize(facts.join(stale, keys, "left_anti"), "load")  # rows outside their load's window stay as well
+    days = rows.select(*keys).union(fresh.select(*keys)).distinct()
+    stored = sinks.replace_keys(spark, table, rows, days, "start_date")
+    sinks.upsert_by_key(spark, f"{table}_loads", fresh, keys)
+    return stored.select(*ads.FACT_COLUMNS)
+
+
 def run_load_ad_facts(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Compute the restated fact and load it into the stored `table` (a new one by default): the
-    accounts and days that the landed loads cover are replaced, all others stay."""
+    accounts and days that the landed loads cover are replaced, all others stay, and so do days
+    that have been stored from a newer load."""
     t = Tables(spark, path)
-    days = _loaded_days(t.ad_insights.filter(F.col("breakdown_type").isNull()))
-    stored = _reload(spark, table or scratch_dir(spark, "ad_facts"), _facts(t), days, ["account_id", "start_date"])
-    return stored.select(*ads.FACT_COLUMNS)
+    return _store_facts(spark, table or scratch_dir(spark, "ad_facts"), t.ad_insights, t.ad_details, t.ad_accounts, t.segments)
+
+
+def load_ad_pages(spark: SparkSession, pages: str, objects: str, accounts: DataFrame, segments: DataFrame, table: str) -> DataFrame:
+    """Load the ad API's pages and ad objects that landed in two folders into the stored ad facts.
+
+    A load with a failed page changes nothing; it is reported, with its message, in the table's `_failed`
+    neighbour. In whatever order loads arrive, the newest one covering a day is what is stored. The
+    pages of a load have to be in the folder together.
+    """
+    rows, failed = payloads.read_ad_pages(spark, pages)
+    failed = sinks.write_current(spark, f"{table}_failed", failed)
+    return _store_facts(spark, table, materialize(rows, "ad-pages"), materialize(payloads.read_ad_objects(spark, objects), "ad-objects"), accounts, segments, failed)
 
 
 def run_load_ad_breakdowns(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
