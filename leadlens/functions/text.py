@@ -66,6 +66,11 @@ def fold_collapsed(c: Column | str) -> Column:
     return strip(F.regexp_replace(fold(c), _ANY_WS, " "))
 
 
+def lower_collapsed(c: Column | str) -> Column:
+    """Lower case, runs of white space to one space, trimmed; accents stay."""
+    return strip(F.regexp_replace(F.lower(as_col(c)), _ANY_WS, " "))
+
+
 def clean_phone(c: Column | str) -> Column:
     """Contact join key from raw phone text.
 

@@ -545,3 +545,24 @@ def infer_account_segment(insights: DataFrame) -> DataFrame:
         .filter(F.col("_rn") == 1)
         .select("account_id", F.col("prefix").alias("segment_code"), "campaigns")
     )
+
+
+def restatement_lag(insights: DataFrame) -> DataFrame:
+    """Per account and days since the day itself: how many reports of an ad's day had its final numbers already,
+    and what share of the final spend they showed. Tells whether the reload window is long enough.
+
+    A report is what one load says of one ad and day; the newest one is final.
+    """
+    ad_day = ["account_id", "ad_id", "day"]
+    rows = insights.filter(F.col("breakdown_type").isNull()).distinct().select(
+        "account_id", text.clean_ad_id("ad_id", keep_text=True).alias("ad_id"), dates.iso_date("date_start").alias("day"), "fetched_at",
+        amounts.number("spend").alias("spend"), action_counters()["messages"].alias("messages"))
+    reports = rows.filter("ad_id <> '' and day is not null").groupBy(*ad_day, "fetched_at").agg(amounts.money_sum("spend").alias("spend"), F.sum("messages").alias("messages"))
+    # As many rows as loads cover a day.
+    final = F.max_by(F.struct("spend", "messages"), "fetched_at").over(Window.partitionBy(*ad_day))
+    lag = F.date_diff(F.to_date(F.col("fetched_at") + F.expr("interval 7 hours")), F.col("day"))
+    same = (F.round("spend", 2) == F.round("final.spend", 2)) & (F.col("messages") == F.col("final.messages"))
+    return reports.withColumn("final", final).groupBy("account_id", lag.alias("lag_days")).agg(
+        F.count("*").alias("reports"), F.count_if(same).alias("settled"),
+        F.sum("spend").cast("double").alias("spend"), F.sum("final.spend").cast("double").alias("final_spend"),
+    ).withColumn("spend_share", F.try_divide("spend", "final_spend"))

@@ -246,6 +246,25 @@ def chat_bottlenecks(transcript: DataFrame, burst: int = BURST_MESSAGES) -> Data
     )
 
 
+def reply_templates(transcript: DataFrame) -> DataFrame:
+    """Per page and text that it sends: messages, conversations, and how often the customer then stays silent or
+    answers with a mobile number.
+
+    The customer messages up to a page message are counted, so the next one is found by its number, and
+    every message of a burst has the same outcome.
+    """
+    sent = transcript.filter("from_page").withColumn("text", text.lower_collapsed("content")).filter("text <> ''")
+    sent = sent.groupBy("conversation_id", "text", (F.col("customer_turn") + 1).alias("customer_turn")).agg(F.count("*").alias("sent"))
+    answers = transcript.filter("not from_page").select("conversation_id", "customer_turn", F.col("content").rlike(MESSAGE_MOBILE).alias("phone"))
+    outcomes = sent.join(answers, ["conversation_id", "customer_turn"], "left")
+    when = lambda condition: F.sum(F.when(condition, F.col("sent")).otherwise(0))
+    per_chat = outcomes.groupBy("conversation_id", "text").agg(
+        F.sum("sent").alias("sent"), when(F.col("phone").isNull()).alias("silent"), when(F.col("phone")).alias("phones"))
+    totals = per_chat.groupBy(F.substring_index("conversation_id", "_", 1).alias("page_id"), "text").agg(
+        F.sum("sent").alias("sent"), F.count("*").alias("chats"), F.sum("silent").alias("silent"), F.sum("phones").alias("phones"))
+    return totals.select("*", (F.col("silent") / F.col("sent")).alias("silent_rate"), (F.col("phones") / F.col("sent")).alias("phone_rate"))
+
+
 def price_inquiry_funnel(signals: DataFrame) -> DataFrame:
     asked = F.col("asked_price")
     return signals.agg(

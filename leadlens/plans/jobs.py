@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, rules, text
-from leadlens.operators import ads, chats, leads, orders, quality, trends
+from leadlens.operators import ads, chats, customers, leads, orders, quality, trends
 from leadlens.plans import reports, views
 from leadlens.sources import payloads, sinks
 from leadlens.sources.tables import Tables, materialize, scratch_dir
@@ -733,3 +733,42 @@ def run_track_keyword_trends(spark: SparkSession, path: str) -> DataFrame:
 
 def run_track_hashtag_trends(spark: SparkSession, path: str) -> DataFrame:
     return trend_state.run_hashtags(spark, path)
+
+
+# ---------------------------------------------------------------------------
+# Customers over all sources
+# ---------------------------------------------------------------------------
+
+
+def run_customer_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Phones, subscribers and chat accounts that belong to one person."""
+    t = Tables(spark, path)
+    return customers.customer_groups(leads.layout_rows(t.sheet_rows, t.sources, ("owner_page",)), t.chat_threads, t.chat_messages)
+
+
+def run_visit_credit(spark: SparkSession, path: str) -> DataFrame:
+    """The clinic's revenue shared among the ads that its customers came through."""
+    t = Tables(spark, path)
+    pages = leads.page_leads(t.sheet_rows, t.sources, t.match_rules)
+    return customers.visit_credit(leads.all_visits(t.sheet_rows, t.sources), leads.touches(pages))
+
+
+def run_lost_chats(spark: SparkSession, path: str) -> DataFrame:
+    """Chat customers who showed interest but never booked or came, to be called back."""
+    t = Tables(spark, path)
+    return customers.lost_chats(_flagged(t), _transcript(t), t.match_rules, run_customer_value(spark, path))
+
+
+def run_reply_templates(spark: SparkSession, path: str) -> DataFrame:
+    """The texts that pages send, with how often the customer then stays silent."""
+    return chats.reply_templates(_transcript(Tables(spark, path)))
+
+
+def run_restatement_lag(spark: SparkSession, path: str) -> DataFrame:
+    """How long ad numbers keep changing after the day itself."""
+    return ads.restatement_lag(Tables(spark, path).ad_insights)
+
+
+def run_conversion_events(spark: SparkSession, path: str) -> DataFrame:
+    """Bookings and paid orders, written as request bodies for the ad platform."""
+    return customers.write_requests(customers.conversion_events(_leads(Tables(spark, path))), f"{scratch_dir(spark, 'conversion-events')}/requests")

@@ -71,7 +71,10 @@ class Restater:
             "account_id", "fetched_at", F.explode(F.sequence("run_start", "run_end")).alias("start_date")
         )
         won = mine.join(winners, ["account_id", "start_date", "fetched_at"], "left_semi")
-        parts = spark.read.parquet(self.landed).filter(F.col("batch") <= batch_id).drop("batch")
+        # A load may have come in parts; only the batches that brought some of it are read.
+        same = spark.read.parquet(self.ledger).join(loads.select("account_id", "fetched_at").distinct(), ["account_id", "fetched_at"], "left_semi")
+        batches = [r[0] for r in same.filter(F.col("batch") <= batch_id).select("batch").distinct().collect()]
+        parts = spark.read.parquet(self.landed).filter(F.col("batch").isin(batches)).drop("batch")
         parts = parts.join(loads.select("account_id", "fetched_at").distinct(), ["account_id", "fetched_at"], "left_semi")
         new_rows = fact_rows(parts).join(won, ["account_id", "start_date", "fetched_at"], "left_semi")
         keys = won.select("account_id", "start_date").distinct()
