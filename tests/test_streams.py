@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from leadlens.operators import ads
+from pyspark.sql import functions as F
+
+from leadlens.operators import ads, trends
 from leadlens.plans import jobs
 from leadlens.sources import sinks
 from leadlens.sources.tables import Tables, scratch_dir
@@ -89,6 +91,43 @@ def test_a_late_poll_leaves_the_current_trends(spark):
     assert sorted((r.market, r.key) for r in sinks.read_current(spark, state.current, schema).collect()) == [("US", "d"), ("VN", "b")]
 
 
+def test_hashtag_momentum_over_late_and_split_polls_equals_the_batch_job(spark, small_dir):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    landed, root = scratch_dir(spark, "test-landed"), scratch_dir(spark, "test-hashtags")
+    table = pq.read_table(f"{small_dir}/trend_items.parquet")
+    times = table.column("polled_at").to_numpy()
+    chance = np.random.default_rng(4)
+    # Whole polls come in any order, and the rows of every tenth poll in several batches.
+    known, poll = np.unique(times, return_inverse=True)
+    part = np.where(poll % 10 == 0, chance.integers(0, 4, len(times)), chance.integers(0, 4, len(known))[poll])
+    for k in range(4):
+        pq.write_table(table.filter(part == k), f"{landed}/polls-{k}.parquet")
+        got = trend_state.run_hashtags(spark, small_dir, root, landed, "polls-*.parquet")
+    t = Tables(spark, small_dir)
+    assert rows_of(got) == rows_of(trends.hashtag_trends(t.trend_items, trends.TopicRules(t.match_rules)))
+
+
+def test_a_late_chart_reworks_only_the_poll_after_it(spark):
+    root = scratch_dir(spark, "test-charts")
+    names = lambda rows: rows.filter(F.col("hashtag_name").isNotNull()).select(
+        "market", "polled_at", F.col("hashtag_name").alias("key"), "rank")
+    state = trend_state.ChartState(spark, root, names)
+    chart = lambda day, *ranks: [("VN", "hashtag", 0, dt.datetime(2026, 1, day), name, rank) for name, rank in ranks]
+    schema = "market string, kind string, code long, polled_at timestamp, hashtag_name string, rank long"
+    land = lambda rows, batch: state.apply(spark.createDataFrame(rows, schema), batch)
+    found = lambda: {(r.polled_at.day, r.key): (r.prev_rank, r.momentum) for r in state.momentum().collect()}
+    land(chart(1, ("a", 3)) + chart(5, ("a", 2), ("b", 1)) + chart(9, ("a", 2)), 0)
+    assert found() == {(1, "a"): (None, "new"), (5, "a"): (3, "rising"), (5, "b"): (None, "new"), (9, "a"): (2, "stable")}
+    land(chart(3, ("a", 1)), 1)
+    late = spark.read.parquet(f"{state.moments}/batch=1")
+    assert {r.polled_at.day for r in late.collect()} == {3, 5}
+    assert found()[5, "a"] == (1, "falling") and found()[9, "a"] == (2, "stable")
+    land(chart(7, (None, 1)), 2)  # a chart without names is a poll all the same
+    assert found()[9, "a"] == (None, "new")
+
+
 def test_reloading_one_account_keeps_the_others(spark, small_dir):
     import shutil
 
