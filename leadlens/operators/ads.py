@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, text
 from leadlens.sources.schemas import VIDEO_ARRAYS
-from leadlens.sources.tables import small_side
 
 MESSAGE_TYPES = ("messaging_first_reply", "onsite_conversion.messaging_first_reply")
 COMMENT_TYPES = ("comment",)
@@ -87,7 +86,7 @@ def select_run_scope(insights: DataFrame, accounts: DataFrame, as_of, start=None
     lo = F.lit(str(start)).cast("date") if start is not None else F.date_sub(as_of_d, 7)
     hi = F.lit(str(end)).cast("date") if end is not None else as_of_d
     d = dates.iso_date("date_start")
-    known = small_side(accounts.select("account_id").distinct())
+    known = accounts.select("account_id").distinct()
     return (
         insights.join(known, "account_id", "left_semi")
         .select("account_id", "fetched_at", "ad_id", d.alias("date_start"), "spend")
@@ -165,10 +164,10 @@ def campaign_dimensions(insights: DataFrame) -> DataFrame:
 
 def with_segment(df: DataFrame, accounts: DataFrame, segments: DataFrame) -> DataFrame:
     """Adds segment_code, segment_name and owner from campaign_name and the account."""
-    acct = small_side(
+    acct = (
         accounts.select("account_id", F.col("segment_code").alias("_acct_code")).dropDuplicates(["account_id"])
     )
-    segs = small_side(
+    segs = (
         segments.select(F.col("segment_code").alias("_seg_code"), F.col("segment_name").alias("_seg_name"))
         .dropDuplicates(["_seg_code"])
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import dates, kpis, rules, text
 from leadlens.operators.ordering import numbered
-from leadlens.sources.tables import small_side
 
 # A recent phone in conversation metadata counts when it starts like a mobile or landline
 # number; in message text only a mobile number anywhere counts.
@@ -58,7 +57,7 @@ def current_threads(threads: DataFrame) -> DataFrame:
 def conversations(threads: DataFrame, sources: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
     """Current conversations with their page's owner, local date and every snapshot field.
     Conversations without an insert time are dropped."""
-    pages = small_side(
+    pages = (
         sources.filter(F.col("kind") == "page")
         .select("page_id", F.col("owner").alias("_owner"), F.col("segment_code").alias("_segment"))
         .dropDuplicates(["page_id"])

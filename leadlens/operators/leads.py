@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, dates, rules, text
-from leadlens.sources.tables import materialize, small_side
+from leadlens.sources.tables import materialize
 
 # Layout widths of the sheet tabs; centre tabs gained one column in 2026.
 LAYOUT_WIDTH = {"owner_page": 14, "retail": 34, "visits_shifted": 5}
@@ -68,7 +68,7 @@ def layout_rows(sheet_rows: DataFrame, sources: DataFrame, layouts: tuple[str, .
     if layouts is not None:
         tabs = tabs.filter(F.col("layout").isin(*layouts))
     rows = sheet_rows if include_header else sheet_rows.filter(F.col("row_no") > 1)
-    return rows.join(small_side(tabs), ["source_id", "tab"], "inner")
+    return rows.join(tabs, ["source_id", "tab"], "inner")
 
 
 def header_widths(sheet_rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def header_widths(sheet_rows: DataFrame) -> DataFrame:
 def read_sheet_grid(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Data rows of known tabs padded with '' to their layout width; longer rows kept whole."""
     rows = layout_rows(sheet_rows, sources)
-    rows = rows.join(small_side(header_widths(sheet_rows)), ["source_id", "tab"], "left")
+    rows = rows.join(header_widths(sheet_rows), ["source_id", "tab"], "left")
     width = (
         F.when(F.col("layout") == "owner_page", LAYOUT_WIDTH["owner_page"])
         .when(F.col("layout") == "retail", LAYOUT_WIDTH["retail"])
@@ -271,7 +271,7 @@ def dedupe_visits(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
 def visit_columns(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Per visits_header tab: the phone and revenue column positions found in its header."""
     tabs = sheet_sources(sources).filter(F.col("layout") == "visits_header").select("source_id", "tab")
-    headers = sheet_rows.filter(F.col("row_no") == 1).join(small_side(tabs), ["source_id", "tab"], "inner")
+    headers = sheet_rows.filter(F.col("row_no") == 1).join(tabs, ["source_id", "tab"], "inner")
     h = F.lower(text.strip(F.col("h")))
     is_phone = text.contains_any(h, list(PHONE_HEADERS))
     is_rev = text.contains_any(h, list(REVENUE_HEADERS)) & ~is_phone
@@ -295,7 +295,7 @@ VISIT_COLUMNS = ["source_id", "tab", "row_no", "visit_code", "phone", "visit_dat
 
 def visits_by_header(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
     firsts = dedupe_visits(sheet_rows, sources).filter(F.col("layout") == "visits_header")
-    cols = small_side(visit_columns(sheet_rows, sources))
+    cols = visit_columns(sheet_rows, sources)
     rows = firsts.join(cols, ["source_id", "tab"], "left").na.fill(
         {"phone_col": DEFAULT_PHONE_COL, "revenue_col": DEFAULT_REVENUE_COL}
     )
@@ -519,7 +519,7 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
         F.col("tab_page_id").alias("_ts_page"), F.col("tab_owner").alias("_ts_owner"),
         F.col("tab_segment").alias("_ts_segment"),
     )
-    segs = small_side(
+    segs = (
         segments.select(F.col("segment_code").alias("_sc"), F.col("segment_name").alias("_sn")).dropDuplicates(["_sc"])
     )
 
@@ -529,12 +529,12 @@ def assemble_leads(sheet_rows: DataFrame, sources: DataFrame, match_rules: DataF
         stack.filter(F.col("phone") != "")
         .join(visits, LEAD_KEY, "left")
         .join(touch, "phone", "left")
-        .join(small_side(tabs), ["owner_source", "owner_tab"], "left")
+        .join(tabs, ["owner_source", "owner_tab"], "left")
     )
     j = reachable.unionByName(stack.filter(F.col("phone") == ""), allowMissingColumns=True)
     alias = alias_owner(F.col("channel"), match_rules)
     j = j.withColumn("_a_owner", alias["owner"]).withColumn("_a_segment", alias["segment_code"])
-    j = j.join(small_side(owner_pages(sources)), F.col("_a_owner") == F.col("alias_owner"), "left")
+    j = j.join(owner_pages(sources), F.col("_a_owner") == F.col("alias_owner"), "left")
     # Only centre leads look for an owner; page and retail leads belong to their tab.
     is_centre = F.col("layout") == "centre"
     by_touch = is_centre & F.col("owner_source").isNotNull()

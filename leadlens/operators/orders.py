@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import amounts, rules, text
-from leadlens.sources.tables import small_side
 
 ORDERED_RESULT = "đặt đơn"  # contact result meaning the customer placed an order
 FALLBACK_SEGMENT = "OTHER"
@@ -102,12 +101,3 @@ def organic_orders(orders: DataFrame, phone_ads: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("orders"),
         F.sum("revenue").cast("double").alias("revenue"),
     )
-
-
-def channel_segments(match_rules: DataFrame) -> DataFrame:
-    """The channel to segment rules as a small table (for reports that need it joined)."""
-    return small_side(
-        match_rules.filter(F.col("rule_set") == "channel_segment").select(
-            F.col("keyword").alias("channel"), "segment_code"
-        )
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadlens.functions import amounts, kpis
 from leadlens.operators import ads as ad_ops
 from leadlens.operators import leads as lead_ops
-from leadlens.sources.tables import materialize, small_side
+from leadlens.sources.tables import materialize
 
 ORGANIC = "organic"
 ORGANIC_LABEL = "Organic"
@@ -77,7 +77,7 @@ def lead_totals(leads: DataFrame, keys: list[str] | None = None, picked: tuple[s
 
 
 def _segment_names(segments: DataFrame) -> DataFrame:
-    return small_side(
+    return (
         segments.select(F.col("segment_code").alias("_sc"), F.col("segment_name").alias("_sn")).dropDuplicates(["_sc"])
     )
 
@@ -535,12 +535,12 @@ def content_evaluation(ad_days: DataFrame, chat_totals: DataFrame, sources: Data
     c = chat_totals.withColumn("_has_chat", F.lit(True))
     j = a.join(c, keys, "full")
     seg_names = _segment_names(segments)
-    owner_default = small_side(
+    owner_default = (
         segments.filter(F.col("default_owner").isNotNull()).groupBy("default_owner").agg(
             F.min("segment_name").alias("_o_segment_name")
         )
     )
-    page_segment = small_side(
+    page_segment = (
         sources.filter((F.col("kind") == "page") & F.col("owner").isNotNull()).groupBy("owner").agg(
             F.min(F.struct("priority", "segment_code"))["segment_code"].alias("_p_code")
         )

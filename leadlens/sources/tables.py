@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,16 +39,6 @@ class Tables:
         raise AttributeError(name)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Marks the rule or dimension side of a join.
-
-    No hint is forced: Spark broadcasts this side only when its estimated size is under
-    `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution re-checks the measured
-    size at run time, falling back to a shuffle join beyond it.
-    """
-    return df
-
-
 def checkpoint_base(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
@@ -74,8 +63,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     folder = f"{base}/leadlens/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
+    # Made through Spark's file system: a plain path may stand for a folder of the cluster's store.
+    jvm = spark.sparkContext._jvm
+    made = jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(made)
     return folder
 
 
