@@ -86,6 +86,11 @@ def earliest_copies(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray) ->
     return coded.dictionary, code, least
 
 
+def by_row(values: np.ndarray, row: np.ndarray, rows: int) -> list[bytes]:
+    """The values that belong to each of a table's rows, packed; `row` ascends."""
+    return packed(*np.split(values, np.searchsorted(row, np.arange(1, rows))))
+
+
 def removals(texts: DataFrame, runs: int, length: int = LENGTH) -> DataFrame:
     """What is to be removed from each run's texts: run, and packed arrays of the text's number in the
     run, the first position in the text, and how many strings from there on are repeats."""
@@ -111,7 +116,7 @@ def removals(texts: DataFrame, runs: int, length: int = LENGTH) -> DataFrame:
         size = np.diff(first, append=len(order))
         shared = np.zeros(len(order), bool)
         shared[order] = np.repeat((size > 1) | np.logical_or.reduceat(often[order], first), size)
-        return pa.table([table.column("run"), pa.array(packed(*(anchor[shared & (of == k)] for k in range(len(table)))), pa.binary())], ["run", "shared"])
+        return pa.table([table.column("run"), pa.array(by_row(anchor[shared], of[shared], len(table)), pa.binary())], ["run", "shared"])
 
     def send_pieces(table: pa.Table, shared: pa.Table) -> pa.Table:
         found = []
@@ -161,10 +166,11 @@ def removals(texts: DataFrame, runs: int, length: int = LENGTH) -> DataFrame:
         pick = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
         out_of = np.concatenate([of[whole], of[each]])
         out = (np.concatenate([text[whole], text[each]]), np.concatenate([at[whole], at[each] + offset[pick]]), np.concatenate([count[whole], length_[pick]]))
-        results = [[], [], []]
-        for k in range(len(table)):
-            for column, values, done in zip(results, out, ("done_text", "done_at", "done_count"), strict=True):
-                column.append(values[out_of == k].tobytes() + table.column(done)[k].as_py())
+        turn = np.argsort(out_of, kind="stable")
+        results = [
+            [found + settled.as_py() for found, settled in zip(by_row(values[turn], out_of[turn], len(table)), table.column(done), strict=True)]
+            for values, done in zip(out, ("done_text", "done_at", "done_count"), strict=True)
+        ]
         return pa.table([table.column("run"), *(pa.array(c, pa.binary()) for c in results)], ["run", "text", "at", "count"])
 
     listed = texts.groupBy("run").applyInArrow(list_anchors, "bucket long, run long, anchors binary, often binary")

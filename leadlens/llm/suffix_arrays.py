@@ -16,6 +16,10 @@ def words_at(data: np.ndarray, order: str = ">") -> np.ndarray:
     return out
 
 
+#: Positions that are walked one after another; longer pieces are walked from several places at once.
+STRETCH = 1024
+
+
 def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The positions of the text in the order of what follows them within their piece; equal ones in text
     order. ends: where the piece of each position stops.
@@ -54,15 +58,18 @@ def common_prefixes(data: np.ndarray, bounds: np.ndarray, ends: np.ndarray, orde
     """How many bytes each position, in the array's order, has in common with the one before it, up to `most`.
 
     Kasai's method: a position's common prefix is at most one byte shorter than that of the position
-    before it in the text. All pieces (from bounds[k] to bounds[k + 1]) are walked side by side.
+    before it in the text. All pieces (from bounds[k] to bounds[k + 1]) are walked side by side, long ones in
+    stretches, whose first position is compared from its start.
     """
     place = np.empty(len(data), np.int64)
     place[order] = np.arange(len(data))
     before = order[np.maximum(place - 1, 0)]
     before[order[:1]] = -1
     common = np.zeros(len(data), np.int64)
-    at, held = bounds[:-1].copy(), np.zeros(len(bounds) - 1, np.int64)
-    stop = bounds[1:]
+    stretches = -(-np.diff(bounds) // STRETCH)
+    first = np.cumsum(stretches) - stretches
+    at = np.repeat(bounds[:-1], stretches) + STRETCH * (np.arange(stretches.sum()) - np.repeat(first, stretches))
+    held, stop = np.zeros(len(at), np.int64), np.minimum(at + STRETCH, np.repeat(bounds[1:], stretches))
     while len(at):
         on = at < stop
         at, held, stop = at[on], held[on], stop[on]
@@ -71,7 +78,7 @@ def common_prefixes(data: np.ndarray, bounds: np.ndarray, ends: np.ndarray, orde
         grow = np.flatnonzero(other >= 0)
         while len(grow):
             a, b = at[grow] + held[grow], other[grow] + held[grow]
-            more = (held[grow] < most) & (a < stop[grow]) & (b < ends[other[grow]])
+            more = (held[grow] < most) & (a < ends[at[grow]]) & (b < ends[other[grow]])
             more[more] = data[a[more]] == data[b[more]]
             grow = grow[more]
             held[grow] += 1

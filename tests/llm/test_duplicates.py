@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -107,6 +108,25 @@ def test_least_owners_equal_brute_force(letters, shard):
             assert all(got[start + k] == least[part[k : k + length]] for k in range(len(part) - length + 1))
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 1024])
+def test_long_pieces_are_compared_in_stretches(monkeypatch, stretch):
+    monkeypatch.setattr(suffix_arrays, "STRETCH", stretch)
+    parts = [b"a" * 300, b"ab" * 150, b"a" * 70 + b"b" * 70, b"", b"b"]
+    data, bounds = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    got = suffix_arrays.least_owners(data, bounds, np.array([4, 3, 2, 1, 0]), 50, 10**9)
+    for k, part in enumerate(parts):
+        for at in range(len(part) - 49):
+            least = min(4 - j for j, other in enumerate(parts) if part[at : at + 50] in other)
+            assert got[bounds[k] + at] == least
+
+
+def test_a_long_repeat_of_one_character_takes_no_longer_per_byte():
+    data = np.full(1 << 20, ord("="), np.uint8)
+    start = time.process_time()
+    assert (suffix_arrays.least_owners(data, np.array([0, len(data)]), np.array([3]), 50, 10**9)[:-49] == 3).all()
+    assert time.process_time() - start < 12
+
+
 def brute_repeats(texts, length=50):
     first, out = {}, {}
     for k, text in enumerate(texts):
