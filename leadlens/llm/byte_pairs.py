@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.texts import SPACE, binary, documents, gather, in_python, raw, runs, sign_cuts
+from leadlens.llm.texts import SPACE, binary, by_runs, documents, gather, in_python, raw, runs, sign_cuts
 
 #: How the rank file's vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -228,6 +228,9 @@ def encode(docs: DataFrame, rank_path: str | None = None, text: str = "text", to
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
+        return by_runs(texts, listed)
+
+    def listed(texts: pa.Array) -> pa.Array:
         ids, bounds = codec(lines.value).encode(texts)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
 

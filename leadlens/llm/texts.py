@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -95,6 +95,12 @@ def runs(batch: pa.RecordBatch, column: str = "text", size: int = RUN_BYTES) ->
         start = end
 
 
+def by_runs(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """What `work` makes of the texts, done run by run."""
+    parts = runs(pa.RecordBatch.from_arrays([texts], ["text"]))
+    return pa.concat_arrays([work(part.column("text")) for part in parts] or [work(texts)])
+
+
 def sign_cuts(data: np.ndarray) -> np.ndarray:
     """Marks the places where an ASCII letter and an ASCII sign other than ' meet, which no word of the
     public vocabularies reaches across. One longer than the data, for its end."""

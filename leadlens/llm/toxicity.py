@@ -19,7 +19,7 @@ from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.texts import documents, hash_share, in_python, runs, stored, strings
+from leadlens.llm.texts import by_runs, documents, hash_share, in_python, runs, stored, strings
 
 BUCKETS = 1 << 22
 #: At most so many labelled texts are learned from, those of least id hash.
@@ -176,7 +176,7 @@ def clean_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.arrow_udf("double")
     def toxic(texts: pa.Array) -> pa.Array:
-        return pa.array(sent.value.scores(texts))
+        return by_runs(texts, lambda part: pa.array(sent.value.scores(part)))
 
     return in_python(docs).filter(toxic(F.col("text").cast("string")) < 0.5)
 
