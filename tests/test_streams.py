@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadlens.operators import ads, trends
@@ -24,6 +25,20 @@ def test_restatement_stream_restarts_and_equals_batch(spark, small_dir):
     assert first == again == rows_of(batch)
 
 
+@pytest.fixture(scope="module")
+def tables_in_parts(spark, small_dir):
+    """The small tables, each a folder of several files."""
+    folder = scratch_dir(spark, "test-tables")
+    for name in ("ad_insights", "trend_items", "sheet_rows", "match_rules", "sources", "segments"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_restatement_stream_reads_tables_of_several_files(spark, small_dir, tables_in_parts):
+    got = rows_of(restatements.run(spark, tables_in_parts))
+    assert got == rows_of(restatements.run(spark, small_dir)) and got
+
+
 def test_keyword_trend_state_survives_a_restart(spark, small_dir):
     root = scratch_dir(spark, "test-keywords")
     first = rows_of(trend_state.run_keywords(spark, small_dir, root=root))
