@@ -44,6 +44,11 @@ def test_hashtag_stream_reads_tables_of_several_files(spark, small_dir, tables_i
     assert got == rows_of(trend_state.run_hashtags(spark, small_dir)) and got
 
 
+def test_keyword_stream_reads_tables_of_several_files(spark, small_dir, tables_in_parts):
+    got = rows_of(trend_state.run_keywords(spark, tables_in_parts))
+    assert got == rows_of(trend_state.run_keywords(spark, small_dir)) and got
+
+
 def test_keyword_trend_state_survives_a_restart(spark, small_dir):
     root = scratch_dir(spark, "test-keywords")
     first = rows_of(trend_state.run_keywords(spark, small_dir, root=root))
