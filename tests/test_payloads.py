@@ -54,6 +54,21 @@ def test_feed_documents(spark):
     assert [r.polled_at for r in broken.collect()] == [at(2)]
 
 
+def test_feed_documents_in_an_archive(spark):
+    import tarfile
+
+    folder, apart = scratch_dir(spark, "test-archive"), scratch_dir(spark, "test-apart")
+    # Made-up polls, the last one cut off; the first title fills the document to a whole block of the archive.
+    texts = [f"<rss><channel><item><title>{title}</title></item></channel></rss>" for title in ("k" * 452, "đặt lịch")] + ["<rss><channel>"]
+    with tarfile.open(f"{folder}/day.txt", "w") as packed:
+        for hour, text in enumerate(texts):
+            write(apart, place := f"market=V%2FN/polled_at=2026-01-01 0{hour}%3A00%3A00/a.txt", text)
+            packed.add(f"{apart}/{place}", place)
+    found = [[rows_of(part) for part in payloads.read_feed_documents(spark, place)] for place in (folder, apart)]
+    assert found[0] == found[1] and [sum(part.values()) for part in found[0]] == [2, 1]
+    assert {r[0] for r in found[0][0]} == {"V/N"}
+
+
 def test_ad_loads_in_any_order_and_failed_ones(spark):
     accounts = spark.createDataFrame([("a", "DL", "A"), ("b", "DL", "B")], INPUTS["ad_accounts"])
     segments = spark.createDataFrame([("DL", "Derma", "clinic", "O")], INPUTS["segments"])
