@@ -37,3 +37,8 @@ def test_post_reports_join_leads_by_day(spark, small_dir):
 def test_lead_table_has_no_join_on_channel(spark, small_dir):
     plan = jobs.run_assign_owner(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Join .*channel#\d+ = ", plan)
+
+
+def test_typed_ad_rows_are_read_without_rewriting_texts(spark, small_dir):
+    plan = jobs.run_read_ad_insights(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "regexp_" not in plan  # patterns check a field, and none takes it apart
