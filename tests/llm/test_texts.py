@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm import language_model, mixing, toxicity
 from leadlens.llm.main_text import extract, main_text
+from leadlens.sources import tables
 from tests.llm.helpers import SCHEMA, frame, made_up_texts, with_odd_rows
 
 
@@ -176,3 +177,21 @@ def test_language_model_sums_to_one(spark):
     for context in {c for c, _ in pairs}:
         once, r = sum(n == 1 for (c, _), n in pairs.items() if c == context), words[code(context)]
         assert math.isclose((rest[r.word] + once * (1 - discount)) / (strength + r.seen) + r.lift, 1, rel_tol=1e-9)
+
+
+def test_language_model_leaves_no_tables_of_its_sweeps(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "RUN", 3000)  # many runs and buckets
+    monkeypatch.setattr(tables, "checkpoint_base", lambda spark: str(tmp_path))
+    docs = frame(spark, made_up_texts())
+    got = language_model.score(docs, F.col("doc_id") % 5 == 1)
+    assert got.count() == docs.count()
+    left = {p.name.rsplit("-", 1)[0] for p in (tmp_path / "leadlens").iterdir()}
+    assert left == {"stage-language-model-words", "stage-language-model-pairs"}
+    monkeypatch.undo()
+    whole = {r.doc_id: r for r in language_model.score(docs, F.col("doc_id") % 5 == 1).collect()}
+    for r in got.collect():
+        one = whole[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (one.n_tokens, one.n_known, one.train_tokens)
+        assert math.isclose(r.base_score, one.base_score)
+    # Buckets draw other tables, so only sums are near each other.
+    assert math.isclose(sum(r.score for r in got.collect()), sum(r.score for r in whole.values()), rel_tol=0.02)
