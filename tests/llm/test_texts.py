@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from leadlens.llm import language_model, mixing, toxicity
+from leadlens.llm.dealing import deal, expanded
 from leadlens.llm.main_text import extract, main_text
 from leadlens.sources import tables
 from tests.llm.helpers import SCHEMA, frame, made_up_texts, with_odd_rows
@@ -179,6 +180,17 @@ def test_language_model_sums_to_one(spark):
         assert math.isclose((rest[r.word] + once * (1 - discount)) / (strength + r.seen) + r.lift, 1, rel_tol=1e-9)
 
 
+def test_dealt_texts_are_small_and_whole(spark):
+    chance = random.Random(7)
+    words = ["".join(chance.choice("abcdefghij") for _ in range(7)) for _ in range(300)]
+    texts = [" ".join(chance.choice(words) for _ in range(400)) for _ in range(40)] + made_up_texts()
+    dealt, runs = deal(with_odd_rows(frame(spark, texts)).select("doc_id", "text"), 20_000, compress=True)
+    rows = dealt.toArrow()
+    back = [t.decode() for t in expanded(rows.column("text")).to_pylist()]
+    assert runs > 5 and Counter(zip(rows.column("doc_id").to_pylist(), back)) == Counter([*enumerate(t or "" for t in texts)] * 2 + [(None, "")])
+    assert sum(map(len, rows.column("text").to_pylist())) < 0.6 * sum(len(t.encode()) for t in back)
+
+
 def test_language_model_leaves_no_tables_of_its_sweeps(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(language_model, "RUN", 3000)  # many runs and buckets
     monkeypatch.setattr(tables, "checkpoint_base", lambda spark: str(tmp_path))
