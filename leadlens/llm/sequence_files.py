@@ -19,7 +19,7 @@ import os
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from leadlens.llm.texts import binary, documents, gather, in_python, raw, runs, sign_cuts, stored, strings
 from leadlens.sources.tables import scratch_dir
@@ -36,7 +36,10 @@ from leadlens.sources.tables import scratch_dir
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE = 2048
 SEQUENCES_A_BATCH = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+WORDS_A_CALL = 10_000
+#: Lower-case letters of one code point each: the normalizer leaves such words as they are, and they are never split.
+PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 
 
 class WordEncoder:
@@ -47,7 +50,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.cache: dict[str, bytes] = {}
+        model = self.tokenizer.model
+        self.plain = Tokenizer(model)  # for words that need neither normalizing nor splitting
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)  # the ids that can only end a word
+        self.closing[[i for token, i in vocabulary.items() if token.endswith(model.end_of_word_suffix)]] = True
+        self.words = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in a row, and the n + 1 offsets of each text's ids. Nulls are empty."""
@@ -59,21 +68,39 @@ class WordEncoder:
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         coded = binary(data, cuts).dictionary_encode()
-        ids, ends = gather(self._known(coded.dictionary.cast(pa.large_string()).to_pylist()), coded.indices, self.dtype)
+        ids, ends = gather(self._known(coded.dictionary), coded.indices, self.dtype)
         return ids, ends[np.searchsorted(cuts, begins)]
 
-    def _known(self, words: list[str]) -> pa.Array:
-        new = [w for w in words if w not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache, new = {}, words
-        for at in range(0, len(new), 1000):
-            part = new[at : at + 1000]
-            coded = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(w) + 1 for w in part)])
-            begins = np.array([a for a, _ in coded.offsets], np.int64)
-            cuts, ids = np.searchsorted(begins, starts), np.array(coded.ids, self.dtype)
-            self.cache.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
-        return pa.array([self.cache[w] for w in words], pa.large_binary())
+    def _known(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, each word's as one byte string."""
+        places = pc.index_in(words, value_set=self.words)
+        new, places = np.flatnonzero(places.is_null()), places.fill_null(0).to_numpy().copy()
+        plain = pc.match_substring_regex(words.take(pa.array(new)).cast(pa.large_string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        new = np.concatenate([new[plain], new[~plain]])
+        places[new] = len(self.words) + np.arange(len(new))
+        added, n = words.take(pa.array(new)), int(plain.sum())
+        coded = [*self._coded(added[:n], self._plain_ids), *self._coded(added[n:], self._any_ids)]
+        self.words, self.ids = pa.concat_arrays([self.words, added]), pa.concat_arrays([self.ids, *coded])
+        ids = self.ids.take(pa.array(places))
+        if len(self.words) > CACHED_WORDS:  # the words in hand are the likeliest to come again
+            self.words, self.ids = words, ids
+        return ids
+
+    def _coded(self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Array]:
+        """The ids of the words, encoded some thousands at a time."""
+        for at in range(0, len(words), WORDS_A_CALL):
+            ids, ends = encode(words[at : at + WORDS_A_CALL].cast(pa.large_string()).to_pylist())
+            yield binary(ids.view(np.uint8), np.concatenate([[0], ends]) * self.dtype.itemsize)
+
+    def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in a row, and where each word's end."""
+        ids = np.array(self.plain.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        return ids, np.flatnonzero(self.closing[ids]) + 1
+
+    def _any_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = self.tokenizer.encode("\n".join(words), add_special_tokens=False)
+        begins = np.array([a for a, _ in coded.offsets], np.int64)
+        return np.array(coded.ids, self.dtype), np.searchsorted(begins, np.cumsum([len(w) + 1 for w in words]))
 
 
 @functools.cache

@@ -53,6 +53,19 @@ def test_word_encoder_equals_the_library():
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected[20:900]
 
 
+def test_plain_words_need_no_normalizing(monkeypatch):
+    monkeypatch.setattr(sequence_files, "CACHED_WORDS", 40)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], sequence_files.VOCABULARY_FILE)) as f:
+        encoder = sequence_files.WordEncoder(f.read())
+    chance = random.Random(7)
+    texts = [" ".join("".join(chance.choices("abesthionÿéß", k=chance.randint(1, 12))) for _ in range(30)) for _ in range(50)]
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder.tokenizer = None  # the full tokenizer, which normalizes and splits
+    for start in range(0, 50, 5):
+        ids, bounds = encoder.encode(pa.array(texts[start : start + 5]))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected[start : start + 5]
+
+
 @pytest.mark.parametrize("length", [7, 2048])
 def test_sequence_files_hold_every_document(spark, length):
     docs = frame(spark, made_up_texts())
