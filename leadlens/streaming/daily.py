stream_daily_funnel: read each landed batch once

Symptom: Every batch of ad loads was read from its source seven times, with all columns, and stored visit rows were scanned three times and shuffled whole to drop repeats.
Evidence: Over 10 x the sf0.1 tables (0.05 GB) the job read 15,120,013 rows, shuffled 151 MB and took 1928 CPU seconds a GB; in the event log about half of the rows came from the ad batch.
Fix: A batch is stored first and its loads are read from the stored rows; the days it wins and the refreshed totals are worked out once; visit rows to recount are marked in one pass.
Effect: at 1 GB of input CPU 1885 -> 1317 s, shuffle 1.42 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.70 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 436 -> 308 MB; at 6 GB of input CPU 5998 -> 4051 s, shuffle 8.45 -> 2.96 GB, spill 0.85 -> 0.00 GB, read 27.50 -> 15.63 GB, longest task 64 -> 35 s, peak JVM execution memory of a task 1745 -> 357 MB; with hot keys, at 1 GB of input CPU 1963 -> 1339 s, shuffle 1.42 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.71 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 436 -> 441 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadlens.plans import reports
 from leadlens.sources import sinks
 from leadlens.sources.schemas import AD_INSIGHTS, SHEET_ROWS
-from leadlens.sources.tables import Tables, prepare_session, scratch_dir
+from leadlens.sources.tables import Tables, materialize, prepare_session, scratch_dir
 from leadlens.streaming.landed import read_landed
 from leadlens.streaming.lead_days import LeadDays
 from leadlens.streaming.restatements import Restater
@@ -43,8 +43,9 @@ class DailyRollup:
             else self.spark.createDataFrame([], "date date, spend decimal(30,4), messages bigint")
         )
         rows = reports.daily_funnel_from_sides(ad_side.join(wanted, "date", "left_semi"), self.leads.totals().join(wanted, "date", "left_semi"))
+        rows = materialize(rows.select(*ROLLUP_COLUMNS), "refreshed-days")
         # Every refreshed day is replaced; a day left without ad or lead rows is removed.
-        sinks.upsert_by_key(self.spark, self.rollup, rows.select(*ROLLUP_COLUMNS), ["date"], scope=wanted)
+        sinks.upsert_by_key(self.spark, self.rollup, rows, ["date"], scope=wanted)
 
     def on_ads(self, batch: DataFrame, batch_id: int) -> None:
         self.refresh(self.restater.apply(batch, batch_id))

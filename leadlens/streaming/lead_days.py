@@ -57,14 +57,15 @@ class LeadDays:
         """Revenue per phone and day that the batch's visit rows add, less what they replace: a visit counts by
         its first row, and a header that lands late says anew which cells of its tab to read."""
         sources, key = self.tables.sources, ["source_id", "tab"]
-        new = grid.filter(F.col("layout").isin(*leads.VISIT_LAYOUTS)).withColumn("visit_code", leads.visit_code())
-        new.write.mode("overwrite").parquet(f"{self.root}/visit-rows/batch={batch_id}")
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
+        landed = grid.filter(F.col("layout").isin(*leads.VISIT_LAYOUTS)).withColumn("visit_code", leads.visit_code())
+        landed.write.mode("overwrite").parquet(f"{self.root}/visit-rows/batch={batch_id}")
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in landed.schema)
         stored = self._stored("visit-rows", schema, batch_id)
-        again = stored.join(new.select(*key, "visit_code").distinct(), [*key, "visit_code"], "left_semi")
-        reread = stored.join(new.filter("row_no = 1").select(*key).distinct(), key, "left_semi")
-        headers = stored.filter("row_no = 1")
-        touched = materialize(again.unionByName(reread).unionByName(headers).distinct(), "touched-visits")
+        new = stored.filter(F.col("batch") == batch_id)
+        again = new.select(*key, "visit_code", F.lit(True).alias("_again")).distinct()
+        reread = new.filter("row_no = 1").select(*key, F.lit(True).alias("_reread")).distinct()
+        marked = stored.join(again, [*key, "visit_code"], "left").join(reread, key, "left")
+        touched = materialize(marked.filter("_again or _reread or row_no = 1").drop("_again", "_reread"), "touched-visits")
         visits = lambda rows, sign: leads.all_visits(rows.drop("visit_code", "folder", "batch"), sources).select("phone", "visit_date", (F.col("revenue") * sign).alias("revenue"))
         changes = visits(touched, 1).unionByName(visits(touched.filter(F.col("batch") < batch_id), -1))
         return changes.filter("visit_date is not null").groupBy("phone", "visit_date").agg(amounts.money_sum("revenue").alias("revenue")).filter("revenue <> 0")

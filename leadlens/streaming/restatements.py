@@ -17,7 +17,7 @@ from leadlens.functions import amounts, dates, text
 from leadlens.operators import ads
 from leadlens.sources import sinks
 from leadlens.sources.schemas import AD_INSIGHTS
-from leadlens.sources.tables import prepare_session, scratch_dir
+from leadlens.sources.tables import materialize, prepare_session, scratch_dir
 from leadlens.streaming.landed import read_landed
 
 STORED_COLUMNS = ["start_date", "account_id", "ad_id", "spend", "messages", "comments", "clicks", "impressions"]
@@ -57,11 +57,15 @@ class Restater:
         """Apply one batch; returns the days whose stored rows were rewritten."""
         spark = self.spark
         plain = batch.filter(F.col("breakdown_type").isNull())
-        loads = plain.select("account_id", "fetched_at", "run_start", "run_end").distinct()
-        if loads.isEmpty():
+        if plain.isEmpty():
             return []
+        # Every query over the batch itself reads all its columns from the source again, so its rows are
+        # stored first, and the loads are read from there.
+        landed = f"{self.landed}/batch={batch_id}"
+        plain.write.mode("overwrite").parquet(landed)
+        loads = spark.read.schema(plain.schema).parquet(landed).select("account_id", "fetched_at", "run_start", "run_end").distinct()
         loads.write.mode("overwrite").parquet(f"{self.ledger}/batch={batch_id}")
-        plain.write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}")
+        loads = spark.read.schema(loads.schema).parquet(f"{self.ledger}/batch={batch_id}")
         ledger = spark.read.parquet(self.ledger).filter(F.col("batch") <= batch_id).drop("batch")
         cover = ledger.select(
             "account_id", "fetched_at", F.explode(F.sequence("run_start", "run_end")).alias("start_date")
@@ -70,7 +74,7 @@ class Restater:
         mine = loads.select(
             "account_id", "fetched_at", F.explode(F.sequence("run_start", "run_end")).alias("start_date")
         )
-        won = mine.join(winners, ["account_id", "start_date", "fetched_at"], "left_semi")
+        won = materialize(mine.join(winners, ["account_id", "start_date", "fetched_at"], "left_semi"), "won-days")
         # A load may have come in parts; only the batches that brought some of it are read.
         same = spark.read.parquet(self.ledger).join(loads.select("account_id", "fetched_at").distinct(), ["account_id", "fetched_at"], "left_semi")
         batches = [r[0] for r in same.filter(F.col("batch") <= batch_id).select("batch").distinct().collect()]

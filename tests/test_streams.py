@@ -4,6 +4,7 @@ leaves the stored tables as they were; the final table equals the batch job."""
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from leadlens.operators import ads, trends
 from leadlens.plans import jobs
 from leadlens.sources import sinks
+from leadlens.sources.schemas import INPUTS
 from leadlens.sources.tables import Tables, scratch_dir
 from leadlens.streaming import daily, restatements, trend_state
+from leadlens.streaming.lead_days import LeadDays
 from tests.helpers import rows_of
 
 
@@ -57,6 +60,21 @@ def test_keyword_trend_state_survives_a_restart(spark, small_dir):
     assert first == rows_of(jobs.run_track_keyword_trends(spark, small_dir))
 
 
+def test_a_batch_of_loads_is_read_once(spark, small_dir):
+    insights = Tables(spark, small_dir).ad_insights
+    plain, by_audience = insights.filter("breakdown_type is null"), insights.filter("breakdown_type is not null")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    restater = restatements.Restater(spark, scratch_dir(spark, "test-reads"))
+    assert restater.apply(by_audience, 0) == [] and not sinks.exists(spark, restater.landed)
+    assert restater.apply(spark.createDataFrame(plain.rdd.map(counted), insights.schema), 1)
+    assert read.value <= 2 * plain.count()  # once to store it; a first look whether it has rows may read some again
+
+
 def test_late_older_loads_do_not_overwrite_newer_rows(spark, small_dir):
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
@@ -105,6 +123,28 @@ def test_daily_rollup_over_mixed_batches_equals_the_batch_job(spark, small_dir):
     assert rows_of(got) == rows_of(jobs.run_daily_funnel(spark, small_dir))
 
 
+def test_visits_landed_again_or_without_a_code_keep_the_totals(spark):
+    # Made-up sheets: one centre lead, and visits that land twice, before their header, or with empty cells.
+    sources = spark.createDataFrame([
+        ("c", "sheet", "T1", "centre", 2026, 1, "page", None, "Centre", "BS", "clinic"),
+        ("v", "sheet", "V1", "visits_header", None, 2, None, None, None, None, "clinic"),
+    ], INPUTS["sources"])
+    tables = SimpleNamespace(sources=sources, match_rules=spark.createDataFrame([], INPUTS["match_rules"]))
+    days = LeadDays(spark, tables, scratch_dir(spark, "test-lead-days"))
+    land = lambda batch, *rows: days.apply(spark.createDataFrame(rows, INPUTS["sheet_rows"]), batch)
+    lead = ("c", "T1", 2, ["", "2026-03-02", "", "0912345678"] + [""] * 9)
+    visit = lambda row_no, amount: ("v", "V1", row_no, ["KH1_BA260305", amount, "0912345678"])
+    revenue = lambda: [r.revenue for r in days.totals().collect()]
+    land(0, lead, visit(3, "100000"), visit(3, "100000"), ("v", "V1", 4, [None, None, None]), ("v", "V1", 5, None), ("v", None, 6, ["x"]))
+    assert revenue() == [0]  # no header says yet where the phone is
+    land(1, ("v", "V1", 1, ["code", "thanh tien", "sdt"]), ("v", "V1", 1, ["code", "thanh tien", "sdt"]))
+    assert revenue() == [100000]
+    land(2, visit(3, "100000"))
+    assert revenue() == [100000]
+    land(3, visit(2, "70000"))
+    assert revenue() == [70000]
+
+
 def test_a_late_poll_leaves_the_current_trends(spark):
     root = scratch_dir(spark, "test-current")
     state = trend_state.FirstSeenState(spark, root, lambda batch: batch)
