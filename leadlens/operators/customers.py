@@ -48,16 +48,21 @@ def lost_chats(conversations: DataFrame, transcript: DataFrame, match_rules: Dat
     """Conversations to call back: the customer asked for a price or left a mobile number, but has neither booked
     in the chat nor, by any of these numbers, booked or come elsewhere (`customers`, as of customer_value)."""
     terms = [k.lower() for k in rules.keywords(match_rules, "price_term")]
-    rows = transcript.withColumn("mobiles", F.regexp_extract_all("content", F.lit(MESSAGE_MOBILE), F.lit(0)))
-    customer, called = ~F.col("from_page"), F.size("mobiles") > 0
-    chats = rows.groupBy("conversation_id").agg(
-        F.bool_or(customer & text.contains_any(F.lower("content"), terms)).alias("asked_price"),
-        F.max_by(F.when(called, F.element_at("mobiles", -1)), F.when(customer & called, F.col("turn"))).alias("phone"),
-        F.max(F.when(customer, F.col("created_at"))).alias("last_customer_at"),
-        (~F.max_by("from_page", "turn")).alias("waiting"),
-    )
-    won = customers.filter("bookings > 0 or visits > 0").select("phone")
-    known = rows.filter(customer & called).select("conversation_id", F.explode("mobiles").alias("phone")).join(won, "phone", "left_semi")
+    customer = ~F.col("from_page")
+    rows = transcript.select(
+        "conversation_id", "turn", "from_page", F.when(customer, F.col("created_at")).alias("asked_at"),
+        (customer & text.contains_any(F.lower("content"), terms)).alias("asked_price"),
+        F.when(customer, F.regexp_extract_all("content", F.lit(MESSAGE_MOBILE), F.lit(0))).alias("mobiles"))
+    # The transcript is summed once, per conversation and number; both the conversations and their numbers come from there.
+    numbers = rows.select("*", F.explode_outer(F.array_distinct("mobiles")).alias("number")).groupBy("conversation_id", "number").agg(
+        F.bool_or("asked_price").alias("asked_price"), F.max("asked_at").alias("asked_at"), F.max(F.struct("turn", "from_page")).alias("last"),
+        F.max(F.when(F.size("mobiles") > 0, F.struct("turn", F.get("mobiles", F.size("mobiles") - 1).alias("phone")))).alias("called"))
+    numbers = materialize(numbers, "chat-numbers")
+    chats = numbers.groupBy("conversation_id").agg(
+        F.bool_or("asked_price").alias("asked_price"), F.max("called")["phone"].alias("phone"),
+        F.max("asked_at").alias("last_customer_at"), (~F.max("last")["from_page"]).alias("waiting"))
+    won = customers.filter("bookings > 0 or visits > 0").select(F.col("phone").alias("number"))
+    known = numbers.select("conversation_id", "number").join(won, "number", "left_semi")
     lost = conversations.filter("not booked").select("conversation_id", "page_id", "owner").join(chats, "conversation_id")
     return lost.filter("asked_price or phone is not null").join(known, "conversation_id", "left_anti").select(
         "conversation_id", "page_id", "owner", "phone", "asked_price", "last_customer_at", "waiting")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import os
@@ -13,6 +14,7 @@ import pytest
 
 from leadlens.operators import customers
 from leadlens.plans import jobs
+from leadlens.sources.schemas import INPUTS
 from leadlens.sources.tables import scratch_dir
 
 MOBILE = "0[35789][0-9]{8}"
@@ -71,9 +73,35 @@ def test_long_chains_and_single_nodes(spark):
     assert got == {**{f"n{k:03}": "n000" for k in range(151)}, "z": "z", "x": "x", "y": "x"}
 
 
-def test_request_bodies_hold_no_phone_number(spark):
-    import datetime as dt
+def test_lost_chats_read_the_transcript_once(spark):
+    # Made-up chats: numbers said twice, in one message, by the page only, or of a known customer; prices asked for; empty texts.
+    said = {
+        "a": [(False, "0912345678 or 0912345679"), (False, "0912345678"), (True, "0912345670")],
+        "b": [(True, "call 0912345670"), (False, "")],
+        "c": [(False, "GIÁ?"), (True, ""), (False, "")],
+        "d": [(False, "0912345671, 0987654321"), (False, "giá 0912345672")],
+        "e": [(False, "0912345673 0912345674")],
+        None: [(False, "0912345675")],
+    }
+    at = lambda turn: dt.datetime(2026, 1, turn)
+    rows = [(chat, k, at(k), page, content) for chat, turns in said.items() for k, (page, content) in enumerate(turns, 1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    transcript = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows).map(counted), "conversation_id string, turn int, created_at timestamp, from_page boolean, content string")
+    chats = spark.createDataFrame([(c, "page", "Owner", c == "e") for c in said], "conversation_id string, page_id string, owner string, booked boolean")
+    prices = spark.createDataFrame([("price_term", 1, "giá", None, None, None, None)], INPUTS["match_rules"])
+    known = spark.createDataFrame([("0987654321", 0, 1), ("0912345678", 0, 0), (None, 1, 1)], "phone string, bookings long, visits long")
+    got = sorted(map(tuple, customers.lost_chats(chats, transcript, prices, known).collect()))
+    assert got == [("a", "page", "Owner", "0912345678", False, at(2), False), ("c", "page", "Owner", None, True, at(3), True)]
+    assert read.value == len(rows)
+
 
+def test_request_bodies_hold_no_phone_number(spark):
     # Made-up leads: one customer written in one way, a booking, an order, and rows that are no events.
     rows = [("s", "t", k, dt.date(2026, 1, 1), phone, line, booked, revenue) for k, (phone, line, booked, revenue) in enumerate([
         ("0912345678", "clinic", True, 0.0), ("0912345678", "retail", False, 1350.5), ("0912345678", "retail", False, 0.0), ("", "clinic", True, 0.0), ("0912345679", "clinic", False, 9.0)])]
